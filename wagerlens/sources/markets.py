@@ -5,20 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlens.functions import (
-    first_market_object,
-    json_bool,
-    json_double,
-    json_elements,
-    nonempty_object,
-)
+from wagerlens.functions import first_market_object, json_bool, json_double, nonempty_object
 from wagerlens.operators.dedup import first_row_per_key
 
 # The market fields kept in the market dimension, in output order, with their types.
-MARKET_STRING_FIELDS = (
-    "id", "startDate", "startDateIso", "endDate", "endDateIso", "closedTime",
-    "category", "marketType", "formatType", "ammType",
-)
 MARKET_FIELDS = (
     ("id", "string"),
     ("startDate", "string"),
@@ -134,6 +124,3 @@ def leading_tags(labels: Column, n: int = 6) -> Column:
     blank = F.array_position(F.transform(head, lambda x: x.isNull() | (x == "")), True)
     return F.when(blank == 0, head).otherwise(F.slice(head, 1, (blank - 1).cast("int")))
 
-
-def element_count(body: Column) -> Column:
-    return F.size(json_elements(body))
