@@ -105,3 +105,81 @@ mi_base AS (
     SELECT condition_id, unnest([tag_1, tag_2, tag_3, tag_4, tag_5, tag_6]) AS tag FROM market_info)
   WHERE tag IS NOT NULL AND tag <> ''
 )"""
+
+
+def sql_long(expr: str) -> str:
+    return (
+        f"(CASE WHEN regexp_matches({expr}, '^\\s*[-+]?[0-9]+\\s*$') THEN TRY_CAST(trim({expr}) AS BIGINT) "
+        f"WHEN {sql_double(expr)} = floor({sql_double(expr)}) THEN TRY_CAST({sql_double(expr)} AS BIGINT) END)"
+    )
+
+
+SCAN_LEADERBOARD_CTE = f"""
+lb_pages AS (
+  SELECT DISTINCT ON (run_id, category, time_period, order_by, page_offset) *
+  FROM leaderboard_pages
+), lb_elements AS (
+  SELECT run_id, category, time_period, order_by, page_offset,
+         generate_subscripts(arr, 1) - 1 AS pos, unnest(arr) AS e
+  FROM (SELECT *, json_extract(body, '$[*]') AS arr FROM lb_pages
+        WHERE json_valid(body) AND json_type(body) = 'ARRAY')
+), scan_leaderboard AS (
+  SELECT run_id, category, time_period, order_by, page_offset, pos::INT AS pos,
+         page_offset + pos AS seq, e->>'proxyWallet' AS proxy_wallet,
+         {sql_long("(e->>'rank')")} AS rank,
+         {sql_double("(e->>'pnl')")} AS pnl,
+         {sql_double("(e->>'vol')")} AS vol,
+         e->>'userName' AS user_name, e->>'xUsername' AS x_username,
+         CASE WHEN json_type(e->'verifiedBadge') = 'BOOLEAN' THEN (e->>'verifiedBadge')::BOOLEAN END AS verified_badge,
+         e->>'profileImage' AS profile_image
+  FROM lb_elements WHERE json_type(e) = 'OBJECT' AND len(json_keys(e)) > 0
+), board AS (
+  SELECT run_id, seq, proxy_wallet, rank, pnl, vol FROM (
+    SELECT run_id, seq, lower(proxy_wallet) AS proxy_wallet, rank, pnl, vol,
+           row_number() OVER (PARTITION BY run_id, lower(proxy_wallet) ORDER BY seq) AS rn
+    FROM scan_leaderboard WHERE category = 'OVERALL' AND time_period = 'ALL' AND order_by = 'PNL')
+  WHERE rn = 1
+)"""
+
+
+def sql_cohort(max_number: int = 100) -> str:
+    return f"""
+cohort AS (
+  SELECT run_id, proxy_wallet AS trader, rank, pnl, vol FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY seq) AS position FROM board)
+  WHERE position <= {max_number}
+)"""
+
+
+def sql_clean_trades(source: str, cutoff_epoch: int, max_offset: int = 10000) -> str:
+    return f"""
+ct_capped AS (
+  SELECT DISTINCT * EXCLUDE (user_name, pseudonym, bio, profile_image, profile_image_optimized)
+  FROM {source} WHERE page_offset <= {max_offset}
+), ct_stops AS (
+  SELECT run_id, request_wallet, min(page_offset) AS stop FROM ct_capped
+  WHERE trade_time < {cutoff_epoch} GROUP BY 1, 2
+), ct_kept AS (
+  SELECT c.* FROM ct_capped c LEFT JOIN ct_stops s USING (run_id, request_wallet)
+  WHERE (s.stop IS NULL OR c.page_offset <= s.stop) AND c.trade_time >= {cutoff_epoch}
+), clean_trades AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, request_wallet, transaction_hash
+                                 ORDER BY page_offset, page_pos) AS rn FROM ct_kept)
+  WHERE rn = 1
+)"""
+
+
+def sql_pnl_points(source: str = "pnl_responses") -> str:
+    return f"""
+pnl_elements AS (
+  SELECT run_id, request_wallet, interval, fidelity, fetched_at,
+         generate_subscripts(arr, 1) - 1 AS pos, unnest(arr) AS e
+  FROM (SELECT *, json_extract(body, '$[*]') AS arr FROM {source}
+        WHERE json_valid(body) AND json_type(body) = 'ARRAY')
+), pnl_points AS (
+  SELECT run_id, request_wallet, interval, fidelity, fetched_at, pos::INT AS pos,
+         {sql_long("(e->>'t')")} AS t,
+         {sql_double("(e->>'p')")} AS value
+  FROM pnl_elements WHERE {sql_long("(e->>'t')")} IS NOT NULL
+)"""
