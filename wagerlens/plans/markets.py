@@ -346,12 +346,11 @@ WITH usable AS (
   FROM usable WHERE r IS NOT NULL
 ), agg AS (
   SELECT condition_id, count(*) AS lookups, min(fetched_at) AS first_at, max(fetched_at) AS last_at,
-         arg_min(volume, fetched_at) AS volume_first, arg_max(volume, fetched_at) AS volume_last,
-         arg_min(closed, fetched_at) AS closed_first, arg_max(closed, fetched_at) AS closed_last
+         arg_min(struct_pack(v := volume, c := closed), fetched_at) AS f, arg_max(struct_pack(v := volume, c := closed), fetched_at) AS l
   FROM typed GROUP BY condition_id HAVING count(*) >= 2
 )
-SELECT condition_id, lookups::BIGINT AS lookups, first_at, last_at, volume_first, volume_last,
-       volume_last - volume_first AS volume_change, closed_first, closed_last
+SELECT condition_id, lookups::BIGINT AS lookups, first_at, last_at, f.v AS volume_first, l.v AS volume_last,
+       l.v - f.v AS volume_change, f.c AS closed_first, l.c AS closed_last
 FROM agg
 """
 

@@ -12,16 +12,17 @@ POINT_SCHEMA = "struct<t:string, p:string>"
 SERIES_KEY = ("run_id", "request_wallet", "interval", "fidelity")
 
 
-def scan_pnl_series(responses: DataFrame) -> DataFrame:
+def scan_pnl_series(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per element with an integer ``t`` of each JSON array body:
-    ``value`` is ``p`` as a double (quoted numbers parsed, other text null)."""
+    ``value`` is ``p`` as a double (quoted numbers parsed, other text null).
+    ``extra`` response columns (such as ``fetched_at``) are carried along."""
     exploded = responses.select(
-        *SERIES_KEY,
+        *SERIES_KEY, *extra,
         F.posexplode(json_elements(F.col("body"))).alias("pos", "element"),
     )
     p = F.from_json(F.col("element"), POINT_SCHEMA)
     points = exploded.select(
-        *SERIES_KEY,
+        *SERIES_KEY, *extra,
         F.col("pos").cast("int").alias("pos"),
         json_long(p["t"]).alias("t"),
         json_double(p["p"]).alias("value"),
