@@ -31,45 +31,47 @@ def _hour_bucket() -> F.Column:
     return F.floor(F.col("trade_time") / F.lit(3600))
 
 
-def with_intertrade_gaps(trades: DataFrame) -> DataFrame:
-    """Add ``prev_trade_time`` and ``intertrade_s`` per proxy_wallet, ordered by
+def with_intertrade_gaps(
+    trades: DataFrame, keys: tuple[str, ...] = ("proxy_wallet",), order: list[str] = GAP_ORDER
+) -> DataFrame:
+    """Add ``prev_trade_time`` and ``intertrade_s`` per wallet (``keys``), ordered by
     trade_time, request_wallet, transaction_hash.  Null on a wallet's first trade."""
-    with_prev = previous_in_order(
-        trades, ["proxy_wallet"], GAP_ORDER, ["trade_time"], _hour_bucket()
-    )
+    with_prev = previous_in_order(trades, list(keys), order, ["trade_time"], _hour_bucket())
     return with_prev.withColumn(
         "intertrade_s", (F.col("trade_time") - F.col("prev_trade_time")).cast("double")
     )
 
 
-def median_gap(gaps: DataFrame) -> DataFrame:
+def median_gap(gaps: DataFrame, keys: tuple[str, ...] = ("proxy_wallet",)) -> DataFrame:
     """Exact, interpolated median of ``intertrade_s`` per wallet.  Gaps are first
     counted per distinct value, so a busy wallet's median works on a compact
     value -> count table rather than on every gap."""
     counted = (
         gaps.where(F.col("intertrade_s").isNotNull())
-        .groupBy("proxy_wallet", "intertrade_s")
+        .groupBy(*keys, "intertrade_s")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
-    return counted.groupBy("proxy_wallet").agg(
+    return counted.groupBy(*keys).agg(
         F.percentile(F.col("intertrade_s"), F.lit(0.5), F.col("freq")).alias("median_intertrade_s")
     )
 
 
-def activity_features(trades: DataFrame) -> DataFrame:
-    """Nine activity features per proxy_wallet of the given distinct trades."""
+def activity_features(
+    trades: DataFrame, keys: tuple[str, ...] = ("proxy_wallet",), order: list[str] = GAP_ORDER
+) -> DataFrame:
+    """Nine activity features per wallet (``keys``) of the given distinct trades."""
     day = utc_date(F.col("trade_time"))
-    base = trades.groupBy("proxy_wallet").agg(
+    base = trades.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_trades"),
         F.count_distinct("condition_id").alias("n_markets"),
         F.count_distinct(day).alias("active_days"),
         F.min("trade_time").alias("_first"),
         F.max("trade_time").alias("_last"),
     )
-    med = median_gap(with_intertrade_gaps(trades))
+    med = median_gap(with_intertrade_gaps(trades, keys, order), keys)
     span = F.datediff(utc_date(F.col("_last")), utc_date(F.col("_first"))) + 1
-    return base.join(med, "proxy_wallet", "left").select(
-        "proxy_wallet",
+    return base.join(med, list(keys), "left").select(
+        *keys,
         F.col("n_trades").cast("long").alias("n_trades"),
         F.col("n_markets").cast("long").alias("n_markets"),
         F.col("active_days").cast("long").alias("active_days"),

@@ -21,24 +21,27 @@ from wagerlens.storage import table_path, write_table
 TAG_NUMERIC = ["n_tags", "tag_entropy", "tag_hhi"]
 
 
-def tag_sizes(trades: DataFrame, tags: DataFrame) -> DataFrame:
-    """Rows ``(proxy_wallet, tag, tag_size, total_size, tag_frac)``."""
-    per_market = trades.groupBy("proxy_wallet", "condition_id").agg(
+def tag_sizes(trades: DataFrame, tags: DataFrame, keys: tuple[str, ...] = ("proxy_wallet",)) -> DataFrame:
+    """Rows ``(*keys, tag, tag_size, total_size, tag_frac)``.  The total window runs
+    over one wallet's tags, a set bounded by the number of distinct tags."""
+    per_market = trades.groupBy(*keys, "condition_id").agg(
         F.sum(size_or_zero(F.col("size"))).alias("s")
     )
-    per_tag = per_market.join(tags, "condition_id").groupBy("proxy_wallet", "tag").agg(
+    per_tag = per_market.join(tags, "condition_id").groupBy(*keys, "tag").agg(
         F.sum("s").alias("tag_size")
     )
-    wallet = Window.partitionBy("proxy_wallet")
+    wallet = Window.partitionBy(*keys)
     total = F.sum("tag_size").over(wallet)
     return per_tag.select(
-        "proxy_wallet", "tag", "tag_size",
+        *keys, "tag", "tag_size",
         total.alias("total_size"),
         F.when(total != 0, F.col("tag_size") / total).alias("tag_frac"),
     )
 
 
-def tag_features_frame(wallet_tags: DataFrame, favourite_by: str = "size") -> DataFrame:
+def tag_features_frame(
+    wallet_tags: DataFrame, favourite_by: str = "size", keys: tuple[str, ...] = ("proxy_wallet",)
+) -> DataFrame:
     """Per wallet: n_tags, favourite_tag, tag_entropy (natural log) and tag_hhi.
 
     ``favourite_by="size"`` picks the tag with the largest size (ties to the
@@ -51,7 +54,7 @@ def tag_features_frame(wallet_tags: DataFrame, favourite_by: str = "size") -> Da
     else:
         raise ValueError("favourite_by must be 'size' or 'name'")
     entropy = F.lit(0.0) - F.coalesce(F.sum(F.when(p > 0, p * F.log(p))), F.lit(0.0))
-    return wallet_tags.groupBy("proxy_wallet").agg(
+    return wallet_tags.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("long").alias("n_tags"),
         favourite.alias("favourite_tag"),
         (entropy + F.lit(0.0)).alias("tag_entropy"),
