@@ -119,9 +119,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Marks a quoted empty field while reading, so empty text and null stay apart.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read header CSV written by :func:`write_csv` with an explicit schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read header CSV written by :func:`write_csv` with an explicit schema.  An
+    empty field is null; a quoted empty field (``""``) is empty text."""
+    df = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).schema(schema).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in df.schema.fields
+    ])
 
 
 def trades_data_csv_export(spark: SparkSession, root: str) -> DataFrame:

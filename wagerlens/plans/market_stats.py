@@ -17,7 +17,10 @@ from wagerlens.plans.activity import load_distinct_trades
 from wagerlens.plans.sqlparts import DISTINCT_TRADES_CTE
 from wagerlens.sources import read_table
 
-NOTIONAL = notional(F.col("size"), F.col("price"))
+
+
+def _notional() -> F.Column:
+    return notional(F.col("size"), F.col("price"))
 
 
 def _zero_sum(c) -> F.Column:
@@ -27,7 +30,7 @@ def _zero_sum(c) -> F.Column:
 def market_top_wallets(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """For every market, its ``top`` wallets by traded notional."""
     per = load_distinct_trades(spark, root).groupBy("condition_id", "proxy_wallet").agg(
-        _zero_sum(NOTIONAL).alias("notional"), F.count(F.lit(1)).cast("long").alias("n_trades")
+        _zero_sum(_notional()).alias("notional"), F.count(F.lit(1)).cast("long").alias("n_trades")
     )
     order = Window.partitionBy("condition_id").orderBy(F.col("notional").desc(), F.col("proxy_wallet"))
     ranked = per.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
@@ -37,7 +40,7 @@ def market_top_wallets(spark: SparkSession, root: str, top: int = 10) -> DataFra
 def top_markets_by_notional(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
     """The ``top`` markets by traded notional."""
     per = load_distinct_trades(spark, root).groupBy("condition_id").agg(
-        _zero_sum(NOTIONAL).alias("notional"),
+        _zero_sum(_notional()).alias("notional"),
         F.count(F.lit(1)).cast("long").alias("n_trades"),
         F.count_distinct("proxy_wallet").cast("long").alias("n_wallets"),
     )
@@ -77,8 +80,8 @@ def market_order_imbalance(spark: SparkSession, root: str) -> DataFrame:
     per = load_distinct_trades(spark, root).groupBy(
         "condition_id", utc_date(F.col("trade_time")).alias("day")
     ).agg(
-        _zero_sum(F.when(F.col("side") == "BUY", NOTIONAL)).alias("buy_notional"),
-        _zero_sum(F.when(F.col("side") == "SELL", NOTIONAL)).alias("sell_notional"),
+        _zero_sum(F.when(F.col("side") == "BUY", _notional())).alias("buy_notional"),
+        _zero_sum(F.when(F.col("side") == "SELL", _notional())).alias("sell_notional"),
     )
     buy, sell = F.col("buy_notional"), F.col("sell_notional")
     return per.withColumn("imbalance", F.when(buy + sell != 0, (buy - sell) / (buy + sell)))
@@ -86,14 +89,14 @@ def market_order_imbalance(spark: SparkSession, root: str) -> DataFrame:
 
 def market_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per market and UTC day: trades, traders, shares, notional and volume-weighted price."""
-    paired_size = F.when(NOTIONAL.isNotNull(), F.col("size"))
+    paired_size = F.when(_notional().isNotNull(), F.col("size"))
     per = load_distinct_trades(spark, root).groupBy(
         "condition_id", utc_date(F.col("trade_time")).alias("day")
     ).agg(
         F.count(F.lit(1)).cast("long").alias("n_trades"),
         F.count_distinct("proxy_wallet").cast("long").alias("n_wallets"),
         _zero_sum(finite(F.col("size"))).alias("shares"),
-        _zero_sum(NOTIONAL).alias("notional"),
+        _zero_sum(_notional()).alias("notional"),
         _zero_sum(paired_size).alias("_paired_shares"),
     )
     vwap = F.when(F.col("_paired_shares") != 0, F.col("notional") / F.col("_paired_shares"))
@@ -107,15 +110,15 @@ def wallet_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).cast("long").alias("n_trades"),
         F.count_distinct("condition_id").cast("long").alias("n_markets"),
-        _zero_sum(NOTIONAL).alias("notional"),
-        _zero_sum(F.when(F.col("side") == "BUY", NOTIONAL)).alias("buy_notional"),
-        _zero_sum(F.when(F.col("side") == "SELL", NOTIONAL)).alias("sell_notional"),
+        _zero_sum(_notional()).alias("notional"),
+        _zero_sum(F.when(F.col("side") == "BUY", _notional())).alias("buy_notional"),
+        _zero_sum(F.when(F.col("side") == "SELL", _notional())).alias("sell_notional"),
     )
 
 
 def wallet_market_concentration(spark: SparkSession, root: str) -> DataFrame:
     """How concentrated each wallet's notional is across markets, with its largest market."""
-    trades = load_distinct_trades(spark, root).withColumn("_n", NOTIONAL).where(F.col("_n").isNotNull())
+    trades = load_distinct_trades(spark, root).withColumn("_n", _notional()).where(F.col("_n").isNotNull())
     per = trades.groupBy("proxy_wallet", "condition_id").agg(F.sum("_n").alias("m"))
     total = F.sum("m").over(Window.partitionBy("proxy_wallet"))
     shares = per.withColumn("_total", total).withColumn(
