@@ -5,9 +5,9 @@ farthest-first among the distinct vectors (deterministic), so k seeds exist
 whenever there are k distinct vectors.  Each round assigns every row to its
 nearest centroid (ties to the smaller id) and recomputes the centroids as
 member means; an emptied cluster is re-seeded with the row farthest from its
-centroid.  Iteration stops when the centroids no longer move, so every
-centroid equals the mean of its members and every row sits at its nearest
-centroid.
+centroid.  Iteration stops when no centroid moves by more than a rounding
+tolerance, so every centroid equals the mean of its members and every row
+sits at its nearest centroid.
 """
 
 from __future__ import annotations
@@ -43,9 +43,13 @@ def _farthest(df: DataFrame, cols: Sequence[str], centers: list[list[float]], ke
     return row
 
 
-def kmeans(df: DataFrame, cols: Sequence[str], k: int, key: str, max_rounds: int = 300) -> tuple[DataFrame, list[list[float]]]:
-    """Cluster rows of ``df``; returns (rows with ``cluster`` and ``distance``, centroids)."""
-    data = cut_lineage(df.select(key, *cols))
+def kmeans(
+    df: DataFrame, cols: Sequence[str], k: int, key: str, max_rounds: int = 300, cut: bool = True,
+    tolerance: float = 1e-12,
+) -> tuple[DataFrame, list[list[float]]]:
+    """Cluster rows of ``df``; returns (rows with ``cluster`` and ``distance``, centroids).
+    ``cut`` stores the input once in the checkpoint folder before iterating."""
+    data = cut_lineage(df.select(key, *cols)) if cut else df.select(key, *cols)
     first = data.orderBy(key).select(*cols).first()
     if first is None:
         empty = data.withColumn("cluster", F.lit(0)).withColumn("distance", F.lit(0.0))
@@ -58,8 +62,16 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int, key: str, max_rounds: int
         centers.append([float(far[c]) for c in cols])
     for _ in range(max_rounds):
         assigned = assign(data, cols, centers)
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        by_id = {r["cluster"]: [float(r[c]) for c in cols] for r in means}
+        # One global aggregate of k x d sums: no grouping shuffle per round.
+        ks = range(len(centers))
+        totals = assigned.agg(
+            *[F.count(F.when(F.col("cluster") == j, 1)).alias(f"n{j}") for j in ks],
+            *[F.sum(F.when(F.col("cluster") == j, F.col(c))).alias(f"s{j}_{i}") for j in ks for i, c in enumerate(cols)],
+        ).first()
+        by_id = {
+            j: [totals[f"s{j}_{i}"] / totals[f"n{j}"] for i in range(len(cols))]
+            for j in ks if totals[f"n{j}"]
+        }
         new_centers = []
         for j, old in enumerate(centers):
             if j in by_id:
@@ -67,8 +79,9 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int, key: str, max_rounds: int
             else:
                 far = _farthest(data, cols, [c for i, c in enumerate(centers) if i in by_id], key)
                 new_centers.append([float(far[c]) for c in cols])
-        if new_centers == centers:
-            break
+        moved = max(abs(a - b) for new, old in zip(new_centers, centers) for a, b in zip(new, old))
         centers = new_centers
+        if moved <= tolerance:
+            break
     final = assign(data, cols, centers).withColumn("distance", F.sqrt("_d2")).drop("_d2")
     return final, centers

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wagerlens.plans.feeds import clean_trades_keep_first
 from wagerlens.plans.leaderboard import board_frame, first_n_wallets
 from wagerlens.sources import read_table
+from wagerlens.sources.tables import read_responses
 from wagerlens.sources.leaderboard import scan_leaderboard
 from wagerlens.sources.pnl import daily_all_time, scan_pnl_series
 from wagerlens.plans.sqlparts import SCAN_LEADERBOARD_CTE, sql_clean_trades, sql_cohort, sql_pnl_points
@@ -67,7 +68,7 @@ def cohort_pnl_frame(cohort: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _cohort(spark: SparkSession, root: str, max_number: int, category, time_period, order_by) -> DataFrame:
-    entries = scan_leaderboard(read_table(spark, root, "leaderboard_pages"))
+    entries = scan_leaderboard(read_responses(spark, root, "leaderboard_pages"))
     return cohort_frame(entries, max_number, category, time_period, order_by)
 
 
@@ -98,7 +99,7 @@ def collect_cohort_pnl(
     """Collect the cohort's all-time daily PnL series and write them as the
     ``pnl_data`` table, replacing the previous output."""
     cohort = _cohort(spark, root, max_number, category, time_period, order_by)
-    points = scan_pnl_series(read_table(spark, root, "pnl_responses"))
+    points = scan_pnl_series(read_responses(spark, root, "pnl_responses"))
     return write_table(cohort_pnl_frame(cohort, points), table_path(spark, root, "pnl_data"))
 
 

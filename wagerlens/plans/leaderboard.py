@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wagerlens.operators.dedup import first_row_per_key
 from wagerlens.plans.sqlparts import SCAN_LEADERBOARD_CTE
 from wagerlens.sources import read_table
+from wagerlens.sources.tables import read_responses
 from wagerlens.sources.leaderboard import scan_leaderboard as parse_leaderboard
 from wagerlens.sources.positions import POSITION_IDENTITY, scan_closed_positions
 
@@ -48,7 +49,7 @@ def board_frame(
 
 
 def load_board(spark: SparkSession, root: str, category="OVERALL", time_period="ALL", order_by="PNL") -> DataFrame:
-    return board_frame(parse_leaderboard(read_table(spark, root, "leaderboard_pages")), category, time_period, order_by)
+    return board_frame(parse_leaderboard(read_responses(spark, root, "leaderboard_pages")), category, time_period, order_by)
 
 
 def first_n_wallets(board: DataFrame, max_number: int) -> DataFrame:
@@ -60,7 +61,7 @@ def first_n_wallets(board: DataFrame, max_number: int) -> DataFrame:
 
 def scan_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Saved leaderboard pages as one typed row per entry, in arrival order."""
-    return parse_leaderboard(read_table(spark, root, "leaderboard_pages"))
+    return parse_leaderboard(read_responses(spark, root, "leaderboard_pages"))
 
 
 def leaderboard_board(
@@ -89,7 +90,7 @@ def top_traders_whole_pages(
 ) -> DataFrame:
     """Top traders as the original collector took them: whole pages while fewer than
     ``max_number`` wallets are held."""
-    entries = parse_leaderboard(read_table(spark, root, "leaderboard_pages"))
+    entries = parse_leaderboard(read_responses(spark, root, "leaderboard_pages"))
     located = board_frame(entries, category, time_period, order_by, with_page=True)
     new_per_page = located.groupBy("run_id", "page_offset").agg(F.count(F.lit(1)).alias("_new"))
     before = Window.partitionBy("run_id").orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
@@ -114,7 +115,7 @@ def leaderboard_rank_changes(
 ) -> DataFrame:
     """Each wallet's rank on the default board of two runs and its movement.
     Without run ids, the earliest and the latest run (by fetch time) are compared."""
-    pages = read_table(spark, root, "leaderboard_pages")
+    pages = read_responses(spark, root, "leaderboard_pages")
     if run_a is None or run_b is None:
         runs = pages.groupBy("run_id").agg(F.min("fetched_at").alias("t"))
         first_last = runs.agg(F.min_by("run_id", "t").alias("a"), F.max_by("run_id", "t").alias("b")).first()
@@ -139,7 +140,7 @@ def leaderboard_vs_realized_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Per run and board wallet, the board's PnL next to the realised PnL of the same
     run's closed positions (distinct positions)."""
     board = load_board(spark, root).select("run_id", "proxy_wallet", F.col("pnl").alias("board_pnl"))
-    positions = scan_closed_positions(read_table(spark, root, "position_pages"))
+    positions = scan_closed_positions(read_responses(spark, root, "position_pages"))
     distinct = positions.select(
         "run_id", F.lower("request_wallet").alias("proxy_wallet"), *POSITION_IDENTITY
     ).dropDuplicates(["run_id", "proxy_wallet", *POSITION_IDENTITY])

@@ -24,6 +24,7 @@ from wagerlens.plans.sqlparts import (
     sql_record,
 )
 from wagerlens.sources import read_table
+from wagerlens.sources.tables import read_responses
 from wagerlens.sources.markets import (
     MARKET_FIELD_NAMES,
     first_event_id,
@@ -69,8 +70,8 @@ def market_info_frame(
 def load_market_info(spark: SparkSession, root: str) -> DataFrame:
     return market_info_frame(
         read_table(spark, root, "trades"),
-        read_table(spark, root, "market_responses"),
-        read_table(spark, root, "event_responses"),
+        read_responses(spark, root, "market_responses"),
+        read_responses(spark, root, "event_responses"),
     )
 
 
@@ -90,12 +91,12 @@ def build_market_info(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_markets(spark: SparkSession, root: str) -> DataFrame:
     """Latest usable market record per condition id, typed, with its first event id."""
-    return parse_markets(read_table(spark, root, "market_responses"))
+    return parse_markets(read_responses(spark, root, "market_responses"))
 
 
 def scan_market_events(spark: SparkSession, root: str) -> DataFrame:
     """Event lookups parsed into category, subcategory and tag labels."""
-    return parse_market_events(read_table(spark, root, "event_responses"))
+    return parse_market_events(read_responses(spark, root, "event_responses"))
 
 
 def market_tags_long(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +150,7 @@ def unmatched_trade_markets(spark: SparkSession, root: str) -> DataFrame:
 def market_refetch_changes(spark: SparkSession, root: str) -> DataFrame:
     """Markets looked up more than once: how volume and closed state changed between
     the first and the latest usable lookup."""
-    responses = read_table(spark, root, "market_responses")
+    responses = read_responses(spark, root, "market_responses")
     rec = first_market_object(F.col("body"))
     usable = responses.select("condition_id", "fetched_at", rec.alias("record")).where(
         F.col("record").isNotNull()

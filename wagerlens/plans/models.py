@@ -15,6 +15,7 @@ from wagerlens.plans.activity import activity_features, load_distinct_trades
 from wagerlens.plans.leaderboard import load_board
 from wagerlens.plans.markets import load_market_info, market_tags
 from wagerlens.plans.tags import feature_table, tag_features_frame, tag_sizes
+from wagerlens.storage import cut_lineage
 
 LOG_FEATURES = [
     "n_trades", "n_markets", "active_days", "trades_per_active_day", "trades_per_market", "median_intertrade_s",
@@ -46,6 +47,8 @@ def wallet_segments_kmeans(spark: SparkSession, root: str, k: int = SEGMENTS) ->
         F.col("pct_days_active").cast("double").alias("pct_days_active"),
     )
     cols = [*LOG_FEATURES, "pct_days_active"]
+    # The features feed many passes (statistics, seeding, Lloyd rounds): store them once.
+    feats = cut_lineage(feats)
     clustered, _ = kmeans(standardized(feats, cols), cols, k, "proxy_wallet")
     return clustered.select("proxy_wallet", F.col("cluster").cast("int").alias("cluster"), "distance")
 
@@ -75,6 +78,8 @@ def profitable_wallet_classifier(spark: SparkSession, root: str, test_share: flo
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_FEATURES],
         F.when(F.abs(F.hash("proxy_wallet")) % 1000 < int(test_share * 1000), "test").otherwise("train").alias("split"),
     )
+    # Scaling and every optimiser iteration read the training rows: store them once.
+    data = cut_lineage(data)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=MODEL_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

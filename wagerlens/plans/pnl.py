@@ -14,6 +14,7 @@ from wagerlens.functions import epoch_to_ts, utc_date
 from wagerlens.operators.dedup import first_row_per_key
 from wagerlens.plans.sqlparts import sql_pnl_points
 from wagerlens.sources import read_table
+from wagerlens.sources.tables import read_responses
 from wagerlens.sources.pnl import SERIES_KEY, daily_all_time
 from wagerlens.sources.pnl import scan_pnl_series as parse_pnl_series
 
@@ -36,7 +37,7 @@ def as_of_epoch(as_of: str | int) -> int:
 
 
 def _points(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return parse_pnl_series(read_table(spark, root, "pnl_responses"), extra)
+    return parse_pnl_series(read_responses(spark, root, "pnl_responses"), extra)
 
 
 def daily_series(points: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def pnl_resample(spark: SparkSession, root: str, frequency: str = "1d") -> DataF
 def pnl_series_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Completeness of each saved all-time daily series: points, missing days,
     repeated times, null values and points out of order."""
-    responses = read_table(spark, root, "pnl_responses").where(
+    responses = read_responses(spark, root, "pnl_responses").where(
         (F.col("interval") == "all") & (F.col("fidelity") == "1d")
     )
     points = parse_pnl_series(responses)
@@ -117,28 +118,29 @@ def pnl_series_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pnl_max_drawdown(spark: SparkSession, root: str) -> DataFrame:
-    """Largest peak-to-trough fall of each all-time daily series, with its peak and trough."""
+    """Largest peak-to-trough fall of each all-time daily series, with its peak and trough.
+    All windows share the series partitioning, so the series is shuffled once."""
     series = daily_series(_points(spark, root))
-    upto = Window.partitionBy(*SERIES).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*SERIES)
+    upto = whole.orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     walked = series.withColumn("_peak", F.max("value").over(upto)).withColumn(
         "_dd", F.col("_peak") - F.col("value")
     )
-    worst = walked.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("n_points"),
-        F.max("_dd").alias("max_drawdown"),
-        F.max_by("value", "t").alias("last_value"),
-    )
-    at_worst = walked.join(worst, SERIES).where(F.col("_dd") == F.col("max_drawdown"))
-    trough = at_worst.groupBy(*SERIES).agg(
-        F.min("t").alias("trough_t"), F.min_by("_peak", "t").alias("_peak_value")
+    walked = walked.withColumn("max_drawdown", F.max("_dd").over(whole))
+    walked = walked.withColumn(
+        "trough_t", F.min(F.when(F.col("_dd") == F.col("max_drawdown"), F.col("t"))).over(whole)
     )
-    peak = walked.join(trough, SERIES).where(
-        (F.col("t") <= F.col("trough_t")) & (F.col("value") == F.col("_peak_value"))
-    ).groupBy(*SERIES).agg(F.min("t").alias("peak_t"))
-    return worst.join(trough, SERIES).join(peak, SERIES).select(
-        "run_id", "request_wallet", F.col("n_points").cast("long").alias("n_points"),
-        "max_drawdown", "peak_t", "trough_t", "last_value",
+    walked = walked.withColumn(
+        "_peak_value", F.max(F.when(F.col("t") == F.col("trough_t"), F.col("_peak"))).over(whole)
     )
+    at_peak = (F.col("t") <= F.col("trough_t")) & (F.col("value") == F.col("_peak_value"))
+    return walked.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).cast("long").alias("n_points"),
+        F.first("max_drawdown").alias("max_drawdown"),
+        F.min(F.when(at_peak, F.col("t"))).alias("peak_t"),
+        F.first("trough_t").alias("trough_t"),
+        F.max_by("value", "t").alias("last_value"),
+    ).select("run_id", "request_wallet", "n_points", "max_drawdown", "peak_t", "trough_t", "last_value")
 
 
 def pnl_daily_volatility(spark: SparkSession, root: str) -> DataFrame:

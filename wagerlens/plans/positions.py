@@ -13,6 +13,7 @@ from wagerlens.plans.markets import load_market_info, market_tags
 from wagerlens.plans.pnl import AS_OF_DEFAULT, as_of_epoch
 from wagerlens.plans.sqlparts import MARKET_INFO_CTE, NUMBER_RE, sql_long
 from wagerlens.sources import read_table
+from wagerlens.sources.tables import read_responses
 from wagerlens.sources.positions import (
     POSITION_COLUMNS,
     POSITION_IDENTITY,
@@ -27,7 +28,7 @@ RANK_PERIOD_DAYS = {"MONTH": 30, "WEEK": 7, "DAY": 1}
 
 
 def _positions(spark: SparkSession, root: str) -> DataFrame:
-    return parse_positions(read_table(spark, root, "position_pages"))
+    return parse_positions(read_responses(spark, root, "position_pages"))
 
 
 def scan_closed_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +65,7 @@ def position_feed_incomplete_requests(
     spark: SparkSession, root: str, max_offset: int = POSITION_FEED_CAP, cutoff_year: int = 2024
 ) -> DataFrame:
     """Position requests whose pages never reached the closing empty page (restart list)."""
-    pages = read_table(spark, root, "position_pages")
+    pages = read_responses(spark, root, "position_pages")
     cutoff = year_start_epoch(cutoff_year)
     per_request = pages.groupBy(*REQUEST).agg(
         F.max("page_offset").alias("last_offset"),

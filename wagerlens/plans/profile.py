@@ -24,6 +24,7 @@ from wagerlens.plans.sqlparts import (
 )
 from wagerlens.plans.tags import TAG_NUMERIC, tag_features_frame, tag_sizes
 from wagerlens.sources import read_table
+from wagerlens.sources.tables import read_responses
 from wagerlens.sources.leaderboard import scan_leaderboard
 from wagerlens.sources.pnl import scan_pnl_series
 from wagerlens.storage import table_path, write_table
@@ -50,14 +51,14 @@ def profile_top_traders(
         return table_path(spark, root, "profile", name)
 
     trades = read_table(spark, root, "trades")
-    cohort = cohort_frame(scan_leaderboard(read_table(spark, root, "leaderboard_pages")), max_number)
+    cohort = cohort_frame(scan_leaderboard(read_responses(spark, root, "leaderboard_pages")), max_number)
     cohort = write_table(cohort, out("cohort"))
     trades_data = write_table(cohort_trades_frame(cohort, trades, cutoff_year), out("trades_data"))
-    points = scan_pnl_series(read_table(spark, root, "pnl_responses"))
+    points = scan_pnl_series(read_responses(spark, root, "pnl_responses"))
     write_table(cohort_pnl_frame(cohort, points), out("pnl_data"))
     market_info = write_table(
         market_info_frame(
-            trades_data, read_table(spark, root, "market_responses"), read_table(spark, root, "event_responses")
+            trades_data, read_responses(spark, root, "market_responses"), read_responses(spark, root, "event_responses")
         ),
         out("market_info"),
     )
