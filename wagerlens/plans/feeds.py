@@ -49,7 +49,8 @@ def clean_trades_page_break(
     trades: DataFrame, cutoff_year: int = 2024, max_offset: int = TRADE_FEED_CAP
 ) -> DataFrame:
     """As :func:`clean_trades_keep_first`, but a repeated hash discards the rest of its
-    page, as the original collector did.  The rule is sequential within a request,
+    page (the rule of pagers that stop reading a page at a repeat).  The rule is
+    sequential within a request,
     so each request is folded in one group; the offset cap bounds a group to
     ``max_offset / 500 + 1`` pages."""
     cutoff = year_start_epoch(cutoff_year)

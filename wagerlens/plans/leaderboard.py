@@ -88,8 +88,9 @@ def top_traders_whole_pages(
     spark: SparkSession, root: str, category="OVERALL", time_period="ALL", order_by="PNL",
     max_number: int = 1000,
 ) -> DataFrame:
-    """Top traders as the original collector took them: whole pages while fewer than
-    ``max_number`` wallets are held."""
+    """Top traders taken page by page: whole pages while fewer than ``max_number``
+    wallets are held, so a run can hold up to one page more than asked.  This
+    matches histories collected by a pager that checks its limit between pages."""
     entries = parse_leaderboard(read_responses(spark, root, "leaderboard_pages"))
     located = board_frame(entries, category, time_period, order_by, with_page=True)
     new_per_page = located.groupBy("run_id", "page_offset").agg(F.count(F.lit(1)).alias("_new"))

@@ -78,7 +78,8 @@ def trader_tag_features(spark: SparkSession, root: str) -> DataFrame:
 
 def trader_tag_features_by_name(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`trader_tag_features`, with the favourite tag taken as the wallet's
-    first tag in code-point order, which is what the original profile script reports."""
+    first tag in code-point order whatever the sizes, which keeps results comparable
+    with earlier profiles that reported it that way."""
     return tag_features_frame(_wallet_tags(spark, root), "name")
 
 
