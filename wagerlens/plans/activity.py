@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wagerlens.functions import epoch_to_ts, hour_start, notional, ratio, utc_date
 from wagerlens.operators.histogram import equal_width_histograms
 from wagerlens.operators.ordered import previous_in_order, running_sum_in_order
+from wagerlens.plans.sqlparts import sql_histograms
 from wagerlens.sources import read_table
 from wagerlens.sources.trades import distinct_trades
 
@@ -209,3 +210,5 @@ SELECT proxy_wallet, session_no::BIGINT AS session_no,
        coalesce(sum(CASE WHEN isnan(size) OR isnan(price) THEN NULL ELSE size * price END), 0.0) AS notional
 FROM n GROUP BY proxy_wallet, session_no
 """
+
+ACTIVITY_HISTOGRAMS_SQL = sql_histograms(TRADER_ACTIVITY_SQL, ACTIVITY_NUMERIC)

@@ -50,9 +50,8 @@ def clean_trades_page_break(
 ) -> DataFrame:
     """As :func:`clean_trades_keep_first`, but a repeated hash discards the rest of its
     page (the rule of pagers that stop reading a page at a repeat).  The rule is
-    sequential within a request,
-    so each request is folded in one group; the offset cap bounds a group to
-    ``max_offset / 500 + 1`` pages."""
+    sequential within a request, so each request is folded in one group; the
+    offset cap bounds a group to ``max_offset / 500 + 1`` pages."""
     cutoff = year_start_epoch(cutoff_year)
     capped = trades.where(F.col("page_offset") <= max_offset).dropDuplicates(["ingest_id"])
     stops = stop_pages(capped, "trade_time", cutoff)

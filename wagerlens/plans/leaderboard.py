@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagerlens.operators.dedup import first_row_per_key
+from wagerlens.plans.positions import POSITIONS_CTE
 from wagerlens.plans.sqlparts import SCAN_LEADERBOARD_CTE
 from wagerlens.sources import read_table
 from wagerlens.sources.tables import read_responses
@@ -192,3 +193,25 @@ SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY seq) AS position,
        proxy_wallet, rank, pnl, vol
 FROM located SEMI JOIN taken USING (run_id, page_offset)
 """
+
+LEADERBOARD_RANK_CHANGES_SQL = f"""
+WITH {SCAN_LEADERBOARD_CTE},
+runs AS (SELECT run_id, min(fetched_at) AS t FROM leaderboard_pages GROUP BY 1),
+ab AS (SELECT arg_min(run_id, t) AS a, arg_max(run_id, t) AS b FROM runs),
+ra AS (SELECT proxy_wallet, rank AS rank_a FROM board WHERE run_id = (SELECT a FROM ab)),
+rb AS (SELECT proxy_wallet, rank AS rank_b FROM board WHERE run_id = (SELECT b FROM ab))
+SELECT proxy_wallet, rank_a, rank_b, rank_a - rank_b AS change,
+       CASE WHEN rank_a IS NOT NULL AND rank_b IS NOT NULL THEN 'kept'
+            WHEN rank_b IS NOT NULL THEN 'new' ELSE 'dropped' END AS status
+FROM ra FULL JOIN rb USING (proxy_wallet)
+"""
+
+LEADERBOARD_VS_REALIZED_PNL_SQL = f"""
+WITH {SCAN_LEADERBOARD_CTE}, {POSITIONS_CTE},
+d AS (
+  SELECT DISTINCT run_id, lower(request_wallet) AS proxy_wallet, condition_id, asset, outcome_index, timestamp,
+         realized_pnl FROM positions
+), r AS (SELECT run_id, proxy_wallet, sum(realized_pnl) AS realized_pnl FROM d GROUP BY 1, 2)
+SELECT b.run_id, b.proxy_wallet, b.pnl AS board_pnl, r.realized_pnl, b.pnl - r.realized_pnl AS gap
+FROM board b LEFT JOIN r USING (run_id, proxy_wallet)
+"""

@@ -368,3 +368,14 @@ p AS (
 SELECT p.tag_a, p.tag_b, p.events::BIGINT AS events, p.events / (na.n + nb.n - p.events) AS jaccard
 FROM p JOIN n na ON na.tag = p.tag_a JOIN n nb ON nb.tag = p.tag_b
 """
+
+TAG_LABEL_VARIANTS_SQL = f"""
+WITH {SCAN_EVENTS_CTE},
+lab AS (
+  SELECT DISTINCT event_id, tag FROM (SELECT event_id, unnest(labels) AS tag FROM scan_market_events)
+  WHERE tag IS NOT NULL AND tag <> ''
+)
+SELECT lower(regexp_replace(tag, '^\\s+|\\s+$', '', 'g')) AS norm, list_sort(list(DISTINCT tag)) AS variants,
+       count(DISTINCT tag)::BIGINT AS n_variants, count(DISTINCT event_id)::BIGINT AS n_events
+FROM lab GROUP BY 1
+"""

@@ -183,7 +183,7 @@ def rank_wallets(
     return ranked.select("rank", "proxy_wallet", "pnl", "vol")
 
 
-_POSITIONS_CTE = f"""
+POSITIONS_CTE = f"""
 pos_elements AS (
   SELECT run_id, request_wallet, page_offset, generate_subscripts(arr, 1) - 1 AS pos, unnest(arr) AS e
   FROM (SELECT *, json_extract(body, '$[*]') AS arr FROM position_pages
@@ -205,12 +205,12 @@ pos_elements AS (
 )"""
 
 SCAN_CLOSED_POSITIONS_SQL = f"""
-WITH {_POSITIONS_CTE}
+WITH {POSITIONS_CTE}
 SELECT {", ".join(POSITION_COLUMNS)} FROM positions
 """
 
 CLOSED_POSITIONS_PNL_SQL = f"""
-WITH {_POSITIONS_CTE},
+WITH {POSITIONS_CTE},
 capped AS (SELECT * FROM positions WHERE page_offset <= 100000),
 stops AS (SELECT run_id, request_wallet, min(page_offset) AS stop FROM capped WHERE timestamp < 1704067200 GROUP BY 1, 2),
 kept AS (
@@ -230,7 +230,7 @@ FROM firsts
 """
 
 POSITION_FEED_INCOMPLETE_REQUESTS_SQL = f"""
-WITH {_POSITIONS_CTE},
+WITH {POSITIONS_CTE},
 r AS (
   SELECT run_id, request_wallet, max(page_offset) AS last_offset, count(*) AS pages,
          bool_or(trim(body) = '[]') AS closed
@@ -242,7 +242,7 @@ FROM r WHERE NOT r.closed AND r.last_offset + 50 <= 100000
 """
 
 WALLET_WIN_RATE_SQL = f"""
-WITH {_POSITIONS_CTE}
+WITH {POSITIONS_CTE}
 SELECT proxy_wallet, count(*)::BIGINT AS n_positions, count(*) FILTER (WHERE realized_pnl > 0)::BIGINT AS wins,
        count(*) FILTER (WHERE realized_pnl < 0)::BIGINT AS losses,
        count(*) FILTER (WHERE realized_pnl > 0) / count(*) AS win_rate, sum(realized_pnl) AS total_realized_pnl
@@ -250,7 +250,7 @@ FROM distinct_positions WHERE realized_pnl IS NOT NULL GROUP BY 1
 """
 
 REALIZED_PNL_DAILY_SQL = f"""
-WITH {_POSITIONS_CTE},
+WITH {POSITIONS_CTE},
 d AS (
   SELECT proxy_wallet, (make_date(1970, 1, 1) + floor(timestamp / 86400)::INT)::DATE AS day,
          count(*)::BIGINT AS n_positions, sum(realized_pnl) AS realized_pnl
@@ -262,7 +262,7 @@ FROM d
 """
 
 WALLET_REALIZED_PNL_BY_TAG_SQL = f"""
-WITH {_POSITIONS_CTE}, {MARKET_INFO_CTE}
+WITH {POSITIONS_CTE}, {MARKET_INFO_CTE}
 SELECT p.proxy_wallet, mt.tag, count(*)::BIGINT AS n_positions, coalesce(sum(p.realized_pnl), 0.0) AS realized_pnl,
        count(*) FILTER (WHERE p.realized_pnl > 0)::BIGINT AS wins
 FROM distinct_positions p JOIN market_tags mt USING (condition_id)
@@ -270,7 +270,7 @@ GROUP BY 1, 2
 """
 
 RANK_WALLETS_SQL = f"""
-WITH {_POSITIONS_CTE},
+WITH {POSITIONS_CTE},
 dt AS (
   SELECT lower(proxy_wallet) AS proxy_wallet, size, price, trade_time FROM (
     SELECT *, row_number() OVER (PARTITION BY request_wallet, transaction_hash

@@ -183,3 +183,32 @@ pnl_elements AS (
          {sql_double("(e->>'p')")} AS value
   FROM pnl_elements WHERE {sql_long("(e->>'t')")} IS NOT NULL
 )"""
+
+
+def sql_histograms(features_sql: str, columns: list[str], bins: int = 50) -> str:
+    """Equal-width histogram grid of ``columns`` of the rows of ``features_sql``."""
+    unions = " UNION ALL ".join(f"SELECT '{c}' AS feature, {c}::DOUBLE AS x FROM feats" for c in columns)
+
+    def edge(i: str, lo: str = "lo", hi: str = "hi") -> str:
+        return f"(CASE WHEN {i} >= {bins} THEN {hi} ELSE ({i})::DOUBLE * (({hi} - {lo}) / {float(bins)}) + {lo} END)"
+
+    return f"""
+WITH feats AS ({features_sql}),
+long AS (SELECT * FROM ({unions}) WHERE x IS NOT NULL AND NOT isnan(x)),
+st AS (
+  SELECT feature, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM long GROUP BY feature
+), g0 AS (
+  SELECT l.feature, l.x, s.lo, s.hi,
+         least(greatest(floor((l.x - s.lo) / (s.hi - s.lo) * {float(bins)})::INT, 0), {bins - 1}) AS b0
+  FROM long l JOIN st s USING (feature)
+), g1 AS (SELECT *, CASE WHEN x < {edge("b0")} THEN b0 - 1 ELSE b0 END AS b1 FROM g0),
+g2 AS (SELECT *, CASE WHEN b1 < {bins - 1} AND x >= {edge("b1 + 1")} THEN b1 + 1 ELSE b1 END AS b FROM g1),
+counts AS (SELECT feature, b, count(*) AS n FROM g2 GROUP BY 1, 2),
+grid AS (SELECT feature, lo, hi, unnest(range(0, {bins})) AS b FROM st)
+SELECT grid.feature, grid.b::INT AS bin, {edge("grid.b", "grid.lo", "grid.hi")} AS lo,
+       {edge("grid.b + 1", "grid.lo", "grid.hi")} AS hi,
+       coalesce(counts.n, 0)::BIGINT AS n
+FROM grid LEFT JOIN counts ON counts.feature = grid.feature AND counts.b = grid.b
+"""

@@ -15,7 +15,8 @@ from wagerlens.functions import month_start, ratio, size_or_zero
 from wagerlens.operators.histogram import equal_width_histograms
 from wagerlens.plans.activity import activity_features, load_distinct_trades
 from wagerlens.plans.markets import enrich_trades, load_market_info, market_tags
-from wagerlens.plans.sqlparts import DISTINCT_TRADES_CTE, MARKET_INFO_CTE
+from wagerlens.plans.activity import TRADER_ACTIVITY_SQL
+from wagerlens.plans.sqlparts import DISTINCT_TRADES_CTE, MARKET_INFO_CTE, sql_histograms
 from wagerlens.storage import table_path, write_table
 
 TAG_NUMERIC = ["n_tags", "tag_entropy", "tag_hhi"]
@@ -204,3 +205,13 @@ SELECT (CASE grouping(event_category, side, month) WHEN 0 THEN 0 WHEN 1 THEN 1 W
 FROM enriched WHERE notional IS NOT NULL
 GROUP BY ROLLUP (event_category, side, month)
 """
+
+TAG_FEATURE_HISTOGRAMS_SQL = sql_histograms(TRADER_TAG_FEATURES_SQL, TAG_NUMERIC)
+
+WALLET_FEATURE_TABLE_SQL = f"""
+WITH a AS ({TRADER_ACTIVITY_SQL}), t AS ({TRADER_TAG_FEATURES_SQL})
+SELECT proxy_wallet, a.n_trades, a.n_markets, a.active_days, a.first_trade_dt, a.last_trade_dt,
+       a.trades_per_active_day, a.median_intertrade_s, a.pct_days_active, a.trades_per_market,
+       t.n_tags, t.favourite_tag, t.tag_entropy, t.tag_hhi
+FROM a FULL JOIN t USING (proxy_wallet)
+"""
