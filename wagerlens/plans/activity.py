@@ -17,6 +17,7 @@ from wagerlens.operators.ordered import previous_in_order, running_sum_in_order
 from wagerlens.plans.sqlparts import sql_histograms
 from wagerlens.sources import read_table
 from wagerlens.sources.trades import distinct_trades
+from wagerlens.storage import table_path, write_table
 
 GAP_ORDER = ["trade_time", "request_wallet", "transaction_hash"]
 
@@ -60,18 +61,23 @@ def median_gap(gaps: DataFrame, keys: tuple[str, ...] = ("proxy_wallet",)) -> Da
 def activity_features(
     trades: DataFrame, keys: tuple[str, ...] = ("proxy_wallet",), order: list[str] = GAP_ORDER
 ) -> DataFrame:
-    """Nine activity features per wallet (``keys``) of the given distinct trades."""
+    """Nine activity features per wallet (``keys``) of the given distinct trades.
+
+    Everything comes from one aggregate over the trades with their gaps; the exact
+    median's buffer holds one counter per distinct gap value and is combined
+    map-side, so a busy wallet never gathers its gaps in one place."""
     day = utc_date(F.col("trade_time"))
-    base = trades.groupBy(*keys).agg(
+    gaps = with_intertrade_gaps(trades, keys, order)
+    base = gaps.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_trades"),
         F.count_distinct("condition_id").alias("n_markets"),
         F.count_distinct(day).alias("active_days"),
         F.min("trade_time").alias("_first"),
         F.max("trade_time").alias("_last"),
+        F.percentile(F.col("intertrade_s"), F.lit(0.5)).alias("median_intertrade_s"),
     )
-    med = median_gap(with_intertrade_gaps(trades, keys, order), keys)
     span = F.datediff(utc_date(F.col("_last")), utc_date(F.col("_first"))) + 1
-    return base.join(med, list(keys), "left").select(
+    return base.select(
         *keys,
         F.col("n_trades").cast("long").alias("n_trades"),
         F.col("n_markets").cast("long").alias("n_markets"),
@@ -89,14 +95,23 @@ def load_distinct_trades(spark: SparkSession, root: str) -> DataFrame:
     return distinct_trades(read_table(spark, root, "trades"))
 
 
+def staged_distinct_trades(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Distinct trades written once as a work table of ``job`` and read back.
+
+    Jobs that read the distinct trades in several branches (row windows, bucket
+    summaries, aggregates) would otherwise scan and deduplicate the whole feed
+    once per branch; the work table makes that a single shuffle."""
+    return write_table(load_distinct_trades(spark, root), table_path(spark, root, "work", job, "distinct_trades"))
+
+
 def trader_activity(spark: SparkSession, root: str) -> DataFrame:
     """Nine activity features per wallet over all distinct trades."""
-    return activity_features(load_distinct_trades(spark, root))
+    return activity_features(staged_distinct_trades(spark, root, "trader_activity"))
 
 
 def intertrade_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct trade with the wallet's previous trade time and the seconds since."""
-    gaps = with_intertrade_gaps(load_distinct_trades(spark, root))
+    gaps = with_intertrade_gaps(staged_distinct_trades(spark, root, "intertrade_gaps"))
     return gaps.select(
         "request_wallet", "transaction_hash", "proxy_wallet", "trade_time",
         epoch_to_ts(F.col("prev_trade_time")).alias("dt_prev"),
@@ -138,7 +153,7 @@ def sessions(trades: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
 
 def trading_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Trading sessions per wallet: a gap of more than 30 minutes starts a new one."""
-    return sessions(load_distinct_trades(spark, root))
+    return sessions(staged_distinct_trades(spark, root, "trading_sessions"))
 
 
 TRADER_ACTIVITY_SQL = """

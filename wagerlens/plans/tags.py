@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wagerlens.functions import month_start, ratio, size_or_zero
 from wagerlens.operators.histogram import equal_width_histograms
-from wagerlens.plans.activity import activity_features, load_distinct_trades
+from wagerlens.plans.activity import activity_features, load_distinct_trades, staged_distinct_trades
 from wagerlens.plans.markets import enrich_trades, load_market_info, market_tags
 from wagerlens.plans.activity import TRADER_ACTIVITY_SQL
 from wagerlens.plans.sqlparts import DISTINCT_TRADES_CTE, MARKET_INFO_CTE, sql_histograms
@@ -97,7 +97,7 @@ def feature_table(activity: DataFrame, tag_features: DataFrame) -> DataFrame:
 def wallet_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """One feature row per wallet for modelling and export, written as the
     ``wallet_features`` table; returns the stored table."""
-    trades = load_distinct_trades(spark, root)
+    trades = staged_distinct_trades(spark, root, "wallet_feature_table")
     tags = market_tags(load_market_info(spark, root))
     table = feature_table(
         activity_features(trades), tag_features_frame(tag_sizes(trades, tags), "size")
