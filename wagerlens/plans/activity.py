@@ -17,7 +17,7 @@ from wagerlens.operators.ordered import previous_in_order, running_sum_in_order
 from wagerlens.plans.sqlparts import sql_histograms
 from wagerlens.sources import read_table
 from wagerlens.sources.trades import distinct_trades
-from wagerlens.storage import table_path, write_table
+from wagerlens.storage import cut_lineage
 
 GAP_ORDER = ["trade_time", "request_wallet", "transaction_hash"]
 
@@ -95,23 +95,24 @@ def load_distinct_trades(spark: SparkSession, root: str) -> DataFrame:
     return distinct_trades(read_table(spark, root, "trades"))
 
 
-def staged_distinct_trades(spark: SparkSession, root: str, job: str) -> DataFrame:
-    """Distinct trades written once as a work table of ``job`` and read back.
+def staged_distinct_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trades computed once and checkpointed to the shared checkpoint folder.
 
     Jobs that read the distinct trades in several branches (row windows, bucket
     summaries, aggregates) would otherwise scan and deduplicate the whole feed
-    once per branch; the work table makes that a single shuffle."""
-    return write_table(load_distinct_trades(spark, root), table_path(spark, root, "work", job, "distinct_trades"))
+    once per branch; the checkpoint makes that a single shuffle, and each call
+    gets its own copy, so earlier results stay readable."""
+    return cut_lineage(load_distinct_trades(spark, root))
 
 
 def trader_activity(spark: SparkSession, root: str) -> DataFrame:
     """Nine activity features per wallet over all distinct trades."""
-    return activity_features(staged_distinct_trades(spark, root, "trader_activity"))
+    return activity_features(staged_distinct_trades(spark, root))
 
 
 def intertrade_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct trade with the wallet's previous trade time and the seconds since."""
-    gaps = with_intertrade_gaps(staged_distinct_trades(spark, root, "intertrade_gaps"))
+    gaps = with_intertrade_gaps(staged_distinct_trades(spark, root))
     return gaps.select(
         "request_wallet", "transaction_hash", "proxy_wallet", "trade_time",
         epoch_to_ts(F.col("prev_trade_time")).alias("dt_prev"),
@@ -153,7 +154,7 @@ def sessions(trades: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
 
 def trading_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Trading sessions per wallet: a gap of more than 30 minutes starts a new one."""
-    return sessions(staged_distinct_trades(spark, root, "trading_sessions"))
+    return sessions(staged_distinct_trades(spark, root))
 
 
 TRADER_ACTIVITY_SQL = """

@@ -40,7 +40,7 @@ def approx_trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_median_intertrade(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median gap between consecutive trades per wallet."""
-    gaps = with_intertrade_gaps(staged_distinct_trades(spark, root, "approx_median_intertrade")).where(F.col("intertrade_s").isNotNull())
+    gaps = with_intertrade_gaps(staged_distinct_trades(spark, root)).where(F.col("intertrade_s").isNotNull())
     return gaps.groupBy("proxy_wallet").agg(
         F.count(F.lit(1)).cast("long").alias("n_gaps"),
         F.percentile_approx("intertrade_s", 0.5, QUANTILE_ACCURACY).alias("approx_median"),

@@ -40,7 +40,7 @@ def standardized(df: DataFrame, cols: list[str]) -> DataFrame:
 def wallet_segments_kmeans(spark: SparkSession, root: str, k: int = SEGMENTS) -> DataFrame:
     """Eight behaviour segments of wallets by k-means over log-scaled, standardised
     activity features."""
-    act = activity_features(staged_distinct_trades(spark, root, "wallet_segments_kmeans"))
+    act = activity_features(staged_distinct_trades(spark, root))
     feats = act.select(
         "proxy_wallet",
         *[F.log1p(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in LOG_FEATURES],
@@ -64,7 +64,7 @@ def profitable_wallet_classifier(spark: SparkSession, root: str, test_share: flo
     from its activity and tag features.  Wallets are split into train and test by a
     hash of the wallet, so the split is stable across runs; returns every labelled
     wallet with its split, label, predicted probability and prediction."""
-    trades = staged_distinct_trades(spark, root, "profitable_wallet_classifier")
+    trades = staged_distinct_trades(spark, root)
     tags = market_tags(load_market_info(spark, root))
     features = feature_table(activity_features(trades), tag_features_frame(tag_sizes(trades, tags), "size"))
     board = load_board(spark, root)

@@ -97,7 +97,7 @@ def feature_table(activity: DataFrame, tag_features: DataFrame) -> DataFrame:
 def wallet_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """One feature row per wallet for modelling and export, written as the
     ``wallet_features`` table; returns the stored table."""
-    trades = staged_distinct_trades(spark, root, "wallet_feature_table")
+    trades = staged_distinct_trades(spark, root)
     tags = market_tags(load_market_info(spark, root))
     table = feature_table(
         activity_features(trades), tag_features_frame(tag_sizes(trades, tags), "size")
