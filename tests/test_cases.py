@@ -219,3 +219,13 @@ def test_histogram_edges(spark):
     assert grid.count() == 100
     const_edges = grid.where("feature = 'c'").agg(F.min("lo"), F.max("hi")).first()
     assert (const_edges[0], const_edges[1]) == (2.5, 3.5)
+
+
+def test_union_batches_fills_missing_columns(spark):
+    from wagerlens.operators.feeds import union_batches
+
+    a = spark.createDataFrame([(1, "x")], "id long, a string")
+    b = spark.createDataFrame([(2, 3.5)], "id long, b double")
+    rows = sorted(tuple(r) for r in union_batches([a, b]).collect())
+    assert rows == [(1, "x", None), (2, None, 3.5)]
+    assert union_batches([], "id long").count() == 0

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.operators.dedup import first_row_per_key
@@ -90,3 +90,23 @@ def page_break_keep(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 ship_by_value(__name__)
+
+
+def chronological(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Rows ordered by ``keys`` and time (then ``tiebreak``), for writing histories that
+    read back in order.  A global sort range-partitions on the whole ordering, so a
+    wallet with a huge history is split over many tasks rather than sent to one."""
+    return df.orderBy(*keys, time_col, *tiebreak)
+
+
+def union_batches(frames: Sequence[DataFrame], schema: str | None = None) -> DataFrame | None:
+    """Union by column name; a column missing from a batch becomes null.  With no
+    batches, an empty table of ``schema`` (or None when no schema is given)."""
+    if not frames:
+        if schema is None:
+            return None
+        return SparkSession.getActiveSession().createDataFrame([], schema)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

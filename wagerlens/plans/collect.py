@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagerlens.operators.feeds import chronological
 from wagerlens.plans.feeds import clean_trades_keep_first
 from wagerlens.plans.leaderboard import board_frame, first_n_wallets
 from wagerlens.sources import read_table
@@ -89,7 +90,8 @@ def collect_cohort_trades(
     replacing the previous output.  Board parameters outside the accepted lists
     give an empty table."""
     table = cohort_trades(spark, root, max_number, cutoff_year, category, time_period, order_by)
-    return write_table(table, table_path(spark, root, "trades_data"))
+    ordered = chronological(table, ["run_id", "trader"], "trade_time", ["transaction_hash"])
+    return write_table(ordered, table_path(spark, root, "trades_data"))
 
 
 def collect_cohort_pnl(
