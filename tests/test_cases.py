@@ -229,3 +229,30 @@ def test_union_batches_fills_missing_columns(spark):
     rows = sorted(tuple(r) for r in union_batches([a, b]).collect())
     assert rows == [(1, "x", None), (2, None, 3.5)]
     assert union_batches([], "id long").count() == 0
+
+
+def test_parse_utc_ignores_session_zone(spark):
+    from wagerlens.functions import parse_utc
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame(
+            [("2024-01-01 00:00:00",), ("2024-01-01",), ("2024-01-01T05:00:00+05:00",), ("junk",), (None,)], "x string"
+        )
+        got = [r.s for r in df.select(F.unix_seconds(parse_utc(F.col("x"))).alias("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [T0, T0, T0, None, None]
+
+
+def test_strict_number_rejects_text(spark):
+    from pyspark.errors import PySparkException
+
+    from wagerlens.functions import strict_number
+
+    ok = spark.createDataFrame([("1.5",), ("-2",), (None,)], "x string")
+    assert [r.v for r in ok.select(strict_number(F.col("x")).alias("v")).collect()] == [1.5, -2.0, None]
+    bad = spark.createDataFrame([("1.5",), ("abc",)], "x string")
+    with pytest.raises(PySparkException):
+        bad.select(strict_number(F.col("x"))).collect()

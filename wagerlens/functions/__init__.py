@@ -15,11 +15,13 @@ from wagerlens.functions.numbers import (
     notional,
     ratio,
     size_or_zero,
+    strict_number,
 )
 from wagerlens.functions.timefns import (
     epoch_to_ts,
     hour_start,
     month_start,
+    parse_utc,
     utc_date,
     year_start_epoch,
 )
@@ -38,8 +40,10 @@ __all__ = [
     "month_start",
     "nonempty_object",
     "notional",
+    "parse_utc",
     "ratio",
     "size_or_zero",
+    "strict_number",
     "utc_date",
     "year_start_epoch",
 ]

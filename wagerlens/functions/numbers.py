@@ -57,3 +57,11 @@ def notional(size: Column, price: Column) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as double; null when the divisor is 0 or null."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def strict_number(text: Column) -> Column:
+    """Number or quoted number to double; null stays null, any other text is an error."""
+    value = json_double(text)
+    return F.when(
+        text.isNotNull() & value.isNull(), F.raise_error(F.concat(F.lit("not a number: "), text))
+    ).otherwise(value)

@@ -41,3 +41,14 @@ def hour_start(epoch: Column) -> Column:
 def month_start(epoch: Column) -> Column:
     """First day of the UTC month holding epoch seconds."""
     return F.trunc(utc_date(epoch), "month")
+
+
+def parse_utc(text: Column) -> Column:
+    """Timestamp text to a timestamp: bad text gives null, text without an offset is
+    read as UTC (whatever the session time zone), a date alone is its UTC midnight."""
+    t = F.trim(text)
+    return F.coalesce(
+        F.try_to_timestamp(F.concat(t, F.lit("Z"))),
+        F.try_to_timestamp(F.concat(t, F.lit(" 00:00:00Z"))),
+        F.try_to_timestamp(t),
+    )
