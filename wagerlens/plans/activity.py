@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlens.functions import epoch_to_ts, hour_start, notional, ratio, utc_date
+from wagerlens.functions import epoch_to_ts, notional, ratio, utc_date
 from wagerlens.operators.histogram import equal_width_histograms
 from wagerlens.operators.ordered import previous_in_order, running_sum_in_order
 from wagerlens.plans.sqlparts import sql_histograms
@@ -44,20 +44,6 @@ def with_intertrade_gaps(
     )
 
 
-def median_gap(gaps: DataFrame, keys: tuple[str, ...] = ("proxy_wallet",)) -> DataFrame:
-    """Exact, interpolated median of ``intertrade_s`` per wallet.  Gaps are first
-    counted per distinct value, so a busy wallet's median works on a compact
-    value -> count table rather than on every gap."""
-    counted = (
-        gaps.where(F.col("intertrade_s").isNotNull())
-        .groupBy(*keys, "intertrade_s")
-        .agg(F.count(F.lit(1)).alias("freq"))
-    )
-    return counted.groupBy(*keys).agg(
-        F.percentile(F.col("intertrade_s"), F.lit(0.5), F.col("freq")).alias("median_intertrade_s")
-    )
-
-
 def activity_features(
     trades: DataFrame, keys: tuple[str, ...] = ("proxy_wallet",), order: list[str] = GAP_ORDER
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wagerlens.operators.dedup import first_row_per_key
 from wagerlens.plans.positions import POSITIONS_CTE
 from wagerlens.plans.sqlparts import SCAN_LEADERBOARD_CTE
-from wagerlens.sources import read_table
 from wagerlens.sources.tables import read_responses
 from wagerlens.sources.leaderboard import scan_leaderboard as parse_leaderboard
 from wagerlens.sources.positions import POSITION_IDENTITY, scan_closed_positions

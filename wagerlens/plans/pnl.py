@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagerlens.functions import epoch_to_ts, utc_date
+from wagerlens.functions import utc_date
 from wagerlens.operators.dedup import first_row_per_key
 from wagerlens.plans.sqlparts import sql_pnl_points
-from wagerlens.sources import read_table
 from wagerlens.sources.tables import read_responses
 from wagerlens.sources.pnl import SERIES_KEY, daily_all_time
 from wagerlens.sources.pnl import scan_pnl_series as parse_pnl_series

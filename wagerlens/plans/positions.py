@@ -12,7 +12,6 @@ from wagerlens.plans.activity import load_distinct_trades
 from wagerlens.plans.markets import load_market_info, market_tags
 from wagerlens.plans.pnl import AS_OF_DEFAULT, as_of_epoch
 from wagerlens.plans.sqlparts import MARKET_INFO_CTE, NUMBER_RE, sql_long
-from wagerlens.sources import read_table
 from wagerlens.sources.tables import read_responses
 from wagerlens.sources.positions import (
     POSITION_COLUMNS,
