@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.operators.feeds import chronological
+from wagerlens.functions import epoch_to_ts, year_start_epoch
 from wagerlens.plans.feeds import clean_trades_keep_first
 from wagerlens.plans.leaderboard import board_frame, first_n_wallets
 from wagerlens.sources import read_table
@@ -145,6 +146,41 @@ def trades_data_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, path, TRADES_DATA_SCHEMA)
 
 
+def cohort_feed_coverage(
+    spark: SparkSession, root: str, max_number: int = 100, cutoff_year: int = 2022, max_offset: int = 10000
+) -> DataFrame:
+    """How complete each cohort wallet's collected trade history is, per run: pages and
+    rows landed, the oldest trade, whether the feed reached back past the cutoff, whether
+    the offset cap cut it short before that, and how many trades the collect job kept.
+    Cohort wallets without any landed row appear with zero counts."""
+    cutoff = year_start_epoch(cutoff_year)
+    cohort = _cohort(spark, root, max_number, "OVERALL", "ALL", "PNL").select("run_id", "trader")
+    trades = read_table(spark, root, "trades")
+    keys = cohort.select("run_id", F.col("trader").alias("request_wallet"))
+    landed = trades.join(keys, ["run_id", "request_wallet"], "left_semi").dropDuplicates(["ingest_id"])
+    per = landed.groupBy("run_id", F.col("request_wallet").alias("trader")).agg(
+        F.count_distinct("page_offset").alias("pages"),
+        F.count(F.lit(1)).alias("rows"),
+        F.max("page_offset").alias("last_offset"),
+        F.min("trade_time").alias("_oldest"),
+        F.max((F.col("trade_time") < cutoff).cast("int")).alias("_old"),
+    )
+    kept = cohort_trades_frame(_cohort(spark, root, max_number, "OVERALL", "ALL", "PNL"), trades, cutoff_year, max_offset)
+    kept = kept.groupBy("run_id", "trader").agg(F.count(F.lit(1)).alias("kept_trades"))
+    out = cohort.join(per, ["run_id", "trader"], "left").join(kept, ["run_id", "trader"], "left")
+    reached = F.coalesce(F.col("_old") == 1, F.lit(False))
+    return out.select(
+        "run_id", "trader",
+        F.coalesce(F.col("pages"), F.lit(0)).cast("long").alias("pages"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+        "last_offset",
+        epoch_to_ts(F.col("_oldest")).alias("oldest_trade"),
+        reached.alias("reached_cutoff"),
+        (~reached & F.coalesce(F.col("last_offset") >= max_offset, F.lit(False))).alias("truncated_by_cap"),
+        F.coalesce(F.col("kept_trades"), F.lit(0)).cast("long").alias("kept_trades"),
+    )
+
+
 COLLECT_COHORT_TRADES_SQL = f"""
 WITH {SCAN_LEADERBOARD_CTE}, {sql_cohort(100)},
 requested AS (
@@ -164,3 +200,21 @@ SELECT p.run_id, c.trader, c.rank, c.pnl, c.vol, p.t, p.value, to_timestamp(p.t)
 FROM pnl_points p JOIN cohort c ON c.run_id = p.run_id AND c.trader = lower(p.request_wallet)
 WHERE p.interval = 'all' AND p.fidelity = '1d'
 """
+
+COHORT_FEED_COVERAGE_SQL = f"""
+WITH {SCAN_LEADERBOARD_CTE}, {sql_cohort(100)},
+requested AS (
+  SELECT t.* FROM trades t SEMI JOIN cohort c ON c.run_id = t.run_id AND c.trader = t.request_wallet
+), {sql_clean_trades("requested", 1640995200)},
+landed AS (SELECT DISTINCT ON (ingest_id) * FROM requested),
+per AS (
+  SELECT run_id, request_wallet AS trader, count(DISTINCT page_offset) AS pages, count(*) AS rows,
+         max(page_offset) AS last_offset, min(trade_time) AS oldest, bool_or(trade_time < 1640995200) AS old
+  FROM landed GROUP BY 1, 2
+), kept AS (SELECT run_id, request_wallet AS trader, count(*) AS kept_trades FROM clean_trades GROUP BY 1, 2)
+SELECT c.run_id, c.trader, coalesce(p.pages, 0)::BIGINT AS pages, coalesce(p.rows, 0)::BIGINT AS rows,
+       p.last_offset, to_timestamp(p.oldest) AS oldest_trade, coalesce(p.old, false) AS reached_cutoff,
+       (NOT coalesce(p.old, false)) AND coalesce(p.last_offset >= 10000, false) AS truncated_by_cap,
+       coalesce(k.kept_trades, 0)::BIGINT AS kept_trades
+FROM cohort c LEFT JOIN per p USING (run_id, trader) LEFT JOIN kept k USING (run_id, trader)
+"""
