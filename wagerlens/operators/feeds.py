@@ -92,11 +92,20 @@ def page_break_keep(pdf: pd.DataFrame) -> pd.DataFrame:
 ship_by_value(__name__)
 
 
-def chronological(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+def chronological(
+    df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: Sequence[str] = (), bounded: bool = False
+) -> DataFrame:
     """Rows ordered by ``keys`` and time (then ``tiebreak``), for writing histories that
-    read back in order.  A global sort range-partitions on the whole ordering, so a
-    wallet with a huge history is split over many tasks rather than sent to one."""
-    return df.orderBy(*keys, time_col, *tiebreak)
+    read back in order.
+
+    With ``bounded=True`` (each key's rows are bounded, as a capped feed is) rows are
+    clustered by key and sorted within partitions: one shuffle, no sampling pass.
+    Otherwise a global sort range-partitions on the whole ordering, so a key with a
+    huge history is split over many tasks rather than sent to one."""
+    order = [*keys, time_col, *tiebreak]
+    if bounded:
+        return df.repartition(*keys).sortWithinPartitions(*order)
+    return df.orderBy(*order)
 
 
 def union_batches(frames: Sequence[DataFrame], schema: str | None = None) -> DataFrame | None:

@@ -91,7 +91,8 @@ def collect_cohort_trades(
     replacing the previous output.  Board parameters outside the accepted lists
     give an empty table."""
     table = cohort_trades(spark, root, max_number, cutoff_year, category, time_period, order_by)
-    ordered = chronological(table, ["run_id", "trader"], "trade_time", ["transaction_hash"])
+    # Each (run, trader) history is bounded by the feed's offset cap.
+    ordered = chronological(table, ["run_id", "trader"], "trade_time", ["transaction_hash"], bounded=True)
     return write_table(ordered, table_path(spark, root, "trades_data"))
 
 
