@@ -1,7 +1,8 @@
 """Vectorised word and shingle hashes of whole texts, for use inside tasks.
 
-A word is a maximal run of bytes other than space, tab, newline, vertical tab,
-form feed and carriage return in the lower-cased UTF-8 text.  Hashes are 64-bit
+A word is a maximal run of bytes of the lower-cased UTF-8 text that are no gaps.  By
+default gaps are space, tab, newline, vertical tab, form feed and carriage return;
+``PUNCTUATION`` takes every ASCII character but letters and digits.  Hashes are 64-bit
 polynomial hashes over a fixed random byte table, finished with a bit mixer, so
 every executor computes the same value without shared state.
 """
@@ -20,6 +21,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 CHUNK_BYTES = 1 << 20
 
 
@@ -52,12 +54,20 @@ class Powers:
         return self.up, self.down
 
 
+def lowered(text: str | None) -> str:
+    """Lower case with every character in its place, also those whose lower case is longer."""
+    lower = (text or "").lower()
+    if len(lower) == len(text or ""):
+        return lower
+    return "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+
+
 def chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]]:
     """Lower-cased UTF-8 texts in runs of about ``CHUNK_BYTES``; a longer text is a run of its own."""
     run: list[bytes] = []
     first = size = 0
     for i, text in enumerate(texts):
-        data = (text or "").lower().encode("utf-8", "surrogatepass")
+        data = lowered(text).encode("utf-8", "surrogatepass")
         if run and size + len(data) > CHUNK_BYTES:
             yield first, run
             run, first, size = [], i, 0
@@ -67,11 +77,17 @@ def chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, run
 
 
-def word_hashes(run: list[bytes], powers: Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(
+    run: list[bytes], powers: Powers, gaps: np.ndarray = IS_SPACE, prefixes: tuple[int, ...] = ()
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word of a run of texts, byte offset of each word in the joined run,
-    and per text the index of its first word (one more entry closes the last text)."""
+    and per text the index of its first word (one more entry closes the last text).
+
+    With ``prefixes`` the hashes have a row for the words and one for their first
+    bytes of each such length.
+    """
     joined = np.frombuffer(b" ".join(run) + b" ", dtype=np.uint8)
-    space = IS_SPACE[joined]
+    space = gaps[joined]
     inside = ~space
     starts = np.flatnonzero(inside & np.concatenate(([True], space[:-1])))
     ends = np.flatnonzero(space & np.concatenate(([False], inside[:-1])))
@@ -80,6 +96,9 @@ def word_hashes(run: list[bytes], powers: Powers) -> tuple[np.ndarray, np.ndarra
     sums[0] = 0
     np.cumsum(BYTE_VALUES[joined] * up[: len(joined)], out=sums[1:])
     words = mix((sums[ends] - sums[starts]) * down[starts])
+    if prefixes:
+        heads = [mix((sums[np.minimum(starts + k, ends)] - sums[starts]) * down[starts] + np.uint64(k)) for k in prefixes]
+        words = np.stack([words, *heads])
     begins = np.concatenate(([0], np.cumsum([len(x) + 1 for x in run])))
     return words, starts, np.searchsorted(starts, begins)
 
