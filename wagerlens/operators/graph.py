@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wagerlens.storage import cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Rows ``(node, component)`` where ``component`` is the smallest node of its component."""
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     both = cut_lineage(both)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = cut_lineage(labels)
-    for _ in range(max_rounds):
+    while True:
         spread = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
         nxt = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
         hop = nxt.select(F.col("node").alias("label"), F.col("label").alias("hop"))
@@ -37,5 +37,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         ).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
