@@ -29,16 +29,16 @@ ship_by_value(__name__)
 
 PIECE = 8
 BLOCK_BYTES = 4 << 20
-WALKS, SAMPLES, POSITIONS = 8, 24, 2
+WALKS, SAMPLES, POSITIONS = 8, 24, 3
 BITMAP_BITS = 22
 WINDOWS_AT_ONCE = 4096
+AS_SPACES = bytes(32 if 9 <= b <= 13 else b for b in range(256))
+GAP = bytes(PIECE)
 
 
 def folded(text: str | None) -> bytes:
     """Lower-cased UTF-8 with every ASCII white space as a space."""
-    return shingles.lowered(text).encode("utf-8", "surrogatepass").translate(
-        bytes(32 if 9 <= b <= 13 else b for b in range(256))
-    )
+    return shingles.lowered(text).encode("utf-8", "surrogatepass").translate(AS_SPACES)
 
 
 def packed(data: np.ndarray) -> np.ndarray:
@@ -87,30 +87,37 @@ def candidate_windows(data: np.ndarray, items: Items, bitmap: np.ndarray) -> tup
     inside = last < len(item)
     last = np.minimum(last, len(item) - 1)
     enough = inside & (item[last] == item) & (start[last] - start <= items.edits[item])
-    found = np.unique(np.stack([item[enough], start[enough]]), axis=1)
+    middle = start[np.minimum(np.arange(len(item)) + items.needed[item] // 2, len(item) - 1)]
+    item, start = item[enough], middle[enough]
+    found = np.unique(np.stack([item, start]), axis=1)
     return found[0], found[1]
 
 
+def cut_out(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``data[start : start + size]`` for every window, one row each, filled up with zeros."""
+    place = start[:, None] + np.arange(size.max() + 1)
+    inside = (np.arange(size.max() + 1) < size[:, None]) & (place >= 0) & (place < len(data))
+    return np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0).astype(np.uint8)
+
+
 class Embedding:
     """Random walks over byte strings, all strings side by side."""
 
     def __init__(self, longest: int, seed: int) -> None:
         rng = np.random.default_rng(seed)
         self.moves = rng.integers(0, 2, (2 * longest, 256), dtype=np.int64)
+        self.moves[:, 0] = 0  # a walk rests at the end of its string
         self.samples = rng.random((SAMPLES, POSITIONS))
 
-    def hashes(self, data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """Sampled bytes of the walks over ``data[start : start + size]``, as one number per sample."""
-        steps = int(2 * size.max())
-        copies = np.zeros((steps, len(start)), dtype=np.uint8)
-        at = np.zeros(len(start), dtype=np.int64)
-        for t in range(steps):
-            place = start + at
-            byte = np.where((at < size) & (place >= 0) & (place < len(data)), data[np.clip(place, 0, len(data) - 1)], 0)
-            copies[t] = byte
-            at += self.moves[t][byte]
+    def hashes(self, rows: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Sampled bytes of the walks over the rows of ``cut_out``, as one number per sample."""
+        flat, at = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+        copies = np.zeros((2 * int(size.max()), len(rows)), dtype=np.uint8)
+        for t, moves in enumerate(self.moves[: len(copies)]):
+            copies[t] = flat[at]
+            at += moves[copies[t]]
         taken = (self.samples[:, :, None] * 2 * size).astype(np.int64)
-        picked = copies[taken, np.arange(len(start))]
+        picked = copies[taken, np.arange(len(rows))]
         return reduce(lambda a, b: a * 256 + b, picked.astype(np.int64).transpose(1, 0, 2))
 
 
@@ -140,39 +147,67 @@ def _search(items: Items, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     bitmap = np.zeros(1 << BITMAP_BITS, dtype=bool)
     bitmap[_slot(items.codes)] = True
     walks = [Embedding(int(items.size.max()), seed) for seed in range(WALKS)]
-    known: dict[int, list[np.ndarray]] = {}
+    known: dict[int, np.ndarray] = {}
+
+    def embedded(rows: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return np.concatenate([walk.hashes(rows, size) for walk in walks])
+
+    def alike(rows: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Windows that collide with their item in some sample of some walk."""
+        new = [i for i in np.unique(item) if i not in known]
+        if new:
+            data = np.frombuffer(b"".join(items.texts[i] for i in new), dtype=np.uint8)
+            size = items.size[new]
+            known.update(zip(new, embedded(cut_out(data, np.cumsum(size) - size, size), size).T))
+        target = np.stack([known[i] for i in item], axis=1)
+        return (embedded(rows, items.size[item]) == target).any(axis=0)
+
     for batch in batches:
-        rows = []
         ids = batch["doc_id"].to_numpy()
+        texts: dict[int, bytes] = {}
+        windows: list[tuple[np.ndarray, ...]] = []
         for first, run in shingles.chunks(batch["text"]):
-            run = [folded(batch["text"].iloc[first + i]) for i in range(len(run))]
-            data = np.frombuffer(bytes(PIECE).join(run) + bytes(PIECE), dtype=np.uint8)
+            run = [x.translate(AS_SPACES) for x in run]
+            data = np.frombuffer(GAP.join(run) + GAP, dtype=np.uint8)
             begins = np.cumsum([0] + [len(x) + PIECE for x in run])
             item, start = candidate_windows(data, items, bitmap)
-            for i in np.unique(item):
-                if i not in known:
-                    text = np.frombuffer(items.texts[i], dtype=np.uint8)
-                    known[i] = [w.hashes(text, np.zeros(1, dtype=np.int64), items.size[i : i + 1])[:, 0] for w in walks]
-            alike = np.zeros(len(item), dtype=bool)
+            owner = np.clip(np.searchsorted(begins, start, side="right") - 1, 0, len(run) - 1)
+            texts |= {first + doc: run[doc] for doc in np.unique(owner)}
             for low in range(0, len(item), WINDOWS_AT_ONCE):
                 part = slice(low, low + WINDOWS_AT_ONCE)
-                for w, walk in enumerate(walks):
-                    target = np.stack([known[i][w] for i in item[part]], axis=1)
-                    alike[part] |= (walk.hashes(data, start[part], items.size[item[part]]) == target).any(axis=0)
-            owner = np.clip(np.searchsorted(begins, start, side="right") - 1, 0, len(run) - 1)
-            best: dict[tuple[int, int], tuple[int, int]] = {}
-            for i, at, doc in zip(item[alike], start[alike] - begins[owner[alike]], owner[alike]):
-                if best.get((doc, i), (1, 0))[0] == 0:
-                    continue
+                rows = np.zeros((len(item[part]), int(items.size.max()) + 1), dtype=np.uint8)
+                found = cut_out(data, start[part], items.size[item[part]])
+                rows[:, : found.shape[1]] = found
+                windows.append((rows, item[part], (start - begins[owner])[part], first + owner[part]))
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        covered: dict[tuple[int, int], int] = {}
+        for rows, item, at, doc in _regrouped(windows):
+            close = alike(rows, item)
+            for i, place, d in zip(item[close], at[close], doc[close]):
                 slack = int(items.edits[i])
-                area = run[doc][max(0, at - slack) : max(0, at + int(items.size[i]) + slack)]
-                edits = edit_distance_within(items.texts[i], area)
-                if edits <= slack and edits < best.get((doc, i), (slack + 1, 0))[0]:
-                    best[doc, i] = edits, len(run[doc][: max(0, at)].decode("utf-8", "ignore"))
-            rows += [(ids[first + doc], items.ids[i], edits, at) for (doc, i), (edits, at) in best.items()]
+                before = best.get((d, i), (slack + 1, 0))[0]
+                if before and place > covered.get((d, i), place - 1):  # starts ascend within a text and item
+                    covered[d, i] = place + slack
+                    area = texts[d][max(0, place - slack) : max(0, place + int(items.size[i]) + 2 * slack)]
+                    edits = edit_distance_within(items.texts[i], area)
+                    if edits < before:
+                        best[d, i] = edits, len(texts[d][: max(0, place)].decode("utf-8", "ignore"))
+        rows = [(ids[d], items.ids[i], edits, at) for (d, i), (edits, at) in best.items()]
         yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "start"])
 
 
+def _regrouped(windows: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The windows of many runs in groups of about ``WINDOWS_AT_ONCE``, as a walk's cost is in its steps."""
+    group: list[tuple[np.ndarray, ...]] = []
+    for part in windows:
+        group.append(part)
+        if sum(len(p[0]) for p in group) >= WINDOWS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*group)))
+            group = []
+    if group:
+        yield tuple(map(np.concatenate, zip(*group)))
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
     """Benchmark items in blocks of bounded size."""
     ids, texts, size = [], [], 0
