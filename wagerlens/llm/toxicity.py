@@ -168,7 +168,7 @@ def _tag(chain: Chain, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "spans": spans})
 
 
-def fit(documents: DataFrame, labels: DataFrame, rows: int = 1500) -> Chain:
+def fit(documents: DataFrame, labels: DataFrame, rows: int = 1000) -> Chain:
     """Learn from about ``rows`` toxic and as many clean documents; ``labels`` has ``doc_id`` and ``toxic``."""
     return learn(labelled_sample(documents, labels.select("doc_id", F.col("toxic").alias("label")), rows))
 
