@@ -81,7 +81,7 @@ def label_tokens(features: np.ndarray, owner: np.ndarray, toxic: np.ndarray, lea
     that are still unexplained, among those hardly ever found in clean documents, until
     it explains less than ``least_part`` of the toxic documents, or fewer than three.
     """
-    n_features = 1 << FEATURE_BITS
+    n_features = int(features.max(initial=0)) + 1
     pairs = np.unique(owner[None, :] * n_features + features.astype(np.int64) if features.size else np.empty(0, np.int64))
     doc, feature = pairs // n_features, pairs % n_features
     bad = toxic[doc]
@@ -113,11 +113,13 @@ def learn(sample: pd.DataFrame, rounds: int = 10, rate: float = 1.0) -> Chain:
         owner = np.repeat(np.arange(first, first + len(run)), np.diff(bounds))
         parts.append((features, owner, lines + size))
         size += features.shape[1]
-    weights, steps = np.full(1 << FEATURE_BITS, 0.0), np.zeros((2, 2))
-    bias = -6.0
+    bias, steps = -6.0, np.zeros((2, 2))
+    table = np.full(1 << FEATURE_BITS, bias / (1 + len(PREFIXES)), dtype=np.float32)
     if not size:
-        return Chain(weights + bias / (1 + len(PREFIXES)), steps)
-    features = np.concatenate([p[0] for p in parts], axis=1)
+        return Chain(table, steps)
+    seen_features, features = np.unique(np.concatenate([p[0] for p in parts], axis=1), return_inverse=True)
+    features = features.reshape(1 + len(PREFIXES), size).astype(np.int32)
+    weights = np.zeros(len(seen_features))
     owner, lines = np.concatenate([p[1] for p in parts]), np.concatenate([p[2] for p in parts])
     truth = label_tokens(features, owner, labels).astype(float)
     passes = Passes(lines, size)
@@ -139,7 +141,8 @@ def learn(sample: pd.DataFrame, rounds: int = 10, rate: float = 1.0) -> Chain:
         pushed_steps += change**2
         weights += rate * gradient / np.sqrt(pushed)
         steps += 0.1 * change / np.sqrt(pushed_steps)
-    return Chain((weights + bias / (1 + len(PREFIXES))).astype(np.float32), steps)
+    table[seen_features] += weights
+    return Chain(table, steps)
 
 
 def _tag(chain: Chain, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
