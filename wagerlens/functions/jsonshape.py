@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Parser options that keep a body's parse whole: without any, Spark parses it again for each field.
+PARSE_ONCE = {"mode": "PERMISSIVE"}
+
 
 def json_elements(body: Column) -> Column:
     """Element texts of a JSON array body; null when the body is not an array."""

@@ -39,16 +39,15 @@ def assign(df: DataFrame, cols: Sequence[str], centers: list[list[float]]) -> Da
 
 def _farthest(df: DataFrame, cols: Sequence[str], centers: list[list[float]], key: str):
     scored = df.withColumn("_d2", F.least(*[_sq_dist(cols, c) for c in centers]) if len(centers) > 1 else _sq_dist(cols, centers[0]))
-    row = scored.agg(F.max_by(F.struct(*cols, "_d2"), F.struct("_d2", -F.hash(key), F.col(key))).alias("r")).first()["r"]
+    row = scored.agg(F.max_by(F.struct(*cols, "_d2"), F.struct("_d2", F.col(key))).alias("r")).first()["r"]
     return row
 
 
 def kmeans(
-    df: DataFrame, cols: Sequence[str], k: int, key: str, max_rounds: int = 300, cut: bool = True,
-    tolerance: float = 1e-12,
+    df: DataFrame, cols: Sequence[str], k: int, key: str, cut: bool = True,
 ) -> tuple[DataFrame, list[list[float]]]:
     """Cluster rows of ``df``; returns (rows with ``cluster`` and ``distance``, centroids).
-    ``cut`` stores the input once in the checkpoint folder before iterating."""
+    Rounds end when no row changes its cluster.  ``cut`` stores the input once in the checkpoint folder before iterating."""
     data = cut_lineage(df.select(key, *cols)) if cut else df.select(key, *cols)
     first = data.orderBy(key).select(*cols).first()
     if first is None:
@@ -60,7 +59,7 @@ def kmeans(
         if far is None or far["_d2"] <= 0.0:
             break
         centers.append([float(far[c]) for c in cols])
-    for _ in range(max_rounds):
+    while True:
         assigned = assign(data, cols, centers)
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
         by_id = {r["cluster"]: [float(r[c]) for c in cols] for r in means}
@@ -71,9 +70,10 @@ def kmeans(
             else:
                 far = _farthest(data, cols, [c for i, c in enumerate(centers) if i in by_id], key)
                 new_centers.append([float(far[c]) for c in cols])
-        moved = max(abs(a - b) for new, old in zip(new_centers, centers) for a, b in zip(new, old))
+        before = assigned.drop("_d2").withColumnRenamed("cluster", "_before")
+        changed = assign(before, cols, new_centers).where("cluster != _before").limit(1).count()
         centers = new_centers
-        if moved <= tolerance:
+        if not changed:
             break
     final = assign(data, cols, centers).withColumn("distance", F.sqrt("_d2")).drop("_d2")
     return final, centers

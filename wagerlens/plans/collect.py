@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wagerlens.operators.feeds import chronological
 from wagerlens.functions import epoch_to_ts, year_start_epoch
 from wagerlens.plans.feeds import clean_trades_keep_first
-from wagerlens.plans.leaderboard import board_frame, first_n_wallets
+from wagerlens.plans.leaderboard import board_frame, first_n_wallets, require_board
 from wagerlens.sources import read_table
 from wagerlens.sources.tables import read_responses
 from wagerlens.sources.leaderboard import scan_leaderboard
@@ -89,7 +89,8 @@ def collect_cohort_trades(
 ) -> DataFrame:
     """Collect the cohort's trades and write them as the ``trades_data`` table,
     replacing the previous output.  Board parameters outside the accepted lists
-    give an empty table."""
+    are an error, and the previous output stays."""
+    require_board(category, time_period, order_by)
     table = cohort_trades(spark, root, max_number, cutoff_year, category, time_period, order_by)
     # Each (run, trader) history is bounded by the feed's offset cap.
     ordered = chronological(table, ["run_id", "trader"], "trade_time", ["transaction_hash"], bounded=True)
@@ -101,7 +102,9 @@ def collect_cohort_pnl(
     category="OVERALL", time_period="ALL", order_by="PNL",
 ) -> DataFrame:
     """Collect the cohort's all-time daily PnL series and write them as the
-    ``pnl_data`` table, replacing the previous output."""
+    ``pnl_data`` table, replacing the previous output, unless a board parameter is
+    outside the accepted lists, which is an error."""
+    require_board(category, time_period, order_by)
     cohort = _cohort(spark, root, max_number, category, time_period, order_by)
     points = scan_pnl_series(read_responses(spark, root, "pnl_responses"))
     return write_table(cohort_pnl_frame(cohort, points), table_path(spark, root, "pnl_data"))

@@ -56,10 +56,12 @@ def clean_trades_page_break(
     capped = trades.where(F.col("page_offset") <= max_offset).dropDuplicates(["ingest_id"])
     stops = stop_pages(capped, "trade_time", cutoff)
     rows = before_stop(capped.where(F.col("trade_time") >= cutoff), stops).select(
-        *REQUEST, "transaction_hash", *_CARRIED
+        "ingest_id", *REQUEST, "transaction_hash", *_CARRIED
     )
-    folded = rows.groupBy(*REQUEST).applyInPandas(page_break_keep, schema=rows.schema)
-    return _finish(folded)
+    # Only the keys go through pandas, which does not tell NaN from null.
+    keys = rows.select(*REQUEST, "page_offset", "page_pos", "ingest_id", "transaction_hash")
+    kept = keys.groupBy(*REQUEST).applyInPandas(page_break_keep, schema=keys.schema).select("ingest_id")
+    return _finish(rows.join(kept, "ingest_id", "left_semi").drop("ingest_id"))
 
 
 def clean_user_trades(spark: SparkSession, root: str, cutoff_year: int = 2024) -> DataFrame:

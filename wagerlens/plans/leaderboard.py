@@ -27,6 +27,12 @@ def valid_board(category, time_period, order_by) -> bool:
     return category in CATEGORIES and time_period in TIME_PERIODS and order_by in ORDER_BYS
 
 
+def require_board(category, time_period, order_by) -> None:
+    """Raise ``ValueError`` for a board that the leaderboard service does not have."""
+    if not valid_board(category, time_period, order_by):
+        raise ValueError(f"no such board: category={category!r}, time_period={time_period!r}, order_by={order_by!r}")
+
+
 def board_frame(
     entries: DataFrame, category: str | None = "OVERALL", time_period: str | None = "ALL",
     order_by: str | None = "PNL", with_page: bool = False,
@@ -123,12 +129,12 @@ def leaderboard_rank_changes(
         run_a = first_last["a"] if run_a is None else run_a
         run_b = first_last["b"] if run_b is None else run_b
     board = board_frame(parse_leaderboard(pages))
-    a = board.where(F.col("run_id") == F.lit(run_a)).select("proxy_wallet", F.col("rank").alias("rank_a"))
-    b = board.where(F.col("run_id") == F.lit(run_b)).select("proxy_wallet", F.col("rank").alias("rank_b"))
+    a = board.where(F.col("run_id") == F.lit(run_a)).select("proxy_wallet", F.col("rank").alias("rank_a"), F.lit(True).alias("on_a"))
+    b = board.where(F.col("run_id") == F.lit(run_b)).select("proxy_wallet", F.col("rank").alias("rank_b"), F.lit(True).alias("on_b"))
     both = a.join(b, "proxy_wallet", "full")
     status = (
-        F.when(F.col("rank_a").isNotNull() & F.col("rank_b").isNotNull(), "kept")
-        .when(F.col("rank_b").isNotNull(), "new")
+        F.when(F.col("on_a") & F.col("on_b"), "kept")
+        .when(F.col("on_b"), "new")
         .otherwise("dropped")
     )
     return both.select(

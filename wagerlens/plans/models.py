@@ -15,6 +15,7 @@ from wagerlens.plans.activity import activity_features, staged_distinct_trades
 from wagerlens.plans.leaderboard import load_board
 from wagerlens.plans.markets import load_market_info, market_tags
 from wagerlens.plans.tags import feature_table, tag_features_frame, tag_sizes
+from wagerlens.sources.tables import read_table
 from wagerlens.storage import cut_lineage
 
 LOG_FEATURES = [
@@ -68,7 +69,8 @@ def profitable_wallet_classifier(spark: SparkSession, root: str, test_share: flo
     tags = market_tags(load_market_info(spark, root))
     features = feature_table(activity_features(trades), tag_features_frame(tag_sizes(trades, tags), "size"))
     board = load_board(spark, root)
-    latest = board.groupBy("proxy_wallet").agg(F.max_by("pnl", "run_id").alias("board_pnl"))
+    runs = read_table(spark, root, "leaderboard_pages").groupBy("run_id").agg(F.min("fetched_at").alias("began"))
+    latest = board.join(runs, "run_id").groupBy("proxy_wallet").agg(F.max_by("pnl", F.struct("began", "run_id")).alias("board_pnl"))
     labelled = features.withColumn("proxy_wallet", F.lower("proxy_wallet")).join(latest, "proxy_wallet").where(
         F.col("board_pnl").isNotNull()
     )
@@ -76,7 +78,7 @@ def profitable_wallet_classifier(spark: SparkSession, root: str, test_share: flo
         "proxy_wallet",
         (F.col("board_pnl") > 0).cast("double").alias("label"),
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_FEATURES],
-        F.when(F.abs(F.hash("proxy_wallet")) % 1000 < int(test_share * 1000), "test").otherwise("train").alias("split"),
+        F.when(F.pmod(F.hash("proxy_wallet"), F.lit(1000)) < int(test_share * 1000), "test").otherwise("train").alias("split"),
     )
     # Scaling and every optimiser iteration read the training rows: store them once.
     data = cut_lineage(data)

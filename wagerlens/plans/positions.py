@@ -69,7 +69,7 @@ def position_feed_incomplete_requests(
     per_request = pages.groupBy(*REQUEST).agg(
         F.max("page_offset").alias("last_offset"),
         F.count(F.lit(1)).alias("pages"),
-        F.max((F.trim("body") == "[]").cast("int")).alias("_closed"),
+        F.max(F.col("body").rlike(r"^\s*\[\]\s*$").cast("int")).alias("_closed"),
     )
     old = (
         parse_positions(pages).where(F.col("timestamp") < cutoff).select(*REQUEST).distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerlens.functions.jsonshape import PARSE_ONCE
 from wagerlens.functions import json_double, json_elements, json_long, nonempty_object
 
 PAGE_KEY = ("run_id", "category", "time_period", "order_by", "page_offset")
@@ -33,7 +34,7 @@ def parse_entries(pages: DataFrame) -> DataFrame:
         *PAGE_KEY,
         F.posexplode(json_elements(F.col("body"))).alias("pos", "element"),
     ).where(nonempty_object(F.col("element")))
-    e = F.from_json(F.col("element"), ENTRY_SCHEMA)
+    e = F.from_json(F.col("element"), ENTRY_SCHEMA, PARSE_ONCE)
     return exploded.select(
         "run_id", "category", "time_period", "order_by", "page_offset",
         F.col("pos").cast("int").alias("pos"),

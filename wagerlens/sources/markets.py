@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlens.functions.jsonshape import PARSE_ONCE
 from wagerlens.functions import first_market_object, json_bool, json_double, nonempty_object
 from wagerlens.operators.dedup import first_row_per_key
 
@@ -63,13 +64,13 @@ def _typed(field: Column, kind: str) -> Column:
 
 def market_fields(record: Column) -> list[Column]:
     """The typed market fields of a market record (JSON text); absent fields are null."""
-    parsed = F.from_json(record, _RECORD_SCHEMA)
+    parsed = F.from_json(record, _RECORD_SCHEMA, PARSE_ONCE)
     return [_typed(parsed[name], kind).alias(name) for name, kind in MARKET_FIELDS]
 
 
 def first_event_id(record: Column) -> Column:
     """``id`` of the record's first event, when that element is an object."""
-    first = F.get(F.from_json(record, _RECORD_SCHEMA)["events"], 0)
+    first = F.get(F.from_json(record, _RECORD_SCHEMA, PARSE_ONCE)["events"], 0)
     return F.when(nonempty_object(first), F.get_json_object(first, "$.id"))
 
 
@@ -104,7 +105,7 @@ def scan_market_events(responses: DataFrame) -> DataFrame:
     the labels of its tags in order (null where a label is null or missing; no
     tags gives an empty list)."""
     rec = event_record(F.col("body"))
-    parsed = F.from_json(rec, EVENT_SCHEMA)
+    parsed = F.from_json(rec, EVENT_SCHEMA, PARSE_ONCE)
     labels = F.transform(parsed["tags"], lambda t: F.get_json_object(t, "$.label"))
     return (
         responses.select("event_id", rec.alias("record"), parsed.alias("e"), labels.alias("labels"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerlens.functions.jsonshape import PARSE_ONCE
 from wagerlens.functions import epoch_to_ts, json_double, json_elements, json_long
 
 POINT_SCHEMA = "struct<t:string, p:string>"
@@ -20,7 +21,7 @@ def scan_pnl_series(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
         *SERIES_KEY, *extra,
         F.posexplode(json_elements(F.col("body"))).alias("pos", "element"),
     )
-    p = F.from_json(F.col("element"), POINT_SCHEMA)
+    p = F.from_json(F.col("element"), POINT_SCHEMA, PARSE_ONCE)
     points = exploded.select(
         *SERIES_KEY, *extra,
         F.col("pos").cast("int").alias("pos"),

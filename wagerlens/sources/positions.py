@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerlens.functions.jsonshape import PARSE_ONCE
 from wagerlens.functions import json_double, json_elements, json_int, json_long, nonempty_object
 
 POSITION_SCHEMA = (
@@ -31,7 +32,7 @@ def scan_closed_positions(pages: DataFrame) -> DataFrame:
         "run_id", "request_wallet", "page_offset",
         F.posexplode(json_elements(F.col("body"))).alias("pos", "element"),
     ).where(nonempty_object(F.col("element")))
-    e = F.from_json(F.col("element"), POSITION_SCHEMA)
+    e = F.from_json(F.col("element"), POSITION_SCHEMA, PARSE_ONCE)
     return exploded.select(
         "run_id", "request_wallet", "page_offset",
         F.col("pos").cast("int").alias("pos"),

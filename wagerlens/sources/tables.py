@@ -26,13 +26,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_responses(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a saved-response table for parsing.
 
-    One saved body expands into up to thousands of rows, so parsing is CPU-bound
-    per input row.  Response tables often land as a few large files; when the
-    scan yields fewer partitions than the cluster has cores, rows are spread
-    round-robin first so every core parses.  A scan that is already wide is left
-    as it is (no extra shuffle)."""
-    df = read_table(spark, root, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    One saved body expands into up to thousands of rows.  ``spark.sql.files.maxPartitionBytes``
+    decides how finely the files are split, and so how many cores parse."""
+    return read_table(spark, root, name)
