@@ -76,7 +76,9 @@ def test_near_duplicates_across_blocks(spark, corpus, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicates(documents(spark, corpus)).collect()} == whole
 
 
-def test_repeated_lines_match_all_pairs(spark, corpus):
+@pytest.mark.parametrize("cell_lines", [line_dedup.CELL_LINES, 7])
+def test_repeated_lines_match_all_pairs(spark, corpus, monkeypatch, cell_lines):
+    monkeypatch.setattr(line_dedup, "CELL_LINES", cell_lines)  # 7 cuts every group into cells
     rng = random.Random(3)
     lines = [words(rng, 12) for _ in range(20)]
     texts = []

@@ -24,6 +24,7 @@ CHUNK = 1 << 14  # counters in one stored row
 BLOCK_BYTES = 1 << 20
 BLOCK_LINES = 1 << 19  # line numbers of a block fit above the code in 64 bits
 BLOCK_ROWS = 100_000
+SLICE_TEXTS = 500
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -48,6 +49,13 @@ def counter_of(codes: np.ndarray) -> np.ndarray:
 def line_sets(texts: pa.Array, min_words: int, levels: np.ndarray | None = None) -> Iterator[tuple]:
     """Lines with at least ``min_words`` different words, in blocks of
     ``(row, pos, n, codes)``; ``codes`` holds the ``n`` sorted codes of each line in turn."""
+    for begin in range(0, len(texts), SLICE_TEXTS):
+        for row, *line in _sliced_sets(texts.slice(begin, SLICE_TEXTS), min_words, levels):
+            yield begin + row, *line
+    pa.default_memory_pool().release_unused()  # workers outlive their tasks
+
+
+def _sliced_sets(texts: pa.Array, min_words: int, levels: np.ndarray | None) -> Iterator[tuple]:
     lines = pc.split_pattern(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), "\n")
     bounds = np.asarray(lines.offsets).astype(np.int64)
     flat = lines.values
