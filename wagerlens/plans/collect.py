@@ -3,13 +3,15 @@
 Per run, the cohort is the first ``max_number`` distinct wallets of the chosen
 board.  Their trade feeds are cleaned from a cutoff year and their all-time
 daily PnL series parsed; both get the wallet's rank, pnl and vol attached and
-are written as the ``trades_data`` and ``pnl_data`` tables.  The cohort is a
-few hundred rows per run, so adaptive execution broadcasts it and the feed of
-every other wallet is dropped at the scan, before any shuffle.
+are written as the ``trades_data`` and ``pnl_data`` tables.  The cohort is
+written before it is joined: the planner then knows its real size, broadcasts it
+while it is small, and drops the feed of every other wallet before any shuffle.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +73,8 @@ def cohort_pnl_frame(cohort: DataFrame, points: DataFrame) -> DataFrame:
 
 def _cohort(spark: SparkSession, root: str, max_number: int, category, time_period, order_by) -> DataFrame:
     entries = scan_leaderboard(read_responses(spark, root, "leaderboard_pages"))
-    return cohort_frame(entries, max_number, category, time_period, order_by)
+    cohort = cohort_frame(entries, max_number, category, time_period, order_by)
+    return write_table(cohort, table_path(spark, root, "cohorts", uuid.uuid4().hex))
 
 
 def cohort_trades(
@@ -83,6 +86,15 @@ def cohort_trades(
     return cohort_trades_frame(cohort, read_table(spark, root, "trades"), cutoff_year)
 
 
+def cohort_pnl(
+    spark: SparkSession, root: str, max_number: int = 100,
+    category="OVERALL", time_period="ALL", order_by="PNL",
+) -> DataFrame:
+    """The cohort's all-time daily PnL series with rank, pnl and vol (not written)."""
+    cohort = _cohort(spark, root, max_number, category, time_period, order_by)
+    return cohort_pnl_frame(cohort, scan_pnl_series(read_responses(spark, root, "pnl_responses")))
+
+
 def collect_cohort_trades(
     spark: SparkSession, root: str, max_number: int = 100, cutoff_year: int = 2022,
     category="OVERALL", time_period="ALL", order_by="PNL",
@@ -105,9 +117,8 @@ def collect_cohort_pnl(
     ``pnl_data`` table, replacing the previous output, unless a board parameter is
     outside the accepted lists, which is an error."""
     require_board(category, time_period, order_by)
-    cohort = _cohort(spark, root, max_number, category, time_period, order_by)
-    points = scan_pnl_series(read_responses(spark, root, "pnl_responses"))
-    return write_table(cohort_pnl_frame(cohort, points), table_path(spark, root, "pnl_data"))
+    table = cohort_pnl(spark, root, max_number, category, time_period, order_by)
+    return write_table(table, table_path(spark, root, "pnl_data"))
 
 
 CSV_OPTIONS = {
@@ -158,7 +169,8 @@ def cohort_feed_coverage(
     the offset cap cut it short before that, and how many trades the collect job kept.
     Cohort wallets without any landed row appear with zero counts."""
     cutoff = year_start_epoch(cutoff_year)
-    cohort = _cohort(spark, root, max_number, "OVERALL", "ALL", "PNL").select("run_id", "trader")
+    members = _cohort(spark, root, max_number, "OVERALL", "ALL", "PNL")
+    cohort = members.select("run_id", "trader")
     trades = read_table(spark, root, "trades")
     keys = cohort.select("run_id", F.col("trader").alias("request_wallet"))
     landed = trades.join(keys, ["run_id", "request_wallet"], "left_semi").dropDuplicates(["ingest_id"])
@@ -169,7 +181,7 @@ def cohort_feed_coverage(
         F.min("trade_time").alias("_oldest"),
         F.max((F.col("trade_time") < cutoff).cast("int")).alias("_old"),
     )
-    kept = cohort_trades_frame(_cohort(spark, root, max_number, "OVERALL", "ALL", "PNL"), trades, cutoff_year, max_offset)
+    kept = cohort_trades_frame(members, trades, cutoff_year, max_offset)
     kept = kept.groupBy("run_id", "trader").agg(F.count(F.lit(1)).alias("kept_trades"))
     out = cohort.join(per, ["run_id", "trader"], "left").join(kept, ["run_id", "trader"], "left")
     reached = F.coalesce(F.col("_old") == 1, F.lit(False))

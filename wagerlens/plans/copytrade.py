@@ -18,6 +18,7 @@ from wagerlens.functions import epoch_to_ts
 from wagerlens.operators.graph import connected_components
 from wagerlens.plans.activity import load_distinct_trades
 from wagerlens.plans.sqlparts import DISTINCT_TRADES_CTE
+from wagerlens.storage import cut_lineage
 
 WINDOW_S = 60
 MIN_CO_TRADES = 3
@@ -61,7 +62,7 @@ def copytrade_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def copytrade_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of wallets linked directly or through others by co-trading."""
-    pairs = co_trade_pairs(load_distinct_trades(spark, root)).select("wallet_a", "wallet_b")
+    pairs = cut_lineage(co_trade_pairs(load_distinct_trades(spark, root)).select("wallet_a", "wallet_b"))
     comps = connected_components(pairs, "wallet_a", "wallet_b")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
     ends = pairs.select(F.col("wallet_a").alias("node")).unionAll(pairs.select(F.col("wallet_b").alias("node")))

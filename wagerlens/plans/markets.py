@@ -78,7 +78,7 @@ def load_market_info(spark: SparkSession, root: str) -> DataFrame:
 def market_tags(market_info: DataFrame) -> DataFrame:
     """Distinct (condition_id, tag) pairs of the dimension's tag columns; empty labels dropped."""
     tags = market_info.select(
-        "condition_id", F.explode(F.array(*[F.col(c) for c in TAG_COLUMNS])).alias("tag")
+        "condition_id", F.explode(F.array(*[F.col(c) for c in market_info.columns if c.startswith("tag_")])).alias("tag")
     )
     return tags.where(F.col("tag").isNotNull() & (F.length("tag") > 0)).distinct()
 
