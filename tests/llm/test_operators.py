@@ -222,3 +222,14 @@ def test_toxic_words_on_held_out_documents(spark):
     assert len(wrong) <= 8 and got[900]["score"] == 0 == got[901]["score"]
     start, end = map(int, got[0]["spans"].split(",")[0].split(":"))
     assert rows[0][1][start:end].startswith("Grumblo")
+
+
+def test_line_removal_of_odd_rows(spark):
+    line = "one two three four five six"
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert line_dedup.drop_repeated_lines(empty).isEmpty()
+    long_line = " ".join(f"w{i}" for i in range(200_000))  # longer than one block of text
+    rows = [(None, line), (1, None), (2, ""), (3, line), (4, f"{line}\n\n{line.upper()} "), (4, f"{line}\n\n{line.upper()} "), (5, long_line), (6, long_line)]
+    cleaned = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = sorted(((r["doc_id"] or 0, r["text"]) for r in cleaned), key=str)
+    assert texts == sorted([(0, line), (1, None), (2, ""), (3, line), (4, ""), (4, ""), (5, long_line), (6, "")], key=str)
