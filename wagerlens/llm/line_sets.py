@@ -25,6 +25,8 @@ BLOCK_BYTES = 1 << 20
 BLOCK_LINES = 1 << 19  # line numbers of a block fit above the code in 64 bits
 BLOCK_ROWS = 100_000
 SLICE_TEXTS = 500
+LONG_LINE = 128  # words from which on a line has a second signature
+LONGEST_SIGNATURE = 32  # 64-bit words
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -122,6 +124,18 @@ def count_prefixes(batches):
     yield from _chunks(totals)
 
 
+def count_cells(batches):
+    """Counter totals of stored cell keys, as rows ``chunk, counts``."""
+    totals = np.zeros(1 << COUNTER_BITS, np.int64)
+    for batch in batches:
+        totals += np.bincount(_cell_counter(np.asarray(batch.column("cell"))), minlength=len(totals))
+    yield from _chunks(totals)
+
+
+def _cell_counter(cell: np.ndarray) -> np.ndarray:
+    return (cell.view(np.uint64) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
 def _chunks(totals: np.ndarray):
     parts = totals.reshape(-1, CHUNK)
     yield pa.RecordBatch.from_pydict({
@@ -145,6 +159,18 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values, pa.int64()))
 
 
+def _long_signatures(codes: np.ndarray, n: np.ndarray) -> pa.Array:
+    """Parity signatures of long lines, of one to two bits a word up to 2,048 bits; empty for other lines."""
+    size = np.where(n < LONG_LINE, 0, np.minimum(4 << np.log2(np.maximum(n // LONG_LINE, 1)).astype(np.int64), LONGEST_SIGNATURE))
+    ends = np.append(0, np.cumsum(size))
+    bits = np.zeros(ends[-1], np.uint64)
+    long = np.repeat(size > 0, n)
+    codes = codes[long]
+    begins, sizes = np.repeat(ends[:-1], n)[long], np.repeat(size, n)[long]
+    np.bitwise_xor.at(bits, begins + ((codes >> 6) & (sizes - 1)), np.uint64(1) << (codes & 63).astype(np.uint64))
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer((8 * ends).astype(np.int32)), pa.py_buffer(bits)])
+
+
 def prefixes(batches, threshold: float, min_words: int, levels: np.ndarray):
     """Every line with a key of its set, a 128-bit parity signature and its rarest words."""
     for batch in batches:
@@ -158,17 +184,18 @@ def prefixes(batches, threshold: float, min_words: int, levels: np.ndarray):
             in_prefix = np.arange(len(codes)) - np.repeat(begins, n) < np.repeat(length, n)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": ids[row], "pos": pos.astype(np.int32), "n": n.astype(np.int32),
-                "parity": halves[0], "parity2": halves[1],
+                "parity": halves[0], "parity2": halves[1], "long_parity": _long_signatures(codes, n),
                 "set_key": np.add.reduceat(_mixed(codes.astype(np.uint64)), begins).view(np.int64),
                 "prefix": _lists(codes[in_prefix], length),
             })
 
 
-def postings(batches, cells: np.ndarray):
+def postings(batches, cells: np.ndarray, asked: np.ndarray | None = None):
     """Each line once for each prefix word, under the key of the word's group.
 
     A group of a frequent word is cut into ``cells`` parts; a line then goes to every
-    pair of parts that its own belongs to, so any two lines still meet.
+    pair of parts that its own belongs to, so any two lines still meet.  With ``asked``
+    cells whose counter is not marked there are left out.
     """
     for batch in batches:
         size = np.diff(np.asarray(batch.column("prefix").offsets))
@@ -182,14 +209,27 @@ def postings(batches, cells: np.ndarray):
             some = which[begin:begin + BLOCK_ROWS]
             other = (np.arange(begin, begin + len(some)) - (np.cumsum(parts) - parts)[some]).astype(np.uint64)
             low, high = np.minimum(own[some], other), np.maximum(own[some], other)
-            cell = _mixed(codes[some].astype(np.uint64) + _mixed(low * np.uint64(1 << 32) + high))
-            taken = batch.select(["doc_id", "pos", "n", "parity", "parity2", "open"]).take(pa.array(line[some]))
+            cell = _mixed(codes[some].astype(np.uint64) + _mixed(low * np.uint64(1 << 32) + high)).view(np.int64)
+            if asked is not None:
+                wanted = asked[_cell_counter(cell)]
+                cell, some = cell[wanted], some[wanted]
+            taken = batch.select(["doc_id", "pos", "n", "parity", "parity2", "open", "long_parity"]).take(pa.array(line[some]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(cell.view(np.int64)), pa.array(at[some].astype(np.int32)), *taken.columns],
+                [pa.array(cell), pa.array(at[some].astype(np.int32)), *taken.columns],
                 names=["cell", "at", *taken.schema.names],
             )
 
 
+def _as_numpy(table: pa.Table) -> dict:
+    """Columns as arrays; the long signatures lie one after the other in ``bits``."""
+    columns = {c: table.column(c).to_numpy() for c in table.column_names if c != "long_parity"}
+    signatures = pa.concat_arrays(table.column("long_parity").chunks)
+    ends = np.frombuffer(signatures.buffers()[1], np.int32)[signatures.offset:signatures.offset + len(signatures) + 1] // 8
+    data = signatures.buffers()[2]
+    bits = np.frombuffer(data, np.uint64, data.size // 8) if data else np.zeros(0, np.uint64)
+    return columns | {"bits": bits, "bits_at": ends[:-1], "bits_size": np.diff(ends)}
+
+
 def _whole_cells(batches) -> Iterator[dict]:
     """Columns of rows sorted by cell, in blocks that never cut a cell."""
     held: list = []
@@ -203,12 +243,31 @@ def _whole_cells(batches) -> Iterator[dict]:
         cell = table.column("cell").to_numpy()
         cut = int(np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))[-1])
         if cut:
-            yield {c: table.column(c).slice(0, cut).to_numpy() for c in table.column_names}
+            yield _as_numpy(table.slice(0, cut))
         held = table.slice(cut).to_batches()
         rows -= cut
     if rows:
-        table = pa.Table.from_batches(held)
-        yield {c: table.column(c).to_numpy() for c in table.column_names}
+        yield _as_numpy(pa.Table.from_batches(held))
+
+
+def _long_difference(t: dict, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Differing bits of the long signatures of two rows, 0 where either has none.
+
+    Lines that can match differ in length by less than a factor of two, so the longer
+    signature is at most twice the other; its halves are then laid over each other.
+    """
+    differing = np.zeros(len(x), np.int64)
+    size = np.minimum(t["bits_size"][x], t["bits_size"][y])
+    for words in np.unique(size[size > 0]):
+        some = np.flatnonzero(size == words)
+        both = np.zeros((len(some), words), np.uint64)
+        for rows in (x[some], y[some]):
+            at = t["bits_at"][rows][:, None] + np.arange(words)
+            both ^= t["bits"][at]
+            twice = t["bits_size"][rows] > words
+            both[twice] ^= t["bits"][at[twice] + words]
+        differing[some] = np.bitwise_count(both).sum(axis=1)
+    return differing
 
 
 def _close_pairs(t: dict, threshold: float) -> Iterator[tuple]:
@@ -230,7 +289,10 @@ def _close_pairs(t: dict, threshold: float) -> Iterator[tuple]:
         overlap = np.ceil(threshold / (1 + threshold) * total - 1e-9)
         differing = np.bitwise_count(parity[a] ^ parity[b]).astype(np.int32) + np.bitwise_count(parity2[a] ^ parity2[b])
         near = (differing <= total - 2 * overlap) & (np.minimum(at[a], at[b]) + np.minimum(n[a] - at[a], n[b] - at[b]) >= overlap)
-        x, y, differing = a[near], b[near], differing[near]
+        x, y, allowed = a[near], b[near], (total - 2 * overlap)[near]
+        differing = np.maximum(differing[near], _long_difference(t, x, y))
+        near = differing <= allowed
+        x, y, differing = x[near], y[near], differing[near]
         forward = (doc[x] < doc[y]) | ((doc[x] == doc[y]) & (pos[x] < pos[y]))
         for later, earlier, side in ((y, x, forward), (x, y, ~forward)):
             if side.any():
