@@ -3,13 +3,31 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.storage import output_root
 
 BROADCAST_ROWS = 1_000_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_AT_ONCE = 1_000
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Pass at most ``TEXTS_AT_ONCE`` rows to Python tasks at once: whole texts are large rows."""
+    before = spark.conf.get(BATCH_ROWS)
+    if 0 < int(before) <= TEXTS_AT_ONCE:
+        yield
+        return
+    spark.conf.set(BATCH_ROWS, TEXTS_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -19,7 +37,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     lost executor costs only the step that was running.
     """
     path = f"{output_root(df.sparkSession)}/staged/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with _small_batches(df.sparkSession):
+        df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table.staged_path = path
     return table
