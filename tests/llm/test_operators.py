@@ -162,6 +162,10 @@ def test_shortage_goes_to_siblings_first():
     ("<body><div id=menu>m</div><p>Long enough text of a page.</p><p>ok</p><div class='comments'><p>nice</p></div></body>", "Long enough text of a page.\nok"),
     ("<article><p>cut off <b>here &am", "cut off here &am"),
     ("<script>var t='<p>no</p>'</script><p>1 < 2</p>", "1 < 2"),
+    (f"<div><p>{'long ' * 20}</p><div class='ad'><p>Buy</p><p>now</p><p>here</p></div><p>The end.</p></div>", f"{'long ' * 20}".strip() + "\nThe end."),
+    (f"<div><div><div><p>{'long ' * 20}</p></div></div><div><div><p>Short.</p></div></div></div>", f"{'long ' * 20}".strip() + "\nShort."),
+    (f"<div><section><p>{'long ' * 20}</p>{'<p><a>see</a></p>' * 4}</section><section><p>Short.</p></section></div>", f"{'long ' * 20}".strip() + "\nShort."),
+    (f"<div><div><div><p>{'long ' * 20}</p></div></div></div><div>{'<p><a>see</a></p>' * 4}<p>Imprint</p></div>", f"{'long ' * 20}".strip()),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text

@@ -1,11 +1,13 @@
-"""Main text of web pages by line-block distribution.
-
-Markup is stripped first: every block element gives one line, and a line inside a
-menu, footer, sidebar, form, advert, notice or comment section is left blank, as are
-lines made of links alone.  Text lengths are then summed over sliding windows of lines.  Text
-surges where a window after blank lines has text, and dives where a whole window is
-blank.  The stretches between surge and dive are the main text: all of them inside an
-article or main element, otherwise those that hold a fair part of the longest one.
+"""Main text of web pages by their elements and by where their lines of text lie.
+
+Markup is stripped first: every block element with text gives one line.  Adverts,
+notices and forms leave no line, as they also stand between the paragraphs of an
+article.  A line inside a menu, footer, sidebar or comment section is left blank.
+
+Text inside an article or main element is the main text.  On a page without one, lines
+made of links alone are blank too, and a window of blank lines ends a stretch of text.
+The stretches that hold a fair part of the longest one are then the main text, with
+all that lie beside it in the page.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -43,51 +46,75 @@ DROPPED_WORDS = frozenset(
     "overlay sidebar widget menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments disqus respond share "
     "sharing social related recommended newsletter subscribe subscription signup login pagination pager toolbar".split()
 )
+#: Tags, roles and words of the page's frame.  What else is dropped may stand in the middle of an article.
+FRAME = frozenset(
+    "breadcrumb breadcrumbs comment comments complementary contentinfo disqus footer header masthead menu menubar nav navbar navigation "
+    "pager pagination respond sidebar".split()
+)
 CONTAINERS = frozenset(("html", "body", "main"))
 
 
-def _is_dropped(tag: str, attributes: str, in_main: bool) -> bool:
+def _label_mark(label: str, in_main: bool) -> str:
+    """The word for which a class or id marks what is no part of the article, or an empty string."""
+    words = re.split(r"[^a-z0-9]+", label)
+    found = DROPPED_WORDS.intersection(words)
+    if found and words[0] not in ("has", "no", "with"):
+        return min(found, key=FRAME.__contains__)
+    return "header" if "header" in words and not in_main else ""
+
+
+def _mark(tag: str, attributes: str, in_main: bool) -> str:
+    """The tag, role or word for which an element is dropped; empty if it is kept."""
     if tag in CONTAINERS:
-        return False
+        return ""
     if tag in DROPPED or tag == "header" and not in_main:
-        return True
+        return tag
     for name, *values in ATTRIBUTE.findall(attributes) if attributes.strip(" /") else ():
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return "hidden"
         if name == "role" and value in DROPPED_ROLES:
-            return True
+            return value
         if name in ("class", "id"):
             for label in value.split():
-                words = re.split(r"[^a-z0-9]+", label)
-                if words[0] not in ("has", "no", "with") and DROPPED_WORDS.intersection(words) or "header" in words and not in_main and tag != "article":
-                    return True
-    return False
+                if mark := _label_mark(label, in_main or tag == "article"):
+                    return mark
+    return ""
+
 
+def lines_of(page: str) -> tuple[list[tuple[str, bool, bool, int]], list[int]]:
+    """Lines of the stripped page, and for each block element the one around it.
 
-def lines_of(page: str) -> list[tuple[str, bool, bool]]:
-    """Lines of the stripped page: text (blank if dropped), whether in an article or main element, whether all links."""
-    lines: list[tuple[str, bool, bool]] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    A line has its text (blank in the page's frame), whether it is in an article or main
+    element, whether it is all links, and the number of its block element.
+    """
+    lines: list[tuple[str, bool, bool, int]] = []
+    open_tags: list[tuple[str, str, bool, int]] = []
+    around = [0]
     pieces: list[str] = []
     plain = links = at = 0
+    framed = False
 
     def text(piece: str) -> None:
-        nonlocal plain, links
+        nonlocal plain, links, framed
         piece = html.unescape(piece)
         dropped = open_tags and open_tags[-1][1]
-        if not dropped:
+        if dropped:
+            framed = framed or dropped in FRAME and bool(piece.strip())
+        else:
             pieces.append(piece)
             if piece.strip():
-                linked = any(tag == "a" for tag, _, _ in reversed(open_tags))
+                linked = any(tag == "a" for tag, *_ in reversed(open_tags))
                 plain, links = plain + (not linked), links + linked
 
     def end_line() -> None:
-        nonlocal plain, links
+        nonlocal plain, links, framed
         line = " ".join("".join(pieces).split())
-        lines.append((line, bool(open_tags) and open_tags[-1][2], bool(links and not plain)))
+        if line or framed:
+            lines.append((line, bool(open_tags) and open_tags[-1][2], bool(links and not plain), open_tags[-1][3] if open_tags else 0))
         pieces.clear()
         plain = links = 0
+        framed = False
 
     while at < len(page):
         mark = MARKUP.search(page, at)
@@ -106,7 +133,7 @@ def lines_of(page: str) -> list[tuple[str, bool, bool]]:
         if tag not in INLINE:
             end_line()
         if closing:
-            if any(name == tag for name, _, _ in open_tags):
+            if any(name == tag for name, *_ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
             continue
@@ -122,18 +149,22 @@ def lines_of(page: str) -> list[tuple[str, bool, bool]]:
                 inner -= 1
             if inner and (open_tags[inner - 1][0] == "p" or open_tags[inner - 1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
                 del open_tags[inner - 1 :]
-        dropped, in_main = open_tags[-1][1:] if open_tags else (False, False)
-        dropped = dropped or _is_dropped(tag, attributes, in_main)
-        open_tags.append((tag, dropped, not dropped and (in_main or tag in ("article", "main"))))
+        dropped, in_main, block = open_tags[-1][1:] if open_tags else ("", False, 0)
+        dropped = dropped or _mark(tag, attributes, in_main)
+        if tag not in INLINE:
+            around.append(block)
+            block = len(around) - 1
+        open_tags.append((tag, dropped, not dropped and (in_main or tag in ("article", "main")), block))
     end_line()
-    return lines
+    return lines, around
 
 
 def main_text(page: str | None) -> str:
     """The article of a page: blocks in page order, one line each."""
-    lines = lines_of(page or "")
-    inside = any(line and in_main for line, in_main, _ in lines)
-    kept = [line if in_main or not inside and not linked else "" for line, in_main, linked in lines]
+    lines, around = lines_of(page or "")
+    if any(line and in_main for line, in_main, _, _ in lines):
+        return "\n".join(line for line, in_main, _, _ in lines if line and in_main)
+    kept = ["" if linked else line for line, _, linked, _ in lines]
     lengths = [len(line) for line in kept]
     stretches: list[list[int]] = []
     blank = WINDOW
@@ -145,9 +176,24 @@ def main_text(page: str | None) -> str:
             blank = 0
         else:
             blank += 1
+    if not stretches:
+        return ""
+
+    def shared(a: int, b: int) -> int:
+        """The innermost element around both; an element has a larger number than those around it."""
+        while a != b:
+            a, b = (around[a], b) if a > b else (a, around[b])
+        return a
+
     weights = [sum(lengths[i] for i in stretch) for stretch in stretches]
-    least = 0 if inside else FAIR_PART * max(weights, default=0)
-    return "\n".join(kept[i] for stretch, weight in zip(stretches, weights) if weight >= least for i in stretch)
+    longest = stretches[weights.index(max(weights))]
+    beside = around[reduce(shared, (around[lines[i][3]] for i in longest))]
+    return "\n".join(
+        kept[i]
+        for stretch, weight in zip(stretches, weights)
+        if weight >= FAIR_PART * max(weights) or any(shared(lines[i][3], beside) == beside for i in stretch)
+        for i in stretch
+    )
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
