@@ -166,6 +166,9 @@ def test_shortage_goes_to_siblings_first():
     (f"<div><div><div><p>{'long ' * 20}</p></div></div><div><div><p>Short.</p></div></div></div>", f"{'long ' * 20}".strip() + "\nShort."),
     (f"<div><section><p>{'long ' * 20}</p>{'<p><a>see</a></p>' * 4}</section><section><p>Short.</p></section></div>", f"{'long ' * 20}".strip() + "\nShort."),
     (f"<div><div><div><p>{'long ' * 20}</p></div></div></div><div>{'<p><a>see</a></p>' * 4}<p>Imprint</p></div>", f"{'long ' * 20}".strip()),
+    ("<article><h2 id='related-work'>Related work</h2><h2 id=comments>Comments</h2><p title='The hidden cost' class=notice>a</p></article>", "Related work\nComments\na"),
+    ("<div class='content-with-sidebar'><article><p aria-hidden='false'>a</p><section id='social-impact'>b</section></article></div>", "a\nb"),
+    ("<article><p>a</p><div class='ad-slot-2'>Buy</div><div id='share-buttons'>Share</div><p hidden>h</p><p HIDDEN='' >h</p></article>", "a"),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text

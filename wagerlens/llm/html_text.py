@@ -30,7 +30,7 @@ FAIR_PART = 0.2
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.DOTALL
 )
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|style)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: Elements whose content is no text of the page.
 RAW = frozenset("script style title noscript template svg math iframe object textarea canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,21 +46,27 @@ DROPPED_WORDS = frozenset(
     "overlay sidebar widget menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments disqus respond share "
     "sharing social related recommended newsletter subscribe subscription signup login pagination pager toolbar".split()
 )
+#: Words that may stand beside them: ``ad-slot-2`` is an advert, ``related-work`` and ``content-with-sidebar`` are not.
+LABEL_PARTS = frozenset(
+    "area article articles bar block bottom box button buttons container entry form global icons inner item items link links list main "
+    "outer page post posts primary secondary section site slot top unit wrap wrapper".split()
+)
 #: Tags, roles and words of the page's frame.  What else is dropped may stand in the middle of an article.
 FRAME = frozenset(
     "breadcrumb breadcrumbs comment comments complementary contentinfo disqus footer header masthead menu menubar nav navbar navigation "
     "pager pagination respond sidebar".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset(("html", "body", "main"))
 
 
 def _label_mark(label: str, in_main: bool) -> str:
     """The word for which a class or id marks what is no part of the article, or an empty string."""
-    words = re.split(r"[^a-z0-9]+", label)
-    found = DROPPED_WORDS.intersection(words)
-    if found and words[0] not in ("has", "no", "with"):
-        return min(found, key=FRAME.__contains__)
-    return "header" if "header" in words and not in_main else ""
+    words = {w for w in re.split(r"[^a-z]+", label) if w}
+    if not in_main and "header" in words and words <= {"header", "site", "global", "main", "top", "wrap", "wrapper", "container", "inner"}:
+        return "header"
+    found = words & DROPPED_WORDS
+    return min(found, key=FRAME.__contains__) if found and words - found <= LABEL_PARTS else ""
 
 
 def _mark(tag: str, attributes: str, in_main: bool) -> str:
@@ -69,13 +75,14 @@ def _mark(tag: str, attributes: str, in_main: bool) -> str:
         return ""
     if tag in DROPPED or tag == "header" and not in_main:
         return tag
+    labelled = tag not in INLINE and tag not in HEADINGS and not (tag == "p" and in_main)  # ids of headings repeat their text
     for name, *values in ATTRIBUTE.findall(attributes) if attributes.strip(" /") else ():
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
             return "hidden"
         if name == "role" and value in DROPPED_ROLES:
             return value
-        if name in ("class", "id"):
+        if name in ("class", "id") and labelled:
             for label in value.split():
                 if mark := _label_mark(label, in_main or tag == "article"):
                     return mark
