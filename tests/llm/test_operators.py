@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from wagerlens.llm import (
     chat,
     decontamination,
@@ -240,3 +241,10 @@ def test_line_removal_of_odd_rows(spark):
     cleaned = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     texts = sorted(((r["doc_id"] or 0, r["text"]) for r in cleaned), key=str)
     assert texts == sorted([(0, line), (1, None), (2, ""), (3, line), (4, ""), (4, ""), (5, long_line), (6, "")], key=str)
+
+
+def test_short_lines_outlive_a_shared_footer(spark):
+    footer = "all of this text may be copied and changed by anyone"
+    texts = [footer, f"roses are red\nviolets are blue\n{footer}", f"第一行没有空格\n第二行也没有\n{footer}", f"{footer}\nx", None]
+    left = corpus_pipeline.remove_repeated_lines(spark, documents(spark, texts), "").collect()
+    assert {r["doc_id"]: r["text"] for r in left} == {0: footer, 1: "roses are red\nviolets are blue", 2: "第一行没有空格\n第二行也没有", 4: None}
