@@ -87,13 +87,14 @@ def test_repeated_lines_match_all_pairs(spark, corpus, monkeypatch, cell_lines):
         picked = [rng.choice(lines).split() for _ in range(4)]
         for w in picked:
             w[rng.randrange(12)] = rng.choice(["changed", w[0]])
-        texts.append("\n".join(["short line", *(" ".join(w) for w in picked)]))
-    texts += [None, "", "\n\n", texts[0]]
+        texts.append("\n".join(["short line", " ".join(picked[0][: rng.randrange(1, 7)]), *(" ".join(w) for w in picked)]))
+    texts += [None, "", "\n\n", texts[0], "没有空格的一行文字", "没有空格的一行文字", "four words and one", "words and four"]
+    texts += ["four words and one more", "four words and more"]
     seen, expected = [], set()
     for i, text in enumerate(texts):
         for pos, line in enumerate((text or "").split("\n")):
             own = set(line.lower().split())
-            if len(own) >= 5:
+            if own:
                 if any(jaccard(own, other) >= 0.8 for other in seen):
                     expected.add((i, pos))
                 seen.append(own)
@@ -101,7 +102,8 @@ def test_repeated_lines_match_all_pairs(spark, corpus, monkeypatch, cell_lines):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
     cleaned = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
     assert cleaned[40]["text"] is None and cleaned[41]["text"] == "" and len(cleaned) == len(texts)
-    assert cleaned[43]["text"] == "short line" and cleaned[43]["n_substantial"] == 0
+    assert cleaned[43]["text"] == "" and cleaned[43]["n_substantial"] == 0
+    assert cleaned[1]["text"].count("short line") == 0 and cleaned[45]["text"] == ""
 
 
 def test_benchmark_items_with_edits(spark):

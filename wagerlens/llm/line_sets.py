@@ -172,7 +172,10 @@ def _long_signatures(codes: np.ndarray, n: np.ndarray) -> pa.Array:
 
 
 def prefixes(batches, threshold: float, min_words: int, levels: np.ndarray):
-    """Every line with a key of its set, a 128-bit parity signature and its rarest words."""
+    """Every line with a key of its set, a 128-bit parity signature and its rarest words.
+
+    Lines that only an equal set can match have no such words.
+    """
     for batch in batches:
         ids = np.asarray(batch.column("doc_id"))
         for row, pos, n, codes in line_sets(batch.column("text"), min_words, levels):
@@ -181,6 +184,7 @@ def prefixes(batches, threshold: float, min_words: int, levels: np.ndarray):
             upper = (codes & 64) > 0
             halves = [np.bitwise_xor.reduceat(np.where(side, flips, np.uint64(0)), begins).view(np.int64) for side in (~upper, upper)]
             length = n - np.ceil(threshold * n - 1e-9).astype(np.int64) + 1
+            length[n < threshold * (n + 1) - 1e-9] = 0
             in_prefix = np.arange(len(codes)) - np.repeat(begins, n) < np.repeat(length, n)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": ids[row], "pos": pos.astype(np.int32), "n": n.astype(np.int32),
