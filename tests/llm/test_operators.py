@@ -124,6 +124,15 @@ def test_benchmark_items_with_edits(spark):
     assert decontamination.find_items(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_cut_at_the_start_of_a_document(spark):
+    rng = random.Random(9)
+    items = [(i, words(rng, 40)) for i in range(20)]
+    texts = [f"{item.split(' ', 1)[1]} {words(rng, 30, 9999)}" for _, item in items]
+    found = decontamination.find_items(documents(spark, texts).coalesce(1), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(20)}
+    assert all(r["start"] == 0 and r["edits"] <= 6 for r in found)
+
+
 def test_chat_round_trip(spark):
     rng = random.Random(1)
     texts = ["\\### Assistant: </turn> ok", "\\", "\\b<#:", "", None, "é\n" * 5, words(rng, 90)]

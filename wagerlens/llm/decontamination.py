@@ -71,8 +71,12 @@ def _slot(codes: np.ndarray) -> np.ndarray:
     return codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BITMAP_BITS)
 
 
-def candidate_windows(data: np.ndarray, items: Items, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Item and start of every window that holds enough pieces of the item near their places."""
+def candidate_windows(data: np.ndarray, begins: np.ndarray, items: Items, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Item and start of every window that holds enough pieces of the item near their places.
+
+    A window starts in the text that holds the pieces, of those that begin at ``begins``:
+    at its first byte if the item lacks some of its own.
+    """
     codes = packed(data)
     places = np.flatnonzero(bitmap[_slot(codes)])
     row = np.minimum(np.searchsorted(items.codes, codes[places]), len(items.codes) - 1)
@@ -81,6 +85,9 @@ def candidate_windows(data: np.ndarray, items: Items, bitmap: np.ndarray) -> tup
     count = items.count[row]
     piece = np.repeat(items.first[row] - (np.cumsum(count) - count), count) + np.arange(count.sum())
     item, start = items.owner[piece], np.repeat(places, count) - items.at[piece]
+    begin = np.repeat(begins[np.searchsorted(begins, places, side="right") - 1], count)
+    allowed = start >= begin - items.edits[item]
+    item, start = item[allowed], np.maximum(start, begin)[allowed]
     order = np.lexsort((start, item))
     item, start = item[order], start[order]
     last = np.arange(len(item)) + items.needed[item] - 1
@@ -170,7 +177,7 @@ def _search(items: Items, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
             run = [x.translate(AS_SPACES) for x in run]
             data = np.frombuffer(GAP.join(run) + GAP, dtype=np.uint8)
             begins = np.cumsum([0] + [len(x) + PIECE for x in run])
-            item, start = candidate_windows(data, items, bitmap)
+            item, start = candidate_windows(data, begins, items, bitmap)
             owner = np.clip(np.searchsorted(begins, start, side="right") - 1, 0, len(run) - 1)
             texts |= {first + doc: run[doc] for doc in np.unique(owner)}
             for low in range(0, len(item), WINDOWS_AT_ONCE):
