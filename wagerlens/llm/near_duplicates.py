@@ -1,12 +1,12 @@
-"""Documents whose word 5-grams are nearly the same, by a MinHash LSH forest.
+"""Documents whose word 5-grams are nearly the same, by MinHash signatures in bands.
 
 Texts with the same words in the same order are one class, and classes are joined when
 the Jaccard similarity of their 5-gram sets reaches the threshold.
 
-A tree of the forest labels each text with a sequence of MinHash values.  Sorted, the
-labels of a tree are a prefix trie, and texts that share a prefix are candidates.  The
-prefixes are shortened, from whole labels on, until texts at the threshold meet in
-some tree with the target recall.  Texts that meet, directly or through others, are
+Each band (a tree of depth one) hashes a sequence of MinHash values of a text into one
+key, and texts that share a key are candidates.  The sequences are as long as they can
+be for texts at the threshold to meet in some band with the target recall; that length
+follows from threshold and recall alone.  Texts that meet, directly or through others, are
 then verified exactly on their 5-grams.
 
 The texts of a large group are dealt into blocks of bounded size and each pair of
@@ -33,7 +33,7 @@ BLOCK_TEXTS, BLOCK_SHINGLES = 500, 500_000
 
 
 def prefix_length(threshold: float, recall: float) -> int:
-    """Longest label prefix with which a pair at the threshold meets in some tree with the target recall."""
+    """Most MinHash values a band can have for a pair at the threshold to meet in some band with the target recall."""
     length = LONGEST
     while length > 1 and 1 - (1 - threshold**length) ** TREES < recall:
         length -= 1
@@ -41,7 +41,7 @@ def prefix_length(threshold: float, recall: float) -> int:
 
 
 def _signatures(size: int, length: int, batches):
-    """Digest of the words, number of shingles and trie key per tree of every text with words."""
+    """Digest of the words, number of shingles and key per band of every text with words."""
     powers = shingles.Powers()
     rng = np.random.default_rng(5)
     factors = rng.integers(0, 1 << 31, (TREES, length), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
