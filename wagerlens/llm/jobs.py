@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from wagerlens.llm import (
     near_duplicates,
     quality_rules,
     secret_scan,
+    token_counts,
     toxicity,
 )
 from wagerlens.llm.sampling import held_out
@@ -66,6 +69,12 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
     return secret_scan.with_digest(secret_scan.scan_documents(read_table(spark, root, "documents")))
 
 
+def count_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document, by ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR`` unless a vocabulary is named."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(read_table(spark, root, "documents"), token_counts.load_vocabulary(path))
+
+
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(read_table(spark, root, "pages"))
