@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ BLOCK_LEVELS = 3
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: Highest level that a tree with a position per long can have.
 LEVELS = 20
+BLOCKS = "tree string, level int, run long, children array<string>, place long, digest string, size long"
 PROVED = "doc_id string, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"
 
 
@@ -42,29 +44,57 @@ def leaf_digest(fields: Sequence[Column]) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
-def hash_upwards(nodes: DataFrame) -> DataFrame:
-    """All runs of the trees whose lowest nodes are ``tree, place, digest, size`` (``size``: nodes of the tree).
+def digest_of(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def hash_block(nodes: Sequence[str], size: int) -> list[list[list[str]]]:
+    """Runs of one block of neighbouring nodes, level by level, up to the block's top or the root of its tree.
+
+    ``size`` is the number of nodes that the tree has on the block's lowest level."""
+    levels = []
+    while size > 1 and len(levels) < BLOCK_LEVELS:
+        levels.append([nodes[i : i + FAN_OUT] for i in range(0, len(nodes), FAN_OUT)])
+        nodes, size = [digest_of("".join(run)) for run in levels[-1]], -(-size // FAN_OUT)
+    return levels
 
-    Returns ``tree, level, run, children, digest``: ``children`` are the digests of the run's
-    nodes on ``level``, ``digest`` is theirs and ``size`` the number of nodes on the level above.
-    A tree of one node has no run.  Each level is checkpointed before the next is built from
-    it, and has an eighth of its rows.
+
+def hash_upwards(nodes: DataFrame, level: int, keep_from: int) -> DataFrame:
+    """All blocks of the distinct nodes ``tree, place, digest, size`` on ``level`` of their trees.
+
+    Returns ``tree, level, run, children``, a row for each run of a block, and one more with the
+    block's own ``place``, ``digest`` and ``size``, the number of nodes that the tree has there.  A tree
+    of one node is its own block.  Runs on levels below ``keep_from`` are not returned.
     """
+
+    def hashed(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        tree, place = key[0], int(key[1])
+        block = block.sort_values("place")
+        size, digests = int(block["size"].iloc[0]), block["digest"].tolist()
+        levels, out = hash_block(digests, size), []
+        for k, runs in enumerate(levels):
+            first = place * FAN_OUT ** (BLOCK_LEVELS - 1 - k)
+            if level + k >= keep_from:
+                out += [(tree, level + k, first + i, run, None, None, None) for i, run in enumerate(runs)]
+            digests, size = [digest_of("".join(run)) for run in runs], -(-size // FAN_OUT)
+        out.append((tree, None, None, None, place, digests[0], size))
+        return pd.DataFrame(out, columns=[c.split()[0] for c in BLOCKS.split(", ")], dtype=object)
+
+    block = F.shiftright("place", 3 * BLOCK_LEVELS)
+    return cut_lineage(nodes.groupBy("tree", block).applyInPandas(hashed, BLOCKS))
+
+
+def hash_trees(nodes: DataFrame, keep_from: int) -> tuple[DataFrame, DataFrame]:
+    """Runs of all levels from ``keep_from`` up, and ``tree, digest`` of each root.
+
+    Each round covers ``BLOCK_LEVELS`` levels, so it leaves one row in 512 for the next."""
     size = nodes.agg(F.max("size")).first()[0] or 0
-    levels, level = [], 0
-    while size > 1 or not levels:
-        runs = nodes.where(F.col("size") > 1).groupBy("tree", F.floor(F.col("place") / FAN_OUT).alias("run")).agg(
-            F.transform(F.sort_array(F.collect_list(F.struct("place", "digest"))), lambda x: x["digest"]).alias("children"),
-            F.ceil(F.first("size") / FAN_OUT).alias("size"),
-        )
-        digest = F.sha2(F.array_join("children", ""), 256).alias("digest")
-        levels.append(cut_lineage(runs.select("tree", F.lit(level).alias("level"), "run", "children", digest, "size")))
-        nodes = levels[-1].withColumnRenamed("run", "place")
-        size, level = -(-size // FAN_OUT), level + 1
-    every = levels[0]
-    for more in levels[1:]:
-        every = every.unionByName(more)
-    return every
+    level, rounds = 0, [hash_upwards(nodes, 0, keep_from)]
+    while size > FAN_OUT**BLOCK_LEVELS:
+        size, level = -(-size // FAN_OUT**BLOCK_LEVELS), level + BLOCK_LEVELS
+        rounds.append(hash_upwards(rounds[-1].where("size > 1").select("tree", "place", "digest", "size"), level, keep_from))
+    every = reduce(DataFrame.unionByName, rounds)
+    return every.where("run IS NOT NULL").select("tree", "level", "run", "children"), every.where("size = 1").select("tree", "digest")
 
 
 def fetch_paths(nodes: DataFrame, runs: DataFrame, level: int) -> DataFrame:
@@ -87,20 +117,15 @@ def fetch_paths(nodes: DataFrame, runs: DataFrame, level: int) -> DataFrame:
     return nodes.join(paths, ["tree", "place"], "left").withColumn("path", F.coalesce("path", F.array().cast(paths.schema["path"].dataType)))
 
 
-def digest_of(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def prove_block(leaves: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
     """Proofs of one block of neighbouring leaves, given the path ``above`` the block's top."""
     leaves = leaves.sort_values("position", ignore_index=True)
     top = above.iloc[0]
     upper = [(step["before"], step["after"]) for step in top["path"]]
-    nodes, size, local = leaves["leaf"].tolist(), int(top["size"]), []
-    while size > 1 and len(local) < BLOCK_LEVELS:
-        runs = [nodes[i : i + FAN_OUT] for i in range(0, len(nodes), FAN_OUT)]
-        local.append([("".join(run[:i]), "".join(run[i + 1 :])) for run in runs for i in range(len(run))])
-        nodes, size = [digest_of("".join(run)) for run in runs], -(-size // FAN_OUT)
+    local = [
+        [("".join(run[:i]), "".join(run[i + 1 :])) for run in runs for i in range(len(run))]
+        for runs in hash_block(leaves["leaf"].tolist(), int(top["size"]))
+    ]
     proofs, folded = [], []
     for i, received in enumerate(leaves["received_leaf"]):
         path = [level[i // FAN_OUT**k] for k, level in enumerate(local)] + upper
@@ -132,23 +157,20 @@ def prove(documents: DataFrame, fields: Sequence[str] = LEAF_FIELDS, tree: str =
     ), "manifest-leaves")
     leaves = add_positions(hashed, ["tree"], ["doc_id", "leaf"], size="size")
     discard(hashed)
-    inner = hash_upwards(leaves.select("tree", F.col("position").alias("place"), F.col("leaf").alias("digest"), "size"))
-
-    block = F.shiftright("position", 3 * BLOCK_LEVELS).alias("place")
-    blocks = leaves.groupBy("tree", block).agg(F.first("size").alias("size"), F.first("leaf").alias("_leaf"))
-    alone = blocks.where(F.col("size") == 1).select("tree", F.col("_leaf").alias("subroot"))
-    subroots = inner.where(F.col("size") == 1).select("tree", F.col("digest").alias("subroot")).union(alone)
+    nodes = leaves.select("tree", F.col("position").alias("place"), F.col("leaf").alias("digest"), "size")
+    inner, subroots = hash_trees(nodes, BLOCK_LEVELS)
+    # The trees' roots are the leaves of one more tree.
     ranked = add_positions(subroots, [], ["tree"], size="size").select(
-        F.lit("").alias("tree"), F.col("position").alias("place"), F.col("subroot").alias("digest"), "size", F.col("tree").alias("_tree")
+        F.lit("").alias("tree"), F.col("position").alias("place"), "digest", "size", F.col("tree").alias("_tree")
     )
-    outer = hash_upwards(ranked)
-    root = outer.where(F.col("size") == 1).select("tree", F.col("digest").alias("root"))
-    root = root.union(ranked.where(F.col("size") == 1).select("tree", "digest"))
-    tops = fetch_paths(ranked, outer, 0).join(root, "tree").select(
-        F.col("_tree").alias("tree"), F.col("digest").alias("subroot"), F.col("path").alias("_top"), "root"
-    )
-    above = fetch_paths(blocks.drop("_leaf"), inner, BLOCK_LEVELS).join(tops, "tree").select(
-        F.col("tree").alias("of_tree"), F.col("place").alias("of_block"), "size", F.concat("path", "_top").alias("path"), "subroot", "root"
+    outer, root = hash_trees(ranked.drop("_tree"), 0)
+    tops = fetch_paths(ranked, outer, 0).select(F.col("_tree").alias("tree"), F.col("digest").alias("subroot"), F.col("path").alias("_top"))
+    found = root.first()
+    block = F.shiftright("position", 3 * BLOCK_LEVELS).alias("place")
+    blocks = leaves.groupBy("tree", block).agg(F.first("size").alias("size"))
+    above = fetch_paths(blocks, inner, BLOCK_LEVELS).join(tops, "tree").select(
+        F.col("tree").alias("of_tree"), F.col("place").alias("of_block"), "size", F.concat("path", "_top").alias("path"), "subroot",
+        F.lit(found and found["digest"]).cast("string").alias("root"),
     )
     dealt = leaves.select(F.col("doc_id").cast("string"), "leaf", "received_leaf", "position", "tree", block.alias("block"))
     proved = dealt.groupBy("tree", "block").cogroup(above.groupBy("of_tree", "of_block")).applyInPandas(prove_block, PROVED)
