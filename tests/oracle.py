@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "trades", "leaderboard_pages", "pnl_responses", "position_pages",
-    "market_responses", "event_responses",
+    "market_responses", "event_responses", "market_resolutions",
 )
 
 

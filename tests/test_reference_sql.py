@@ -6,15 +6,15 @@ import pytest
 
 from tests.oracle import assert_same
 from wagerlens.plans import (
-    activity, collect, copytrade, feeds, handoff, history, leaderboard, market_stats, markets, pnl, positions,
-    profile, quality, specialists, tags,
+    activity, backlog, collect, copytrade, feeds, handoff, history, leaderboard, market_stats, markets, pnl, positions,
+    profile, quality, skill, specialists, tags, trading,
 )
 from wagerlens.streaming import leaderboard as stream_leaderboard
 from wagerlens.streaming import trades as stream_trades
 
 MODULES = [
-    activity, collect, copytrade, feeds, handoff, history, leaderboard, market_stats, markets, pnl, positions,
-    profile, quality, specialists, tags, stream_leaderboard, stream_trades,
+    activity, backlog, collect, copytrade, feeds, handoff, history, leaderboard, market_stats, markets, pnl, positions,
+    profile, quality, skill, specialists, tags, trading, stream_leaderboard, stream_trades,
 ]
 
 

@@ -96,12 +96,9 @@ def late_trade_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def trade_feed_resume_points(
-    spark: SparkSession, root: str, cutoff_year: int = 2022, max_offset: int = 10000
-) -> DataFrame:
-    """Trade requests that stopped before their feed was exhausted, and where to resume."""
+def resume_points(trades: DataFrame, cutoff_year: int = 2022, max_offset: int = 10000) -> DataFrame:
+    """Requests of a trade feed that stopped before it was exhausted, and where to resume."""
     cutoff = year_start_epoch(cutoff_year)
-    trades = read_table(spark, root, "trades")
     per_page = trades.groupBy(*REQUEST, "page_offset").agg(F.count_distinct("page_pos").alias("_n"))
     per_request = trades.groupBy(*REQUEST).agg(
         F.max("page_offset").alias("last_offset"),
@@ -119,6 +116,13 @@ def trade_feed_resume_points(
     )
 
 
+def trade_feed_resume_points(
+    spark: SparkSession, root: str, cutoff_year: int = 2022, max_offset: int = 10000
+) -> DataFrame:
+    """Trade requests that stopped before their feed was exhausted, and where to resume."""
+    return resume_points(read_table(spark, root, "trades"), cutoff_year, max_offset)
+
+
 VALIDATE_TRADE_FEED_SQL = """
 WITH d AS (SELECT DISTINCT ON (ingest_id) * FROM trades),
 r AS (
