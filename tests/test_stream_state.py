@@ -1,0 +1,33 @@
+"""The streaming tables stay right when landed files come out of order.  All trades are made up for the tests."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from tests.builders import trade, trades_df
+from wagerlens.storage import table_path
+from wagerlens.streaming import trades as stream
+
+T0 = 1704067200
+
+
+def test_smaller_ingest_id_in_a_later_file(spark, tmp_path):
+    root = str(tmp_path / "raw")
+
+    def land(*rows):
+        trades_df(spark, list(rows)).coalesce(1).write.mode("append").parquet(f"{root}/trades.parquet")
+        table = {(r.request_wallet, r.transaction_hash): (r.ingest_id, r.size) for r in stream.stream_trade_dedup(spark, root).collect()}
+        hours = {(r.proxy_wallet, int(r.hour.timestamp()) - T0): (r.n_trades, r.notional) for r in stream.stream_wallet_hourly_notional(spark, root).collect()}
+        return table, hours
+
+    first = trade(10, "w", "a", size=2.0), trade(11, "w", "b", size=4.0), trade(12, "w", "a", size=9.0)
+    table, hours = land(*first)
+    assert table == {("w", "a"): (10, 2.0), ("w", "b"): (11, 4.0)} and hours == {("w", 0): (2, 3.0)}
+    # Copies, a later row of a known trade, an earlier row of another one, and a new trade.
+    table, hours = land(first[0], trade(13, "w", "a", size=7.0), trade(5, "w", "b", size=6.0, time=T0 + 3600), trade(14, "v", "c"))
+    assert table == {("w", "a"): (10, 2.0), ("w", "b"): (5, 6.0), ("v", "c"): (14, 1.0)}
+    assert hours == {("w", 0): (1, 1.0), ("w", 3600): (1, 3.0), ("v", 0): (1, 0.5)}
+    table, hours = land(trade(4, "w", "b", size=8.0))
+    assert table["w", "b"] == (4, 8.0) and hours == {("w", 0): (2, 5.0), ("v", 0): (1, 0.5)}
+    emitted = spark.read.parquet(table_path(spark, root, "stream_trade_dedup") + "/trades")
+    assert emitted.where(~F.col("corrects")).count() == 3 and emitted.where("corrects").count() == 2

@@ -1,16 +1,24 @@
-"""Streaming trade ingest: each trade once, and hourly notional per wallet.
-
-Each micro-batch keeps, per (request_wallet, transaction_hash), its row with
-the smallest ingest_id, drops keys already emitted by earlier batches, and
-writes the new keys to its own ``epoch=N`` folder (overwriting that folder
-only).  A batch replayed after a restart therefore rewrites the same rows in
-the same place: nothing is emitted twice and nothing is lost.  The hourly
-aggregate writes per-batch partial sums the same way; the table's value is
-their sum.
+"""Streaming trade ingest: each trade once, and hourly sums kept up to date.
+
+The stream's state, kept in its checkpoint, holds the row with the smallest ingest_id of every
+(request_wallet, transaction_hash).  A micro-batch returns only the keys whose row it brought, so
+earlier output is never read again.  Rows are written to the batch's own ``epoch=N`` folder
+(overwriting that folder only); a batch replayed after a restart therefore rewrites the same rows
+in the same place: nothing is emitted twice and nothing is lost.
+
+Landed files can arrive out of order.  When a later file brings a smaller ingest_id of a known
+trade, that row is written with ``corrects`` set, and reading the table prefers it.  The hourly
+tables hold partial sums per batch, written the same way; the few corrected trades are put right
+when the sums are read.
+
+The state grows with the number of trades.  Large feeds should keep it on disk, by the session's
+``spark.sql.streaming.stateStore.providerClass`` (Spark's RocksDB provider).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -27,35 +35,40 @@ DEDUP_VALUES = [
 ]
 
 
-def _earlier(spark: SparkSession, base: str, epoch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(base).where(F.col("epoch") < epoch_id)
-    except AnalysisException:
-        return None
-
-
-def new_trades(batch: DataFrame, epoch_id: int, emitted_base: str) -> DataFrame:
-    """Rows of a batch whose key no earlier batch emitted, one per key (smallest ingest_id)."""
-    firsts = first_row_per_key(batch, KEY, ["ingest_id"], values=DEDUP_VALUES)
-    earlier = _earlier(batch.sparkSession, emitted_base, epoch_id)
-    if earlier is not None:
-        firsts = firsts.join(earlier.select(*KEY), KEY, "left_anti")
-    return firsts
+def new_trades(stream: DataFrame) -> DataFrame:
+    """Trades whose row with the smallest ingest_id came with the current micro-batch, to be written in
+    update mode; ``corrects`` tells whether an earlier batch had emitted another row of the trade."""
+    rows = stream.select(*KEY, *DEDUP_VALUES, F.current_timestamp().alias("_batch"))
+    # Of copies with one ingest_id the earliest stays, so a re-delivered row changes nothing.
+    first = F.min_by(F.struct(*DEDUP_VALUES, "_batch"), F.struct("ingest_id", "_batch"))
+    known = rows.groupBy(*KEY).agg(first.alias("_row"), F.min("_batch").alias("_since"))
+    return known.where(F.col("_row._batch") == F.current_timestamp()).select(
+        *KEY, *[F.col(f"_row.{c}").alias(c) for c in DEDUP_VALUES], (F.col("_since") < F.col("_row._batch")).alias("corrects")
+    )
 
 
-def hourly_partials(rows: DataFrame) -> DataFrame:
-    kept = rows.where(F.col("proxy_wallet").isNotNull() & F.col("trade_time").isNotNull())
-    return kept.groupBy("proxy_wallet", hour_start(F.col("trade_time")).alias("hour")).agg(
+def hourly_partials(rows: DataFrame, key: str = "proxy_wallet") -> DataFrame:
+    """Trades and notional per ``key`` and trade hour."""
+    kept = rows.where(F.col(key).isNotNull() & F.col("trade_time").isNotNull())
+    return kept.groupBy(key, hour_start(F.col("trade_time")).alias("hour")).agg(
         F.count(F.lit(1)).cast("long").alias("n_trades"),
         F.coalesce(F.sum(notional(F.col("size"), F.col("price"))), F.lit(0.0)).alias("notional"),
     )
 
 
-def _run(spark: SparkSession, root: str, name: str, handle) -> str:
+def _run(spark: SparkSession, root: str, name: str, summarise: Callable[[DataFrame], DataFrame] | None = None) -> str:
+    """Catch up with the feed: append each batch's new trades to ``trades``, and their partial sums to ``hourly``."""
     base = table_path(spark, root, name)
-    stream = read_stream(spark, root, "trades")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        path = epoch_path(f"{base}/trades", epoch)
+        batch.write.mode("overwrite").parquet(path)
+        if summarise:
+            written = batch.sparkSession.read.parquet(path).where(~F.col("corrects"))
+            summarise(written).write.mode("overwrite").parquet(epoch_path(f"{base}/hourly", epoch))
+
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: handle(df, epoch, base))
+        new_trades(read_stream(spark, root, "trades")).writeStream.outputMode("update").foreachBatch(write)
         .option("checkpointLocation", f"{base}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -64,43 +77,43 @@ def _run(spark: SparkSession, root: str, name: str, handle) -> str:
     return base
 
 
-def _dedup_batch(batch: DataFrame, epoch_id: int, base: str) -> DataFrame:
-    rows = new_trades(batch, epoch_id, f"{base}/trades")
-    rows.write.mode("overwrite").parquet(epoch_path(f"{base}/trades", epoch_id))
-    return batch.sparkSession.read.parquet(epoch_path(f"{base}/trades", epoch_id))
+def _replaced(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of the corrected trades, the rows first emitted and the rows that hold now."""
+    keys = rows.where(F.col("corrects")).select(*KEY).distinct()
+    emitted = rows.join(keys, KEY, "left_semi")
+    return emitted.where(~F.col("corrects")), first_row_per_key(emitted, KEY, ["ingest_id"], values=DEDUP_VALUES)
 
 
 def stream_trade_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed trade feed and append each trade once to the deduplicated
     table; returns the table after the stream has caught up."""
-    base = _run(spark, root, "stream_trade_dedup", _dedup_batch)
-    return spark.read.parquet(f"{base}/trades").select(*KEY, *DEDUP_VALUES)
-
+    rows = spark.read.parquet(f"{_run(spark, root, 'stream_trade_dedup')}/trades")
+    before, after = _replaced(rows)
+    columns = [*KEY, *DEDUP_VALUES]
+    kept = rows.where(~F.col("corrects")).join(before.select(*KEY), KEY, "left_anti")
+    return kept.select(*columns).union(after.select(*columns))
 
-def _hourly_batch(batch: DataFrame, epoch_id: int, base: str) -> None:
-    rows = _dedup_batch(batch, epoch_id, base)
-    hourly_partials(rows).write.mode("overwrite").parquet(epoch_path(f"{base}/hourly", epoch_id))
 
+def _hourly(spark: SparkSession, root: str, name: str, key: str) -> DataFrame:
+    """Trades and notional per ``key`` and hour after the stream has caught up."""
+    def summarise(rows: DataFrame) -> DataFrame:
+        return hourly_partials(rows, key)
 
-def stream_wallet_hourly_notional(spark: SparkSession, root: str) -> DataFrame:
-    """Per wallet and trade hour, trades and notional, updated as the feed lands."""
-    base = _run(spark, root, "stream_wallet_hourly_notional", _hourly_batch)
+    base = _run(spark, root, name, summarise)
+    before, after = _replaced(spark.read.parquet(f"{base}/trades"))
+    less = summarise(before).select(key, "hour", (-F.col("n_trades")).alias("n_trades"), (-F.col("notional")).alias("notional"))
     try:
-        partials = spark.read.parquet(f"{base}/hourly")
-    except AnalysisException:
-        return hourly_partials(spark.read.parquet(f"{base}/trades").limit(0))
-    return partials.groupBy("proxy_wallet", "hour").agg(
+        partials = spark.read.parquet(f"{base}/hourly").select(key, "hour", "n_trades", "notional")
+    except AnalysisException:  # no batch had a trade
+        partials = less.limit(0)
+    return partials.union(summarise(after)).union(less).groupBy(key, "hour").agg(
         F.sum("n_trades").cast("long").alias("n_trades"), F.sum("notional").alias("notional")
-    )
+    ).where(F.col("n_trades") > 0)
 
 
-def _market_batch(batch: DataFrame, epoch_id: int, base: str) -> None:
-    rows = _dedup_batch(batch, epoch_id, base).where(F.col("trade_time").isNotNull() & F.col("condition_id").isNotNull())
-    partial = rows.groupBy("condition_id", hour_start(F.col("trade_time")).alias("hour")).agg(
-        F.count(F.lit(1)).cast("long").alias("n_trades"),
-        F.coalesce(F.sum(notional(F.col("size"), F.col("price"))), F.lit(0.0)).alias("notional"),
-    )
-    partial.write.mode("overwrite").parquet(epoch_path(f"{base}/market_hourly", epoch_id))
+def stream_wallet_hourly_notional(spark: SparkSession, root: str) -> DataFrame:
+    """Per wallet and trade hour, trades and notional, updated as the feed lands."""
+    return _hourly(spark, root, "stream_wallet_hourly_notional", "proxy_wallet")
 
 
 SPIKE_LOOKBACK_HOURS = 24
@@ -116,18 +129,7 @@ def stream_market_volume_spikes(
     hourly count over the preceding ``lookback_hours`` (quiet hours count as 0)
     and at least ``min_trades``; the hourly counts are kept up to date as the
     feed lands.  The baseline window spans one row per market hour."""
-    base = _run(spark, root, "stream_market_volume_spikes", _market_batch)
-    try:
-        partials = spark.read.parquet(f"{base}/market_hourly")
-    except AnalysisException:
-        partials = None
-    if partials is None:
-        return spark.createDataFrame(
-            [], "condition_id string, hour timestamp, n_trades long, notional double, baseline double, ratio double"
-        )
-    hourly = partials.groupBy("condition_id", "hour").agg(
-        F.sum("n_trades").cast("long").alias("n_trades"), F.sum("notional").alias("notional")
-    ).withColumn("_h", F.unix_seconds("hour"))
+    hourly = _hourly(spark, root, "stream_market_volume_spikes", "condition_id").withColumn("_h", F.unix_seconds("hour"))
     before = (
         Window.partitionBy("condition_id").orderBy("_h")
         .rangeBetween(-lookback_hours * 3600, -3600)
