@@ -1,10 +1,13 @@
-"""The streaming tables stay right when landed files come out of order.  All trades are made up for the tests."""
+"""Stored tables that grow run by run or file by file.  All trades are made up for the tests."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.builders import trade, trades_df
+from wagerlens.plans import history
 from wagerlens.storage import table_path
 from wagerlens.streaming import trades as stream
 
@@ -31,3 +34,24 @@ def test_smaller_ingest_id_in_a_later_file(spark, tmp_path):
     assert table["w", "b"] == (4, 8.0) and hours == {("w", 0): (2, 5.0), ("v", 0): (1, 0.5)}
     emitted = spark.read.parquet(table_path(spark, root, "stream_trade_dedup") + "/trades")
     assert emitted.where(~F.col("corrects")).count() == 3 and emitted.where("corrects").count() == 2
+
+
+def test_merge_leaves_untouched_buckets(spark, tmp_path):
+    root, day = str(tmp_path / "raw"), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+    def land(*rows):
+        trades_df(spark, list(rows)).coalesce(1).write.mode("append").parquet(f"{root}/trades.parquet")
+        return {(r.request_wallet, r.transaction_hash): (r.run_id, r.size, r.first_seen_at.day, r.last_seen_at.day) for r in history.incremental_trade_merge(spark, root, buckets=64).collect()}
+
+    def written(version):
+        folder = table_path(spark, root, "trade_history") + f"/v{version:06d}"
+        return {r[0] for r in spark.read.parquet(folder).select("request_wallet").distinct().collect()}
+
+    names = [f"w{i}" for i in range(30)]
+    table = land(*[trade(i, w, "a", run=1, fetched=day) for i, w in enumerate(names)])
+    assert table == {(w, "a"): (1, 1.0, 1, 1) for w in names} and written(1) == set(names)
+    later = day + dt.timedelta(days=3)
+    table = land(trade(90, "w3", "a", run=2, size=5.0, fetched=later), trade(91, "w3", "b", run=2, fetched=later))
+    assert table["w3", "a"] == (2, 5.0, 1, 4) and table["w3", "b"] == (2, 1.0, 4, 4) and len(table) == 31
+    bucket = {r[0]: r[1] for r in spark.createDataFrame([(w,) for w in names], "request_wallet string").select("request_wallet", history.wallet_bucket(64)).collect()}
+    assert written(2) == {w for w in names if bucket[w] == bucket["w3"]} != set(names)

@@ -3,15 +3,18 @@
 ``incremental_trade_merge`` keeps one row per (request_wallet,
 transaction_hash).  Each collection run is merged in order of its earliest
 fetch: new keys are inserted and existing keys take the newer run's values.
-Every merge writes a new state version and then appends one row to a commit
-log; a version without a log row is not part of the table.  Re-running the
-job skips runs already in the log, and a job stopped between the two writes
-redoes only the unlogged merge, so no key is ever duplicated.
+The table is cut into buckets of wallets.  A run covers few wallets, so its
+merge reads and writes only their buckets and leaves the others as they are.
+Every merge writes its buckets as a new version and then appends one row to a
+commit log that names them; a bucket's rows are those of its latest logged
+version.  Re-running the job skips runs already in the log, and a job stopped
+between the two writes redoes only the unlogged merge, so no key is ever
+duplicated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -25,6 +28,8 @@ MERGE_VALUES = [
     "outcome_index", "user_name", "pseudonym",
 ]
 HISTORY_COLUMNS = [*MERGE_KEY, *MERGE_VALUES, "first_seen_at", "last_seen_at"]
+#: Parts of the history that are rewritten on their own; the number stays with the stored table.
+BUCKETS = 256
 PROFILE_FIELDS = ["user_name", "pseudonym", "bio", "profile_image"]
 
 
@@ -58,6 +63,10 @@ def merge_into(state: DataFrame | None, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def wallet_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("request_wallet"), F.lit(buckets)).cast("int")
+
+
 def _read_log(spark: SparkSession, path: str) -> list:
     try:
         return spark.read.parquet(path).orderBy("version").collect()
@@ -65,7 +74,30 @@ def _read_log(spark: SparkSession, path: str) -> list:
         return []
 
 
-def incremental_trade_merge(spark: SparkSession, root: str) -> DataFrame:
+def _read_buckets(spark: SparkSession, base: str, versions: dict[int, int], schema: str) -> DataFrame | None:
+    """Rows of the given buckets, each from its version; None without a bucket."""
+    paths = [f"{base}/v{version:06d}/bucket={bucket}" for bucket, version in sorted(versions.items())]
+    return spark.read.schema(schema).parquet(*paths) if paths else None
+
+
+def merge_run(spark: SparkSession, trades: DataFrame, run_id: int, base: str, versions: dict[int, int], version: int, buckets: int) -> list[int]:
+    """Merge one run into the stored history as ``version``; returns the buckets that it rewrote."""
+    bucket = wallet_bucket(buckets).alias("bucket")
+    wallets = trades.where(F.col("run_id") == run_id).select("request_wallet").distinct()
+    touched = [row["bucket"] for row in wallets.select(bucket).distinct().collect()]
+    snapshot = run_snapshot(trades, run_id)
+    state = _read_buckets(spark, base, {b: v for b, v in versions.items() if b in touched}, history_schema(trades))
+    merged = merge_into(state, snapshot).withColumn("bucket", bucket)
+    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/v{version:06d}")
+    return touched
+
+
+def history_schema(trades: DataFrame) -> str:
+    types = dict(trades.dtypes) | {"first_seen_at": "timestamp", "last_seen_at": "timestamp"}
+    return ", ".join(f"{c} {types[c]}" for c in HISTORY_COLUMNS)
+
+
+def incremental_trade_merge(spark: SparkSession, root: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge every collection run into the persistent trade history, in run order,
     and return the history's final state."""
     trades = read_table(spark, root, "trades")
@@ -74,20 +106,20 @@ def incremental_trade_merge(spark: SparkSession, root: str) -> DataFrame:
     log = _read_log(spark, log_path)
     merged = {row["run_id"] for row in log}
     version = log[-1]["version"] if log else 0
-    state = spark.read.parquet(f"{base}/v{version:06d}") if version else None
+    versions = {bucket: row["version"] for row in log for bucket in row["buckets"]}
     # Run ids and their first fetch: one row per collection run.
     runs = trades.groupBy("run_id").agg(F.min("fetched_at").alias("start")).orderBy("start", "run_id").collect()
     for run in runs:
         if run["run_id"] in merged:
             continue
         version += 1
-        state = write_table(merge_into(state, run_snapshot(trades, run["run_id"])), f"{base}/v{version:06d}")
+        touched = merge_run(spark, trades, run["run_id"], base, versions, version, buckets)
         spark.createDataFrame(
-            [(version, run["run_id"])], "version long, run_id long"
+            [(version, run["run_id"], touched)], "version long, run_id long, buckets array<int>"
         ).write.mode("append").parquet(log_path)
-    if state is None:
-        return run_snapshot(trades, -1).select(*HISTORY_COLUMNS)
-    return state.select(*HISTORY_COLUMNS)
+        versions |= dict.fromkeys(touched, version)
+    state = _read_buckets(spark, base, versions, history_schema(trades))
+    return run_snapshot(trades, -1).select(*HISTORY_COLUMNS) if state is None else state
 
 
 def profile_versions(trades: DataFrame) -> DataFrame:
