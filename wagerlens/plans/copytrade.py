@@ -6,7 +6,8 @@ each trade meets the trades of its own and the neighbouring buckets of the
 same (asset, side), so the join is an equi-join on (asset, side, minute) and
 never compares trades far apart in time.  Trades with the same (asset, side,
 wallet, second) are first collapsed into one row with a count, and pair
-counts are products of those counts.
+counts are products of those counts.  A very busy minute of a token is cut into
+blocks, and each pair of blocks meets in a task of its own.
 """
 
 from __future__ import annotations
@@ -22,9 +23,24 @@ from wagerlens.storage import cut_lineage
 
 WINDOW_S = 60
 MIN_CO_TRADES = 3
+#: Rows of one (asset, side, minute) that may meet in one task.
+CELL_ROWS = 5_000
+CELL = ["asset", "side", "_b"]
 
 
-def co_trade_pairs(trades: DataFrame, window_s: int = WINDOW_S, min_co_trades: int = MIN_CO_TRADES) -> DataFrame:
+def _in_blocks(rows: DataFrame, busy: DataFrame, own: str, other: str) -> DataFrame:
+    """Rows with block ``own`` by a hash of the row, once for each block ``other`` of their cell."""
+    blocks = F.coalesce(F.col("_blocks"), F.lit(1))
+    names = [c for c in rows.columns if c not in CELL]
+    return rows.join(busy, CELL, "left").select(
+        *CELL, *names, F.pmod(F.xxhash64(*names), blocks).cast("int").alias(own),
+        F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))).alias(other),
+    )
+
+
+def co_trade_pairs(
+    trades: DataFrame, window_s: int = WINDOW_S, min_co_trades: int = MIN_CO_TRADES, cell_rows: int = CELL_ROWS
+) -> DataFrame:
     """Wallet pairs (wallet_a < wallet_b) with at least ``min_co_trades`` co-trades."""
     grouped = trades.groupBy("asset", "side", "proxy_wallet", "trade_time").agg(
         F.count(F.lit(1)).alias("c")
@@ -39,7 +55,8 @@ def co_trade_pairs(trades: DataFrame, window_s: int = WINDOW_S, min_co_trades: i
         F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("_b"),
         F.col("proxy_wallet").alias("wallet_b"), F.col("trade_time").alias("tb"), F.col("c").alias("cb"),
     )
-    pairs = a.join(b, ["asset", "side", "_b"]).where(
+    busy = b.groupBy(*CELL).agg(F.ceil(F.count(F.lit(1)) / cell_rows).alias("_blocks")).where(F.col("_blocks") > 1)
+    pairs = _in_blocks(a, busy, "_pa", "_pb").join(_in_blocks(b, busy, "_pb", "_pa"), [*CELL, "_pa", "_pb"]).where(
         (F.col("wallet_a") < F.col("wallet_b")) & (F.abs(F.col("ta") - F.col("tb")) <= window_s)
     )
     agg = pairs.groupBy("wallet_a", "wallet_b").agg(
