@@ -6,13 +6,12 @@ import datetime as dt
 import json
 import math
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import leaderboard_pages_df, trade, trades_df
 from wagerlens.functions import body_shape, json_double, json_long, year_start_epoch
-from wagerlens.operators.feeds import page_break_keep
+from wagerlens.operators.feeds import until_page_repeats
 from wagerlens.operators.histogram import equal_width_histograms
 from wagerlens.plans.activity import activity_features
 from wagerlens.plans.feeds import clean_trades_keep_first, clean_trades_page_break
@@ -98,13 +97,14 @@ def test_tag_features_hand_worked(spark):
     assert (by_size["D"].tag_entropy, by_size["D"].tag_hhi) == (0.0, 1.0)
 
 
-def test_page_break_worked_example():
-    pdf = pd.DataFrame({
-        "page_offset": [0, 0, 0, 500, 500, 500, 1000, 1000, 1000],
-        "page_pos": [0, 1, 2] * 3,
-        "transaction_hash": list("aabcbddef"),
-    })
-    assert page_break_keep(pdf).transaction_hash.tolist() == list("acbd")
+def test_page_break_worked_example(spark):
+    rows = [("r", i // 3 * 500, i % 3, i, h) for i, h in enumerate("aabcbddef")]
+    # Another request starts with a page that keeps nothing of its second half, and one that repeats at once.
+    rows += [("s", i // 4 * 500, i % 4, 100 + i, h) for i, h in enumerate("abbcacdeecba")]
+    df = spark.createDataFrame(rows, "wallet string, page_offset long, page_pos int, n long, h string")
+    kept = until_page_repeats(df, "h", "n", ["wallet"]).orderBy("n").collect()
+    assert "".join(r.h for r in kept) == "acbd" + "ab" + "ec"
+    assert "Python" not in until_page_repeats(df, "h", "n", ["wallet"])._jdf.queryExecution().executedPlan().toString()
 
 
 def _paged_feed(spark):

@@ -18,12 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.operators.dedup import first_row_per_key
-from wagerlens.shipping import ship_by_value
 
 REQUEST = ["run_id", "request_wallet"]
 
@@ -66,30 +64,37 @@ def clean_feed(
     return before_stop(firsts, stops, request)
 
 
-def page_break_keep(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential page-break rule for one request's rows (already capped, within the
-    stop page, and recent): pages in offset order, rows in position order; a hash
-    already kept discards itself and the rest of its page; discarded hashes are
-    not remembered."""
-    pdf = pdf.sort_values(["page_offset", "page_pos"], kind="stable")
-    offsets = pdf["page_offset"].to_numpy()
-    hashes = pdf["transaction_hash"].to_numpy()
-    kept: set = set()
-    keep = []
-    broken = None
-    for off, h in zip(offsets, hashes):
-        if broken is not None and off == broken:
-            keep.append(False)
-        elif h in kept:
-            broken = off
-            keep.append(False)
-        else:
-            kept.add(h)
-            keep.append(True)
-    return pdf[keep]
-
-
-ship_by_value(__name__)
+def until_page_repeats(df: DataFrame, identity: str, row_id: str, request: Sequence[str] = REQUEST) -> DataFrame:
+    """Page-break rule: a row whose ``identity`` was already kept for its request discards itself and
+    the rest of its page; discarded identities are not remembered.
+
+    Pages are read in offset order and rows in position order (``row_id`` tells rows of one position
+    apart).  What a page keeps is therefore its beginning, so each request is folded page by page, and only
+    the place where each page ends is joined back.  The fold holds the identities of one request, which
+    the offset cap bounds."""
+    types = dict(df.dtypes)
+    ends_type = f"array<struct<page_offset:{types['page_offset']},last:struct<page_pos:{types['page_pos']},{row_id}:{types[row_id]}>>>"
+    rows = F.sort_array(F.collect_list(F.struct(F.struct("page_pos", row_id).alias("place"), F.col(identity).alias("id"))))
+    pages = df.groupBy(*request, "page_offset").agg(rows.alias("_rows")).withColumn("_ids", F.col("_rows.id"))
+    repeats = F.transform("_ids", lambda x, i: F.array_position("_ids", x) <= i)  # of an earlier row of the page
+    pages = pages.withColumn("_new", F.array_position(repeats, True).cast("int") - 1)
+    fresh = F.when(F.col("_new") < 0, F.col("_ids")).otherwise(F.slice("_ids", F.lit(1), F.greatest("_new", F.lit(0))))
+    pages = pages.select(*request, F.struct("page_offset", fresh.alias("ids"), F.col("_rows.place").alias("places")).alias("_page"))
+
+    def read_page(done: Column, page: Column) -> Column:
+        known = F.get(F.array_intersect(page["ids"], done["kept"]), F.lit(0))
+        size = F.when(known.isNull(), F.size(page["ids"])).otherwise(F.array_position(page["ids"], known).cast("int") - 1)
+        return F.transform(F.array(size), lambda n: F.struct(
+            F.concat(done["kept"], F.slice(page["ids"], F.lit(1), n)).alias("kept"),
+            F.array_append(done["ends"], F.struct(page["page_offset"].alias("page_offset"), F.get(page["places"], n - 1).alias("last"))).alias("ends"),
+        ))[0]
+
+    start = F.struct(F.array().cast(f"array<{types[identity]}>").alias("kept"), F.array().cast(ends_type).alias("ends"))
+    ends = pages.groupBy(*request).agg(
+        F.aggregate(F.sort_array(F.collect_list("_page")), start, read_page, lambda done: done["ends"]).alias("_ends")
+    ).select(*request, F.explode("_ends").alias("_end")).select(*request, "_end.page_offset", "_end.last")
+    kept = df.join(ends, [*request, "page_offset"]).where(F.struct("page_pos", row_id) <= F.col("last"))
+    return kept.select(*df.columns)
 
 
 def chronological(

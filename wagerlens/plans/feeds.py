@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.functions import epoch_to_ts, year_start_epoch
-from wagerlens.operators.feeds import REQUEST, before_stop, clean_feed, page_break_keep, stop_pages
+from wagerlens.operators.feeds import REQUEST, before_stop, clean_feed, stop_pages, until_page_repeats
 from wagerlens.sources import read_table
 
 CLEAN_COLUMNS = [
@@ -58,10 +58,7 @@ def clean_trades_page_break(
     rows = before_stop(capped.where(F.col("trade_time") >= cutoff), stops).select(
         "ingest_id", *REQUEST, "transaction_hash", *_CARRIED
     )
-    # Only the keys go through pandas, which does not tell NaN from null.
-    keys = rows.select(*REQUEST, "page_offset", "page_pos", "ingest_id", "transaction_hash")
-    kept = keys.groupBy(*REQUEST).applyInPandas(page_break_keep, schema=keys.schema).select("ingest_id")
-    return _finish(rows.join(kept, "ingest_id", "left_semi").drop("ingest_id"))
+    return _finish(until_page_repeats(rows, "transaction_hash", "ingest_id"))
 
 
 def clean_user_trades(spark: SparkSession, root: str, cutoff_year: int = 2024) -> DataFrame:
