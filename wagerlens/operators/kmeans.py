@@ -5,9 +5,13 @@ farthest-first among the distinct vectors (deterministic), so k seeds exist
 whenever there are k distinct vectors.  Each round assigns every row to its
 nearest centroid (ties to the smaller id) and recomputes the centroids as
 member means; an emptied cluster is re-seeded with the row farthest from its
-centroid.  Iteration stops when no centroid moves by more than a rounding
-tolerance, so every centroid equals the mean of its members and every row
-sits at its nearest centroid.
+centroid.  Iteration stops when no row changes its cluster, so every centroid
+equals the mean of its members and every row sits at its nearest centroid.  It
+also stops when the summed squared distance no longer falls, as rounding can
+move a row between equally near centroids for ever.
+
+Centroids enter the plans as one array value, so all rounds run the same
+compiled code.
 """
 
 from __future__ import annotations
@@ -20,25 +24,23 @@ from pyspark.sql import functions as F
 from wagerlens.storage import cut_lineage
 
 
-def _sq_dist(cols: Sequence[str], center: Sequence[float]) -> Column:
-    total = F.lit(0.0)
-    for c, v in zip(cols, center):
-        total = total + (F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v)))
-    return total
+def _distances(cols: Sequence[str], centers: list[list[float]]) -> Column:
+    """Squared distance of a row to each centroid."""
+    row, total = F.array(*[F.col(c).cast("double") for c in cols]), F.lit(0.0)
+    return F.transform(
+        F.lit([[float(v) for v in center] for center in centers]),
+        lambda center: F.aggregate(F.zip_with(center, row, lambda a, b: (a - b) * (a - b)), total, lambda s, x: s + x),
+    )
 
 
 def assign(df: DataFrame, cols: Sequence[str], centers: list[list[float]]) -> DataFrame:
     """Add ``cluster`` (nearest centroid, ties to the smaller id) and ``_d2``."""
-    dists = [_sq_dist(cols, c) for c in centers]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    cluster = F.lit(None).cast("int")
-    for j in reversed(range(len(dists))):
-        cluster = F.when(dists[j] == F.col("_d2"), F.lit(j)).otherwise(cluster)
-    return df.withColumn("_d2", best).withColumn("cluster", cluster)
+    measured = df.withColumn("_all", _distances(cols, centers)).withColumn("_d2", F.array_min("_all"))
+    return measured.withColumn("cluster", F.array_position("_all", F.col("_d2")).cast("int") - 1).drop("_all")
 
 
 def _farthest(df: DataFrame, cols: Sequence[str], centers: list[list[float]], key: str):
-    scored = df.withColumn("_d2", F.least(*[_sq_dist(cols, c) for c in centers]) if len(centers) > 1 else _sq_dist(cols, centers[0]))
+    scored = df.withColumn("_d2", F.array_min(_distances(cols, centers)))
     row = scored.agg(F.max_by(F.struct(*cols, "_d2"), F.struct("_d2", F.col(key))).alias("r")).first()["r"]
     return row
 
@@ -59,21 +61,23 @@ def kmeans(
         if far is None or far["_d2"] <= 0.0:
             break
         centers.append([float(far[c]) for c in cols])
+    before, least = centers, float("inf")
     while True:
-        assigned = assign(data, cols, centers)
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        by_id = {r["cluster"]: [float(r[c]) for c in cols] for r in means}
+        earlier = assign(data, cols, before).drop("_d2").withColumnRenamed("cluster", "_before")
+        means = assign(earlier, cols, centers).groupBy("cluster").agg(
+            *[F.avg(c).alias(c) for c in cols], F.count_if(F.col("cluster") != F.col("_before")).alias("_moved"), F.sum("_d2").alias("_d2")
+        ).collect()
+        total = sum(r["_d2"] for r in means)
+        if before is not centers and (not any(r["_moved"] for r in means) or total >= least):
+            break
+        least, by_id = total, {r["cluster"]: [float(r[c]) for c in cols] for r in means}
         new_centers = []
-        for j, old in enumerate(centers):
+        for j in range(len(centers)):
             if j in by_id:
                 new_centers.append(by_id[j])
             else:
                 far = _farthest(data, cols, [c for i, c in enumerate(centers) if i in by_id], key)
                 new_centers.append([float(far[c]) for c in cols])
-        before = assigned.drop("_d2").withColumnRenamed("cluster", "_before")
-        changed = assign(before, cols, new_centers).where("cluster != _before").limit(1).count()
-        centers = new_centers
-        if not changed:
-            break
+        before, centers = centers, new_centers
     final = assign(data, cols, centers).withColumn("distance", F.sqrt("_d2")).drop("_d2")
     return final, centers

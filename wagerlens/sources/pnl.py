@@ -16,8 +16,12 @@ SERIES_KEY = ("run_id", "request_wallet", "interval", "fidelity")
 def scan_pnl_series(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per element with an integer ``t`` of each JSON array body:
     ``value`` is ``p`` as a double (quoted numbers parsed, other text null).
-    ``extra`` response columns (such as ``fetched_at``) are carried along."""
-    exploded = responses.select(
+    ``extra`` response columns (such as ``fetched_at``) are carried along.
+
+    The unparsed bodies are dealt by request first: all cores parse, however few files hold
+    them, and grouping the points by request needs no further shuffle."""
+    parts = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    exploded = responses.repartition(parts, "run_id", "request_wallet").select(
         *SERIES_KEY, *extra,
         F.posexplode(json_elements(F.col("body"))).alias("pos", "element"),
     )
