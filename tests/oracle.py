@@ -47,6 +47,13 @@ def norm(v, digits: int = 6):
     return v
 
 
+def _same(a, b, digits: int) -> bool:
+    """Equal, or numbers that were rounded to neighbouring values."""
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) < 1.5 * 10**-digits
+    return a == b
+
+
 def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
@@ -58,4 +65,4 @@ def assert_same(spark_df, root: str, sql: str, digits: int = 6):
     want = sorted((tuple(norm(v, digits) for v in r) for r in rows), key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert all(_same(a, b, digits) for a, b in zip(g, w)), (g, w)

@@ -21,6 +21,7 @@ from wagerlens.plans.positions import realized_pnl_series
 from wagerlens.plans.tags import tag_features_frame, tag_sizes
 from wagerlens.sources.leaderboard import scan_leaderboard
 from wagerlens.sources.markets import leading_tags
+from wagerlens.sources.positions import scan_closed_positions
 
 T0 = 1704067200  # 2024-01-01 00:00:00 UTC
 
@@ -41,9 +42,11 @@ def test_json_number_parsing(spark):
 
 def test_body_shapes(spark):
     bodies = ["[]", "[1]", "{}", '{"a":1}', '"x"', "12", "null", "not json", "[1,"]
+    bodies += ['{"a":1,"a":2}', '[{"a":"\'","a":2}]', '{"a":1} x', "{'a':1}", "[1]]", "1,2", "", '{"a":"' + "é\\n'" * 50_000 + '","a":1}']
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r.s for r in df.select(body_shape(F.col("body")).alias("s")).collect()]
-    assert got == ["empty_array", "array", "empty_object", "object", "other", "other", "other", "invalid", "invalid"]
+    assert got == ["empty_array", "array", "empty_object", "object", "other", "other", "other", "invalid", "invalid",
+                   "object", "array", "invalid", "invalid", "invalid", "invalid", "invalid", "object"]
 
 
 def _feature_trades(spark):
@@ -256,3 +259,11 @@ def test_strict_number_rejects_text(spark):
     bad = spark.createDataFrame([("1.5",), ("abc",)], "x string")
     with pytest.raises(PySparkException):
         bad.select(strict_number(F.col("x"))).collect()
+
+
+def test_objects_without_fields_are_rows_of_nulls(spark):
+    body = '[{"proxyWallet": "w"}, {}, 5, null, []]'
+    pages = spark.createDataFrame([(1, "r", 0, body)], "run_id long, request_wallet string, page_offset long, body string")
+    assert [(r.pos, r.proxy_wallet) for r in scan_closed_positions(pages).orderBy("pos").collect()] == [(0, "w"), (1, None)]
+    board = leaderboard_pages_df(spark, [(1, "OVERALL", "ALL", "PNL", [["w"]])]).withColumn("body", F.lit(body))
+    assert [(r.pos, r.proxy_wallet, r.pnl) for r in scan_leaderboard(board).orderBy("pos").collect()] == [(0, "w", None), (1, None, None)]

@@ -3,6 +3,8 @@
 from wagerlens.functions.jsonshape import (
     body_shape,
     first_market_object,
+    is_json,
+    is_object,
     json_elements,
     nonempty_object,
 )
@@ -32,6 +34,8 @@ __all__ = [
     "finite",
     "first_market_object",
     "hour_start",
+    "is_json",
+    "is_object",
     "json_bool",
     "json_double",
     "json_elements",

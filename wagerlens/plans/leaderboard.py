@@ -38,7 +38,8 @@ def board_frame(
     order_by: str | None = "PNL", with_page: bool = False,
 ) -> DataFrame:
     """Per run, each wallet's first entry (by seq) on the chosen board, wallets
-    compared and returned in lower case.  An invalid choice gives no rows.
+    compared and returned in lower case; entries without a wallet take no place.
+    An invalid choice gives no rows.
     ``with_page`` also returns the entry's ``page_offset``."""
     columns = [*BOARD_COLUMNS, "page_offset"] if with_page else BOARD_COLUMNS
     if not valid_board(category, time_period, order_by):
@@ -47,6 +48,7 @@ def board_frame(
         (F.col("category") == category)
         & (F.col("time_period") == time_period)
         & (F.col("order_by") == order_by)
+        & F.col("proxy_wallet").isNotNull()
     ).withColumn("proxy_wallet", F.lower("proxy_wallet"))
     first = first_row_per_key(
         chosen, ["run_id", "proxy_wallet"], ["seq"], values=["seq", "rank", "pnl", "vol", "page_offset"]

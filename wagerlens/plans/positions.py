@@ -197,7 +197,7 @@ pos_elements AS (
          CASE WHEN regexp_matches(e->>'realizedPnl', '{NUMBER_RE}') THEN TRY_CAST(trim(e->>'realizedPnl') AS DOUBLE) END AS realized_pnl,
          CASE WHEN regexp_matches(e->>'curPrice', '{NUMBER_RE}') THEN TRY_CAST(trim(e->>'curPrice') AS DOUBLE) END AS cur_price,
          e->>'title' AS title, e->>'outcome' AS outcome, e->>'endDate' AS end_date
-  FROM pos_elements WHERE json_type(e) = 'OBJECT' AND len(json_keys(e)) > 0
+  FROM pos_elements WHERE json_type(e) = 'OBJECT'
 ), distinct_positions AS (
   SELECT DISTINCT lower(proxy_wallet) AS proxy_wallet, condition_id, asset, outcome_index, timestamp, realized_pnl
   FROM positions WHERE proxy_wallet IS NOT NULL

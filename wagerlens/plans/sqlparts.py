@@ -132,12 +132,12 @@ lb_pages AS (
          e->>'userName' AS user_name, e->>'xUsername' AS x_username,
          CASE WHEN json_type(e->'verifiedBadge') = 'BOOLEAN' THEN (e->>'verifiedBadge')::BOOLEAN END AS verified_badge,
          e->>'profileImage' AS profile_image
-  FROM lb_elements WHERE json_type(e) = 'OBJECT' AND len(json_keys(e)) > 0
+  FROM lb_elements WHERE json_type(e) = 'OBJECT'
 ), board AS (
   SELECT run_id, seq, proxy_wallet, rank, pnl, vol FROM (
     SELECT run_id, seq, lower(proxy_wallet) AS proxy_wallet, rank, pnl, vol,
            row_number() OVER (PARTITION BY run_id, lower(proxy_wallet) ORDER BY seq) AS rn
-    FROM scan_leaderboard WHERE category = 'OVERALL' AND time_period = 'ALL' AND order_by = 'PNL')
+    FROM scan_leaderboard WHERE category = 'OVERALL' AND time_period = 'ALL' AND order_by = 'PNL' AND proxy_wallet IS NOT NULL)
   WHERE rn = 1
 )"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagerlens.functions.jsonshape import PARSE_ONCE
-from wagerlens.functions import json_double, json_elements, json_long, nonempty_object
+from wagerlens.functions import is_object, json_double, json_elements, json_long
 
 PAGE_KEY = ("run_id", "category", "time_period", "order_by", "page_offset")
 
@@ -33,7 +33,7 @@ def parse_entries(pages: DataFrame) -> DataFrame:
     exploded = pages.select(
         *PAGE_KEY,
         F.posexplode(json_elements(F.col("body"))).alias("pos", "element"),
-    ).where(nonempty_object(F.col("element")))
+    ).where(is_object(F.col("element")))
     e = F.from_json(F.col("element"), ENTRY_SCHEMA, PARSE_ONCE)
     return exploded.select(
         "run_id", "category", "time_period", "order_by", "page_offset",

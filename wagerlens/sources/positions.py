@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagerlens.functions.jsonshape import PARSE_ONCE
-from wagerlens.functions import json_double, json_elements, json_int, json_long, nonempty_object
+from wagerlens.functions import is_object, json_double, json_elements, json_int, json_long
 
 POSITION_SCHEMA = (
     "struct<proxyWallet:string, asset:string, conditionId:string, avgPrice:string,"
@@ -25,13 +25,14 @@ POSITION_COLUMNS = [
 POSITION_IDENTITY = ("condition_id", "asset", "outcome_index", "timestamp", "realized_pnl")
 
 
-def scan_closed_positions(pages: DataFrame) -> DataFrame:
+def scan_closed_positions(pages: DataFrame, with_saved_pnl: bool = False) -> DataFrame:
     """One row per object element of each page's JSON array body, in arrival
-    order (``seq = page_offset + pos``).  Repeated elements are all kept."""
+    order (``seq = page_offset + pos``).  Repeated elements are all kept.
+    ``with_saved_pnl`` adds ``saved_pnl``, the realised PnL as the text it was saved as."""
     exploded = pages.select(
         "run_id", "request_wallet", "page_offset",
         F.posexplode(json_elements(F.col("body"))).alias("pos", "element"),
-    ).where(nonempty_object(F.col("element")))
+    ).where(is_object(F.col("element")))
     e = F.from_json(F.col("element"), POSITION_SCHEMA, PARSE_ONCE)
     return exploded.select(
         "run_id", "request_wallet", "page_offset",
@@ -49,6 +50,7 @@ def scan_closed_positions(pages: DataFrame) -> DataFrame:
         e["title"].alias("title"),
         e["outcome"].alias("outcome"),
         e["endDate"].alias("end_date"),
+        *([e["realizedPnl"].alias("saved_pnl")] if with_saved_pnl else []),
     )
 
 
