@@ -259,3 +259,19 @@ def test_short_lines_outlive_a_shared_footer(spark):
     texts = [footer, f"roses are red\nviolets are blue\n{footer}", f"第一行没有空格\n第二行也没有\n{footer}", f"{footer}\nx", None]
     left = corpus_pipeline.remove_repeated_lines(spark, documents(spark, texts), "").collect()
     assert {r["doc_id"]: r["text"] for r in left} == {0: footer, 1: "roses are red\nviolets are blue", 2: "第一行没有空格\n第二行也没有", 4: None}
+
+
+def test_different_one_word_lines_all_stay():
+    import numpy as np
+    import pyarrow as pa
+
+    from wagerlens.llm import line_sets
+
+    words = np.char.mod("w%d", np.arange(4_000_000))
+    texts = pa.array(["\n".join(part) for part in np.split(words, 4_000)] + ["w7 w8\nw8  w7\tw8\nw7"])
+    levels = np.zeros(1 << line_sets.COUNTER_BITS, dtype=np.uint8)
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(len(texts))), "text": texts})
+    keys = [np.stack([b.column("set_key").to_numpy(), b.column("set_key2").to_numpy()], axis=1) for b in line_sets.prefixes([batch], 0.8, 1, levels)]
+    keys = np.concatenate(keys)
+    assert len(np.unique(keys, axis=0)) == len(words) + 1
+    assert (keys[-3] == keys[-2]).all() and (keys[-1] == keys[7]).all()

@@ -2,7 +2,8 @@
 
 A word's code is 44 bits: 6 bits for how often its counter was hit, then 38 bits of
 its hash.  Sorted codes therefore run from rare to frequent words, in one order for
-the whole corpus.
+the whole corpus.  Codes are short enough to sort with a line number, but too short to
+tell all words of a corpus apart; keys of whole sets are made of 128-bit word hashes.
 """
 
 from __future__ import annotations
@@ -48,16 +49,30 @@ def counter_of(codes: np.ndarray) -> np.ndarray:
     return (codes & ((1 << HASH_BITS) - 1)) >> (HASH_BITS - COUNTER_BITS)
 
 
-def line_sets(texts: pa.Array, min_words: int, levels: np.ndarray | None = None) -> Iterator[tuple]:
+def line_sets(texts: pa.Array, min_words: int, levels: np.ndarray | None = None, keyed: bool = False) -> Iterator[tuple]:
     """Lines with at least ``min_words`` different words, in blocks of
-    ``(row, pos, n, codes)``; ``codes`` holds the ``n`` sorted codes of each line in turn."""
+    ``(row, pos, n, codes)``; ``codes`` holds the ``n`` sorted codes of each line in turn.
+    With ``keyed`` the two halves of each line's 128-bit key follow, made of its different words."""
     for begin in range(0, len(texts), SLICE_TEXTS):
-        for row, *line in _sliced_sets(texts.slice(begin, SLICE_TEXTS), min_words, levels):
+        for row, *line in _sliced_sets(texts.slice(begin, SLICE_TEXTS), min_words, levels, keyed):
             yield begin + row, *line
     pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
-def _sliced_sets(texts: pa.Array, min_words: int, levels: np.ndarray | None) -> Iterator[tuple]:
+def _word_hashes(value: np.ndarray, chars: np.ndarray, words: np.ndarray, up: np.ndarray, down: np.ndarray) -> np.ndarray:
+    """64-bit hash of each word, which begins at ``words`` and ends before the next white space."""
+    # White space counts as 0, so a sum that runs to the next word is the word's own.
+    return _mixed(np.add.reduceat(value[chars] * up[:len(chars)], words) * down[words])
+
+
+def _set_keys(hashes: list[np.ndarray], lines: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """Sum of each line's word hashes, mixed once more, for each kind of hash."""
+    filled = np.flatnonzero(n)
+    begins, chosen = (np.cumsum(n) - n)[filled], np.searchsorted(filled, lines)
+    return [np.add.reduceat(_mixed(h + np.uint64(i + 1)), begins)[chosen].view(np.int64) for i, h in enumerate(hashes)]
+
+
+def _sliced_sets(texts: pa.Array, min_words: int, levels: np.ndarray | None, keyed: bool) -> Iterator[tuple]:
     lines = pc.split_pattern(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), "\n")
     bounds = np.asarray(lines.offsets).astype(np.int64)
     flat = lines.values
@@ -71,11 +86,14 @@ def _sliced_sets(texts: pa.Array, min_words: int, levels: np.ndarray | None) ->
 
     space = np.zeros(256, bool)
     space[[9, 10, 11, 12, 13, 32]] = True
-    value = _mixed(np.arange(1, 257, dtype=np.uint64))
-    value[space] = 0
+    value, value2 = _mixed(np.arange(1, 257, dtype=np.uint64)), _mixed(np.arange(1001, 1257, dtype=np.uint64))
+    value[space] = value2[space] = 0
     base = 0x9E3779B97F4A7C15
     longest = max(BLOCK_BYTES, int(np.diff(offsets).max()))
     up, down = _powers(base, longest), _powers(pow(base, -1, 1 << 64), longest)
+    base2 = 0xD1342543DE82EF95
+    if keyed:
+        up2, down2 = _powers(base2, longest), _powers(pow(base2, -1, 1 << 64), longest)
 
     first = 0
     while first < len(row):
@@ -90,20 +108,29 @@ def _sliced_sets(texts: pa.Array, min_words: int, levels: np.ndarray | None) ->
         start[heads] = solid[heads]
         words = np.flatnonzero(start)
         if len(words):
-            # White space counts as 0, so a sum that runs to the next word is the word's own.
-            hashes = _mixed(np.add.reduceat(value[chars] * up[:len(chars)], words) * down[words]) >> np.uint64(64 - HASH_BITS)
+            whole = _word_hashes(value, chars, words, up, down)
+            hashes = whole >> np.uint64(64 - HASH_BITS)
             line = np.repeat(np.arange(last - first, dtype=np.uint64), np.diff(np.searchsorted(words, begins)))
             keys = (line << np.uint64(CODE_BITS)) | hashes
             if levels is not None:
                 keys |= levels[counter_of(hashes.astype(np.int64))].astype(np.uint64) << np.uint64(HASH_BITS)
-            keys.sort()
-            keys = keys[np.append(True, keys[1:] != keys[:-1])].astype(np.int64)
+            if keyed:
+                order = np.argsort(keys)
+                keys = keys[order]
+            else:
+                keys.sort()
+            different = np.append(True, keys[1:] != keys[:-1])
+            keys = keys[different].astype(np.int64)
             line = keys >> CODE_BITS
             n = np.bincount(line, minlength=last - first)
             enough = n >= max(min_words, 1)
             found = np.flatnonzero(enough)
             if len(found):
-                yield row[first + found], pos[first + found], n[found], keys[enough[line]] & ((1 << CODE_BITS) - 1)
+                set_keys = []
+                if keyed:
+                    both = [whole, _word_hashes(value2, chars, words, up2, down2)]
+                    set_keys = _set_keys([h[order[different]] for h in both], found, n)
+                yield row[first + found], pos[first + found], n[found], keys[enough[line]] & ((1 << CODE_BITS) - 1), *set_keys
         first = last
 
 
@@ -172,13 +199,13 @@ def _long_signatures(codes: np.ndarray, n: np.ndarray) -> pa.Array:
 
 
 def prefixes(batches, threshold: float, min_words: int, levels: np.ndarray):
-    """Every line with a key of its set, a 128-bit parity signature and its rarest words.
+    """Every line with a 128-bit key of its set, a 128-bit parity signature and its rarest words.
 
     Lines that only an equal set can match have no such words.
     """
     for batch in batches:
         ids = np.asarray(batch.column("doc_id"))
-        for row, pos, n, codes in line_sets(batch.column("text"), min_words, levels):
+        for row, pos, n, codes, set_key, set_key2 in line_sets(batch.column("text"), min_words, levels, keyed=True):
             begins = np.cumsum(n) - n
             flips = np.uint64(1) << (codes & 63).astype(np.uint64)
             upper = (codes & 64) > 0
@@ -189,7 +216,7 @@ def prefixes(batches, threshold: float, min_words: int, levels: np.ndarray):
             yield pa.RecordBatch.from_pydict({
                 "doc_id": ids[row], "pos": pos.astype(np.int32), "n": n.astype(np.int32),
                 "parity": halves[0], "parity2": halves[1], "long_parity": _long_signatures(codes, n),
-                "set_key": np.add.reduceat(_mixed(codes.astype(np.uint64)), begins).view(np.int64),
+                "set_key": set_key, "set_key2": set_key2,
                 "prefix": _lists(codes[in_prefix], length),
             })
 
