@@ -275,3 +275,36 @@ def test_different_one_word_lines_all_stay():
     keys = np.concatenate(keys)
     assert len(np.unique(keys, axis=0)) == len(words) + 1
     assert (keys[-3] == keys[-2]).all() and (keys[-1] == keys[7]).all()
+
+
+def test_windows_keep_their_budget(spark):
+    rng = random.Random(3)
+    rows = []
+    for conv in range(40):
+        sizes = [rng.choice([1, 3, 9, 30, 70, 95]) for _ in range(rng.randrange(1, 25))]
+        roles = ["system" if conv % 2 else "user", *["assistant", "user"] * 12]
+        rows += [(conv, i, roles[i], " ".join(["word"] * n)) for i, n in enumerate(sizes)]
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=100, history=25)
+    repeated = 0
+    for w in windows.collect():
+        lines = w.text.split("</turn>\n")[:-1]
+        tokens = [line.count("word") + 2 for line in lines]
+        new, system = tokens[w.n_repeated:], tokens[0] if lines[0].startswith("### system") and w.n_repeated else 0
+        assert sum(tokens) <= 100 or (len(new) == 1 and sum(tokens) == system + new[0])
+        assert sum(tokens[:w.n_repeated]) - system <= 25
+        repeated += w.n_repeated > (system > 0)
+    assert repeated > 20
+
+
+def test_names_without_weight_are_no_supply():
+    tokens = {("a", "de", "s"): 300, ("a", "en", "s"): 100, ("b", "en", "s"): 1000}
+    given = mixture.leaf_budgets(tokens, {"lang": {"de": 0}}, 600, 1)
+    assert given == {("a", "de", "s"): 0, ("a", "en", "s"): 100, ("b", "en", "s"): 500}
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    texts = ["le chat est sur la table", "the cat is on the table", "²½①", "12 !?", "", None, "é"]
+    rows = [(i, t, "fr" if i % 2 == 0 else "en") for i, t in enumerate(texts * 9)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language_id.predict(documents, language_id.fit(documents)).collect()}
+    assert [got[i] == "und" for i in range(7)] == [False, False, True, True, True, True, False]

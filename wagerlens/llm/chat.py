@@ -4,11 +4,12 @@ Each turn is written as ``### role: text</turn>`` and a line feed.  Inside roles
 texts the characters that could form such marks are escaped, so the marks are
 found exactly and every text is recovered as it was.
 
-Windows follow the prefix sums of the turns' tokens: a window takes the turns whose
-tokens lie in one stretch of ``budget`` tokens, and a turn across the border of two
-stretches has a window of its own.  So windows start and end at turns, and only a
-single turn that is longer than the budget goes beyond it.  Each window repeats a
-leading system turn and the last turns before it, up to ``history`` tokens.  The
+Each window repeats a leading system turn and the last turns before it, up to
+``history`` tokens.  What these leave of ``budget`` is the stretch for new turns.  Windows
+follow the prefix sums of the turns' tokens: a window takes the turns whose tokens lie in
+one stretch, and a turn across the border of two stretches has a window of its own,
+with less history where it needs the room.  So windows start and end at turns, and one
+exceeds the budget only if its system turn and a single new turn do so by themselves.  The
 loss mask covers the texts of assistant turns, except repeated ones, so each is
 learned from once.
 """
@@ -35,7 +36,7 @@ def unescape(text: Column) -> Column:
 
 
 def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0), lambda total, x: total + x)
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
 def format_windows(conversations: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
@@ -53,22 +54,24 @@ def format_windows(conversations: DataFrame, budget: int = 1024, history: int =
     placed = turns.withColumn("at", F.row_number().over(order)).withColumn(
         "end", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("begin", F.col("end") - F.col("tokens"))
-    first, last = F.floor(F.col("begin") / budget), F.floor((F.col("end") - 1) / budget)
+    is_system = (F.col("at") == 1) & (F.col("role") == "system")
+    whole = Window.partitionBy("conv_id")
+    placed = placed.withColumn("system", F.coalesce(F.sum(F.when(is_system, F.col("tokens"))).over(whole), F.lit(0)))
+    size = F.greatest(F.lit(budget - history) - F.col("system"), F.lit(1))
+    first, last = F.floor(F.col("begin") / size), F.floor((F.col("end") - 1) / size)
     by_place = Window.partitionBy("conv_id").orderBy("begin")
     stretch = F.struct(first, last)
     placed = placed.withColumn("stretch", stretch)
     placed = placed.withColumn("starts", F.when(F.col("stretch") == F.lag("stretch").over(by_place), 0).otherwise(1))
-    whole = Window.partitionBy("conv_id")
     placed = placed.select(
         "*",
         F.sum("starts").over(by_place.rowsBetween(Window.unboundedPreceding, 0)).alias("window"),
         F.sum("starts").over(by_place.rangeBetween(1, history)).alias("later"),
         F.sum("starts").over(whole).alias("n_windows"),
     )
-    is_system = (F.col("at") == 1) & (F.col("role") == "system")
     repeats = F.when(is_system, F.col("n_windows") - F.col("window")).otherwise(F.coalesce("later", F.lit(0)))
     members = placed.select(
-        "conv_id", "window", "at", "role", "text", F.explode(F.sequence(F.lit(0), repeats.cast("int"))).alias("shift")
+        "conv_id", "window", "at", "role", "text", "begin", "tokens", "system", is_system.alias("kept"), F.explode(F.sequence(F.lit(0), repeats.cast("int"))).alias("shift")
     )
     header = F.concat(F.lit("### "), escape(F.col("role")), F.lit(": "))
     windows = members.select(
@@ -76,9 +79,14 @@ def format_windows(conversations: DataFrame, budget: int = 1024, history: int =
         F.struct(
             "at", (F.col("shift") > 0).alias("repeated"), (F.col("role") == "assistant").alias("learned"),
             F.length(header).alias("header"), F.length(escape(F.col("text"))).alias("length"),
-            F.concat(header, escape(F.col("text")), F.lit(END)).alias("line"),
+            F.concat(header, escape(F.col("text")), F.lit(END)).alias("line"), "begin", "tokens", "system", "kept",
         ).alias("turn"),
     ).groupBy("conv_id", "window").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    new = F.filter("turns", lambda t: ~t["repeated"])
+    room = budget - F.when(new[0]["kept"], 0).otherwise(new[0]["system"]) - _total(F.transform(new, lambda t: t["tokens"]))
+    windows = windows.withColumn("oldest", new[0]["begin"] - room).withColumn(
+        "turns", F.filter("turns", lambda t: ~t["repeated"] | t["kept"] | (t["begin"] >= F.col("oldest")))
+    )
     sizes = F.transform("turns", lambda t: t["header"] + t["length"] + len(END))
     spans = F.transform("turns", lambda t, i: F.struct(
         (t["learned"] & ~t["repeated"]).alias("learned"),

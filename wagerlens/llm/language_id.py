@@ -9,7 +9,6 @@ the hits that its filter gives by chance are taken off.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ ship_by_value(__name__)
 
 SLOT_BITS = 18
 SEEDS = tuple(np.uint32(x) for x in (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35))
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -98,7 +96,7 @@ def _predict(filters: Filters, batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
             found = hits(run, filters) if filters.languages else None
             for i in range(len(run)):
                 text = texts[first + i]
-                if found is None or text is None or not LETTER.search(text):
+                if found is None or text is None or not any(map(str.isalpha, text)):
                     names.append(UNKNOWN)
                     scores.append(0.0)
                 else:

@@ -38,11 +38,14 @@ def share_out(amount: float, weights: dict, supply: dict) -> dict:
 
 
 def leaf_budgets(tokens: dict[tuple, int], weights: dict[str, dict], budget: float, max_epochs: int) -> dict[tuple, float]:
-    """Tokens that each leaf ``(domain, lang, source)`` gives; names without a weight count 1."""
+    """Tokens that each leaf ``(domain, lang, source)`` gives; names without a weight count 1.
+
+    Leaves below a name of weight 0 give nothing, and so are no supply of the nodes above them."""
     supply: dict[tuple, float] = defaultdict(float)
     for leaf, n in tokens.items():
+        wanted = all(weights.get(level, {}).get(name, 1.0) > 0 for level, name in zip(LEVELS, leaf))
         for depth in range(len(leaf) + 1):
-            supply[leaf[:depth]] += n * max_epochs
+            supply[leaf[:depth]] += n * max_epochs * wanted
     amounts = {(): min(budget, supply[()])}
     for depth, level in enumerate(LEVELS):
         children = defaultdict(list)
