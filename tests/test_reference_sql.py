@@ -6,15 +6,15 @@ import pytest
 
 from tests.oracle import assert_same
 from wagerlens.plans import (
-    activity, audit, backlog, collect, copytrade, describe, feeds, handoff, history, leaderboard, market_stats, markets, pnl, positions,
-    profile, quality, similarity, skill, specialists, tags, trading,
+    activity, audit, backlog, collect, copytrade, describe, feeds, forecasts, handoff, history, leaderboard, market_stats, markets, pnl, positions,
+    profile, quality, settlement, similarity, skill, specialists, tags, trading,
 )
 from wagerlens.streaming import leaderboard as stream_leaderboard
 from wagerlens.streaming import trades as stream_trades
 
 MODULES = [
-    activity, audit, backlog, collect, copytrade, describe, feeds, handoff, history, leaderboard, market_stats, markets, pnl, positions,
-    profile, quality, similarity, skill, specialists, tags, trading, stream_leaderboard, stream_trades,
+    activity, audit, backlog, collect, copytrade, describe, feeds, forecasts, handoff, history, leaderboard, market_stats, markets, pnl, positions,
+    profile, quality, settlement, similarity, skill, specialists, tags, trading, stream_leaderboard, stream_trades,
 ]
 
 
