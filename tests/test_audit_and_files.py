@@ -7,8 +7,9 @@ import json
 import numpy as np
 import pytest
 
-from tests.builders import FETCHED
+from tests.builders import FETCHED, leaderboard_pages_df, trade, trades_df
 from wagerlens.plans.audit import audited_realized_pnl
+from wagerlens.plans.collect import cohort_feed_coverage
 from wagerlens.plans.describe import describe_numeric
 from wagerlens.plans.legacy import read_trade_files
 from wagerlens.storage import table_path
@@ -61,3 +62,11 @@ def test_old_files_with_many_spellings_of_missing(spark, tmp_path):
     assert [tuple(r) for r in unread.collect()] == [(7, "w", "h2", "size", "many")]
     kept, _ = read_trade_files(spark, str(tmp_path), na_values=["many"])
     assert [(r.outcome, r.size) for r in kept.orderBy("transaction_hash").collect()] == [("None", None), ("null ", None)]
+
+
+def test_feed_that_ends_on_the_last_page_is_not_cut(spark, tmp_path):
+    root = str(tmp_path)
+    leaderboard_pages_df(spark, [(1, "OVERALL", "ALL", "PNL", [["ends", "full", "on"]])]).write.parquet(f"{root}/leaderboard_pages.parquet")
+    rows = [trade(i, w, f"{w}{i}", offset=o, pos=p) for i, (w, o, p) in enumerate([("ends", 10000, 7), ("full", 10000, 499), ("on", 10500, 0)])]
+    trades_df(spark, rows).write.parquet(f"{root}/trades.parquet")
+    assert {r.trader: r.truncated_by_cap for r in cohort_feed_coverage(spark, root).collect()} == {"ends": False, "full": True, "on": True}

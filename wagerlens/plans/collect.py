@@ -26,6 +26,7 @@ from wagerlens.sources.pnl import daily_all_time, scan_pnl_series
 from wagerlens.plans.sqlparts import SCAN_LEADERBOARD_CTE, sql_clean_trades, sql_cohort, sql_pnl_points
 from wagerlens.storage import table_path, write_table
 
+PAGE_SIZE = 500
 TRADES_DATA_COLUMNS = [
     "run_id", "trader", "rank", "pnl", "vol", "proxy_wallet", "side", "asset", "condition_id",
     "size", "price", "trade_time", "datetime_utc", "title", "slug", "outcome", "outcome_index",
@@ -178,6 +179,7 @@ def cohort_feed_coverage(
         F.count_distinct("page_offset").alias("pages"),
         F.count(F.lit(1)).alias("rows"),
         F.max("page_offset").alias("last_offset"),
+        F.max(F.struct("page_offset", "page_pos")).alias("_last"),
         F.min("trade_time").alias("_oldest"),
         F.max((F.col("trade_time") < cutoff).cast("int")).alias("_old"),
     )
@@ -185,6 +187,8 @@ def cohort_feed_coverage(
     kept = kept.groupBy("run_id", "trader").agg(F.count(F.lit(1)).alias("kept_trades"))
     out = cohort.join(per, ["run_id", "trader"], "left").join(kept, ["run_id", "trader"], "left")
     reached = F.coalesce(F.col("_old") == 1, F.lit(False))
+    # A feed that ends with a page that is not full has no more trades.
+    more = (F.col("last_offset") > max_offset) | ((F.col("last_offset") == max_offset) & (F.col("_last.page_pos") >= PAGE_SIZE - 1))
     return out.select(
         "run_id", "trader",
         F.coalesce(F.col("pages"), F.lit(0)).cast("long").alias("pages"),
@@ -192,7 +196,7 @@ def cohort_feed_coverage(
         "last_offset",
         epoch_to_ts(F.col("_oldest")).alias("oldest_trade"),
         reached.alias("reached_cutoff"),
-        (~reached & F.coalesce(F.col("last_offset") >= max_offset, F.lit(False))).alias("truncated_by_cap"),
+        (~reached & F.coalesce(more, F.lit(False))).alias("truncated_by_cap"),
         F.coalesce(F.col("kept_trades"), F.lit(0)).cast("long").alias("kept_trades"),
     )
 
@@ -225,12 +229,12 @@ requested AS (
 landed AS (SELECT DISTINCT ON (ingest_id) * FROM requested),
 per AS (
   SELECT run_id, request_wallet AS trader, count(DISTINCT page_offset) AS pages, count(*) AS rows,
-         max(page_offset) AS last_offset, min(trade_time) AS oldest, bool_or(trade_time < 1640995200) AS old
+         max(page_offset) AS last_offset, max(page_offset + page_pos) AS last_seq, min(trade_time) AS oldest, bool_or(trade_time < 1640995200) AS old
   FROM landed GROUP BY 1, 2
 ), kept AS (SELECT run_id, request_wallet AS trader, count(*) AS kept_trades FROM clean_trades GROUP BY 1, 2)
 SELECT c.run_id, c.trader, coalesce(p.pages, 0)::BIGINT AS pages, coalesce(p.rows, 0)::BIGINT AS rows,
        p.last_offset, to_timestamp(p.oldest) AS oldest_trade, coalesce(p.old, false) AS reached_cutoff,
-       (NOT coalesce(p.old, false)) AND coalesce(p.last_offset >= 10000, false) AS truncated_by_cap,
+       (NOT coalesce(p.old, false)) AND coalesce(p.last_offset > 10000 OR (p.last_offset = 10000 AND p.last_seq >= 10499), false) AS truncated_by_cap,
        coalesce(k.kept_trades, 0)::BIGINT AS kept_trades
 FROM cohort c LEFT JOIN per p USING (run_id, trader) LEFT JOIN kept k USING (run_id, trader)
 """

@@ -11,6 +11,7 @@ RAW_TABLES = (
     "position_pages",
     "market_responses",
     "event_responses",
+    "market_resolutions",
 )
 
 
