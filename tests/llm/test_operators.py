@@ -178,14 +178,30 @@ def test_shortage_goes_to_siblings_first():
     (f"<div><div><div><p>{'long ' * 20}</p></div></div><div><div><p>Short.</p></div></div></div>", f"{'long ' * 20}".strip() + "\nShort."),
     (f"<div><section><p>{'long ' * 20}</p>{'<p><a>see</a></p>' * 4}</section><section><p>Short.</p></section></div>", f"{'long ' * 20}".strip() + "\nShort."),
     (f"<div><div><div><p>{'long ' * 20}</p></div></div></div><div>{'<p><a>see</a></p>' * 4}<p>Imprint</p></div>", f"{'long ' * 20}".strip()),
-    ("<article><h2 id='related-work'>Related work</h2><h2 id=comments>Comments</h2><p title='The hidden cost' class=notice>a</p></article>", "Related work\nComments\na"),
+    ("<article><h2 id='related-work'>Related work</h2><h2 id=comments>Comments</h2><p title='The hidden cost' class=lead>a</p></article>", "Related work\nComments\na"),
     ("<div class='content-with-sidebar'><article><p aria-hidden='false'>a</p><section id='social-impact'>b</section></article></div>", "a\nb"),
     ("<article><p>a</p><div class='ad-slot-2'>Buy</div><div id='share-buttons'>Share</div><p hidden>h</p><p HIDDEN='' >h</p></article>", "a"),
+    ("<article><p class='ad'>Buy</p><p>a</p><p class='cookie-notice'>We use cookies</p><p class=notice>n</p><p>b</p></article>", "a\nb"),
+    ("<article class='post comments-open'><p>a</p><section class='user-comments'><p>nice</p></section><ol class=commentlist><li>x</ol></article>", "a"),
+    ("""<article><p>a <a href="x"">link</a> b<a title='1 > 0' href=y?a=b>c</a></p></ ><!--><p>d</p></article>""", "a link bc\nd"),
+    (f"<div><p>{'long ' * 20}</p><p><a href=x>Read the report</a></p><p>The end.</p></div>", f"{'long ' * 20}".strip() + "\nRead the report\nThe end."),
+    (f"<div><p>{'long ' * 90}</p><article><h3>Next</h3><p>A teaser.</p></article><p>End.</p></div>", f"{'long ' * 90}".strip() + "\nEnd."),
+    (f"<article><p>{'long ' * 9}</p></article><div><p>{'unmarked ' * 9}</p></div>", f"{'long ' * 9}".strip()),
+    ("<article><svg class=i /><p>a</p></article>", "a"),
+    (f"<article>{'<p>very long page</p>' * 30_000}</article>", "\n".join(["very long page"] * 30_000)),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_pages_of_a_table(spark):
+    rows = [(1, "u", "<article><p>\u00e9 &amp; b</article>", 5), (2, None, None, None), (2, None, None, None), (None, "", "", 0)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    got = sorted(map(tuple, html_text.extract_text(pages).collect()), key=str)
+    assert got == sorted([(1, "u", "\u00e9 & b", 5), (2, None, "", 0), (2, None, "", 0), (None, "", "", 0)], key=str)
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_quality_measures_match_brute_force(spark, corpus):
     rng = random.Random(4)
     texts = [*corpus, *(" ".join(rng.choice("ab c# d$").strip() or "\n" for _ in range(n)) for n in range(60)), "a b c a b c", "x\nx\n \nx"]

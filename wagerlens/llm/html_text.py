@@ -1,13 +1,15 @@
-"""Main text of web pages by their elements and by where their lines of text lie.
+"""Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped first: every block element with text gives one line.  Adverts,
 notices and forms leave no line, as they also stand between the paragraphs of an
-article.  A line inside a menu, footer, sidebar or comment section is left blank.
-
-Text inside an article or main element is the main text.  On a page without one, lines
-made of links alone are blank too, and a window of blank lines ends a stretch of text.
-The stretches that hold a fair part of the longest one are then the main text, with
-all that lie beside it in the page.
+article.  A line inside a menu, footer, sidebar or comment section is left blank, and
+so are runs of lines made of links alone.
+
+Text lengths are then summed over a sliding window of lines.  A stretch of text runs
+from a surge, where the sum leaves zero, to the dive where it falls back.  If article
+or main elements hold a fair part of the text, compared with the longest stretch
+outside them, their text is the main text.  Otherwise it is made of the stretches that
+hold a fair part of the longest one, with all that lie beside it in the page.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import html
 import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,10 +30,13 @@ ship_by_value(__name__)
 
 WINDOW = 3
 FAIR_PART = 0.2
+#: Comments, declarations and tags.  A quote opens a value only after an equals sign, as in browsers.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.DOTALL
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*(?:>|\Z)|"""
+    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+))*+)(?:>|\Z)""",
+    re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+ATTRIBUTE = re.compile(r"""([^\s>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 #: Elements whose content is no text of the page.
 RAW = frozenset("script style title noscript template svg math iframe object textarea canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,20 +57,25 @@ LABEL_PARTS = frozenset(
     "area article articles bar block bottom box button buttons container entry form global icons inner item items link links list main "
     "outer page post posts primary secondary section site slot top unit wrap wrapper".split()
 )
+#: One of these marks reader comments whatever stands beside it, but for words that only say whether a page takes any.
+COMMENT_WORDS = frozenset("comment comments commentlist disqus respond".split())
+COMMENT_STATES = frozenset("allowed closed disabled enabled has no off on open with without".split())
 #: Tags, roles and words of the page's frame.  What else is dropped may stand in the middle of an article.
 FRAME = frozenset(
-    "breadcrumb breadcrumbs comment comments complementary contentinfo disqus footer header masthead menu menubar nav navbar navigation "
+    "breadcrumb breadcrumbs comment commentlist comments complementary contentinfo disqus footer header masthead menu menubar nav navbar navigation "
     "pager pagination respond sidebar".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset(("html", "body", "main"))
 
 
-def _label_mark(label: str, in_main: bool) -> str:
+def _label_mark(label: str, in_main: bool, container: bool) -> str:
     """The word for which a class or id marks what is no part of the article, or an empty string."""
     words = {w for w in re.split(r"[^a-z]+", label) if w}
     if not in_main and "header" in words and words <= {"header", "site", "global", "main", "top", "wrap", "wrapper", "container", "inner"}:
         return "header"
+    if container and words & COMMENT_WORDS and not words & COMMENT_STATES:
+        return "comments"
     found = words & DROPPED_WORDS
     return min(found, key=FRAME.__contains__) if found and words - found <= LABEL_PARTS else ""
 
@@ -75,7 +86,7 @@ def _mark(tag: str, attributes: str, in_main: bool) -> str:
         return ""
     if tag in DROPPED or tag == "header" and not in_main:
         return tag
-    labelled = tag not in INLINE and tag not in HEADINGS and not (tag == "p" and in_main)  # ids of headings repeat their text
+    labelled = tag not in INLINE and tag not in HEADINGS  # ids of headings repeat their text
     for name, *values in ATTRIBUTE.findall(attributes) if attributes.strip(" /") else ():
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
@@ -84,7 +95,7 @@ def _mark(tag: str, attributes: str, in_main: bool) -> str:
             return value
         if name in ("class", "id") and labelled:
             for label in value.split():
-                if mark := _label_mark(label, in_main or tag == "article"):
+                if mark := _label_mark(label, in_main or tag == "article", tag != "p"):
                     return mark
     return ""
 
@@ -144,7 +155,7 @@ def lines_of(page: str) -> tuple[list[tuple[str, bool, bool, int]], list[int]]:
                 while open_tags.pop()[0] != tag:
                     pass
             continue
-        if tag in RAW:
+        if tag in RAW and not (tag in ("svg", "math") and attributes.endswith("/")):
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(page, at)
             at = close.end() if close else len(page)
             continue
@@ -166,23 +177,44 @@ def lines_of(page: str) -> tuple[list[tuple[str, bool, bool, int]], list[int]]:
     return lines, around
 
 
+def _stretches(lengths: list[int]) -> list[list[int]]:
+    """Lines with text between each surge and dive of the text lengths summed over ``WINDOW`` lines."""
+    found: list[list[int]] = []
+    before = total = 0
+    for i, length in enumerate(lengths):
+        total += length - (lengths[i - WINDOW] if i >= WINDOW else 0)
+        if total and not before:
+            found.append([])
+        if length:
+            found[-1].append(i)
+        before = total
+    return found
+
+
+def _texts_among_links(lines: list[tuple[str, bool, bool, int]], around: list[int]) -> list[str]:
+    """The lines' texts, with lines of links blank unless a few of them stand beside text in the same element."""
+    texts = ["" if linked else line for line, _, linked, _ in lines]
+    for linked, group in groupby(range(len(lines)), key=lambda i: lines[i][2]):
+        run = list(group)
+        if linked and len(run) < WINDOW:
+            beside = {around[lines[i][3]] for i in (run[0] - 1, run[-1] + 1) if 0 <= i < len(lines) and lines[i][0]}
+            for i in run:
+                texts[i] = lines[i][0] if around[lines[i][3]] in beside else ""
+    return texts
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: blocks in page order, one line each."""
     lines, around = lines_of(page or "")
-    if any(line and in_main for line, in_main, _, _ in lines):
-        return "\n".join(line for line, in_main, _, _ in lines if line and in_main)
-    kept = ["" if linked else line for line, _, linked, _ in lines]
-    lengths = [len(line) for line in kept]
-    stretches: list[list[int]] = []
-    blank = WINDOW
-    for i, length in enumerate(lengths):
-        if length:
-            if blank >= WINDOW:  # surge: the window before was blank
-                stretches.append([])
-            stretches[-1].append(i)
-            blank = 0
-        else:
-            blank += 1
+    inside = [line for line in lines if line[1]]
+    lines = [line for line in lines if not line[1]]
+    texts = _texts_among_links(lines, around)
+    lengths = [len(text) for text in texts]
+    stretches = _stretches(lengths)
+    weights = [sum(lengths[i] for i in stretch) for stretch in stretches]
+    longest = max(weights, default=0)
+    if any(line for line, *_ in inside) and sum(len(line) for line, _, linked, _ in inside if not linked) >= FAIR_PART * longest:
+        return "\n".join(line for line, *_ in inside if line)
     if not stretches:
         return ""
 
@@ -192,13 +224,11 @@ def main_text(page: str | None) -> str:
             a, b = (around[a], b) if a > b else (a, around[b])
         return a
 
-    weights = [sum(lengths[i] for i in stretch) for stretch in stretches]
-    longest = stretches[weights.index(max(weights))]
-    beside = around[reduce(shared, (around[lines[i][3]] for i in longest))]
+    beside = around[reduce(shared, (around[lines[i][3]] for i in stretches[weights.index(longest)]))]
     return "\n".join(
-        kept[i]
+        texts[i]
         for stretch, weight in zip(stretches, weights)
-        if weight >= FAIR_PART * max(weights) or any(shared(lines[i][3], beside) == beside for i in stretch)
+        if weight >= FAIR_PART * longest or any(shared(lines[i][3], beside) == beside for i in stretch)
         for i in stretch
     )
 
