@@ -1,8 +1,9 @@
 """Benchmark items that occur in documents, also with edits.
 
 Documents are searched in windows of each item's size.  An item allows edits in a
-given part of its bytes.  Cut into pieces of eight bytes, it keeps all pieces but one
-per edit, so only windows that hold enough of the pieces near their places can match.
+given part of its bytes.  Cut into more pieces than it allows edits, of eight bytes at
+most, it keeps all pieces but one per edit, so only windows that hold enough of the
+pieces near their places can match.
 Those windows and the items are embedded by random walks (CGK): a walk copies the
 byte it stands on and then stays or steps ahead, as a random table says for that
 time and byte.  Walks over similar texts fall back into step after an edit, so few
@@ -32,6 +33,7 @@ BLOCK_BYTES = 4 << 20
 WALKS, SAMPLES, POSITIONS = 8, 24, 3
 BITMAP_BITS = 22
 WINDOWS_AT_ONCE = 4096
+HITS_AT_ONCE = 1 << 22
 AS_SPACES = bytes(32 if 9 <= b <= 13 else b for b in range(256))
 GAP = bytes(PIECE)
 
@@ -49,55 +51,91 @@ def packed(data: np.ndarray) -> np.ndarray:
 
 
 class Items:
-    """A block of benchmark items and the places of their pieces."""
+    """A block of benchmark items and the places of their pieces.
+
+    Pieces are as long as an item's allowed edits leave room for.  An item without
+    edits has one more, its last bytes, so its pieces prove a match.
+    """
 
     def __init__(self, ids: list[int], texts: list[str | None], edits: float) -> None:
-        kept = [(i, folded(t)) for i, t in zip(ids, texts) if len(folded(t)) >= PIECE]
+        kept = [(i, data) for i, data in zip(ids, map(folded, texts)) if data]
         self.ids = np.array([i for i, _ in kept], dtype=np.int64)
         self.texts = [t for _, t in kept]
         self.size = np.array([len(t) for t in self.texts], dtype=np.int64)
-        n_pieces = self.size // PIECE
-        self.edits = np.minimum((edits * self.size).astype(np.int64), n_pieces - 1)
-        self.needed = n_pieces - self.edits
-        owner = np.repeat(np.arange(len(kept)), n_pieces)
-        at = (np.arange(len(owner)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)) * PIECE
-        codes = np.array([int.from_bytes(self.texts[o][a : a + PIECE], "big") for o, a in zip(owner, at)], dtype=np.uint64)
-        order = np.argsort(codes, kind="stable")
-        self.owner, self.at = owner[order], at[order]
-        self.codes, self.first, self.count = np.unique(codes[order], return_index=True, return_counts=True)
+        self.edits = np.minimum((edits * self.size).astype(np.int64), self.size - 1)
+        widths = np.minimum(PIECE, self.size // (self.edits + 1))
+        self.needed = self.size // widths - self.edits + (self.edits == 0)
+        self.pieces = [Pieces(self, int(width), np.flatnonzero(widths == width)) for width in np.unique(widths)]
+
+
+class Pieces:
+    """Pieces of one width, sorted by their bytes and then by their item."""
+
+    def __init__(self, items: Items, width: int, members: np.ndarray) -> None:
+        self.width, self.members = width, members
+        places = [
+            (o, a)
+            for o, i in enumerate(members)
+            for a in [*range(0, items.size[i] - width + 1, width), *([items.size[i] - width] if not items.edits[i] else [])]
+        ]
+        owner, at = np.array(places, dtype=np.int64).T
+        codes = np.array([int.from_bytes(items.texts[members[o]][a : a + width], "big") for o, a in places], dtype=np.uint64)
+        order = np.lexsort((owner, codes))
+        self.at = at[order]
+        self.codes, row = np.unique(codes[order], return_inverse=True)
+        self.keys = row * len(members) + owner[order]
+        self.bitmap = np.zeros(1 << BITMAP_BITS, dtype=bool)
+        self.bitmap[_slot(self.codes)] = True
+
+    def hits(self, data: np.ndarray, ends: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Item, place in ``data`` and place in the item of every piece found, all of an item at once."""
+        codes = packed(data) >> np.uint64(64 - 8 * self.width)
+        places = np.flatnonzero(self.bitmap[_slot(codes)])
+        places = places[places + self.width <= ends[np.searchsorted(begins, places, side="right") - 1]]
+        row = np.minimum(np.searchsorted(self.codes, codes[places]), len(self.codes) - 1)
+        exact = self.codes[row] == codes[places]
+        places, row = places[exact], row[exact]
+        n = len(self.members)
+        between = lambda low, high: np.searchsorted(self.keys, (row * n + low, row * n + high))
+        first, last = between(0, n)
+        parts = min(n, int((last - first).sum()) // HITS_AT_ONCE + 1)
+        for part in range(parts):
+            first, last = between(n * part // parts, n * (part + 1) // parts)
+            count = last - first
+            piece = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+            yield self.members[self.keys[piece] % n], np.repeat(places, count), self.at[piece]
 
 
 def _slot(codes: np.ndarray) -> np.ndarray:
     return codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BITMAP_BITS)
 
 
-def candidate_windows(data: np.ndarray, begins: np.ndarray, items: Items, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def candidate_windows(data: np.ndarray, begins: np.ndarray, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Item and start of every window that holds enough pieces of the item near their places.
 
     A window starts in the text that holds the pieces, of those that begin at ``begins``:
-    at its first byte if the item lacks some of its own.
+    at its first byte if the item lacks some of its own.  An item without edits has only
+    its first window in a text.
     """
-    codes = packed(data)
-    places = np.flatnonzero(bitmap[_slot(codes)])
-    row = np.minimum(np.searchsorted(items.codes, codes[places]), len(items.codes) - 1)
-    exact = items.codes[row] == codes[places]
-    places, row = places[exact], row[exact]
-    count = items.count[row]
-    piece = np.repeat(items.first[row] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-    item, start = items.owner[piece], np.repeat(places, count) - items.at[piece]
-    begin = np.repeat(begins[np.searchsorted(begins, places, side="right") - 1], count)
-    allowed = start >= begin - items.edits[item]
-    item, start = item[allowed], np.maximum(start, begin)[allowed]
-    order = np.lexsort((start, item))
-    item, start = item[order], start[order]
-    last = np.arange(len(item)) + items.needed[item] - 1
-    inside = last < len(item)
-    last = np.minimum(last, len(item) - 1)
-    enough = inside & (item[last] == item) & (start[last] - start <= items.edits[item])
-    middle = start[np.minimum(np.arange(len(item)) + items.needed[item] // 2, len(item) - 1)]
-    item, start = item[enough], middle[enough]
-    found = np.unique(np.stack([item, start]), axis=1)
-    return found[0], found[1]
+    ends = begins[1:] - PIECE
+    for pieces in items.pieces:
+        for item, place, at in pieces.hits(data, ends, begins):
+            start = place - at
+            begin = begins[np.searchsorted(begins, place, side="right") - 1]
+            allowed = start >= begin - items.edits[item]
+            item, start = item[allowed], np.maximum(start, begin)[allowed]
+            order = np.lexsort((start, item))
+            item, start = item[order], start[order]
+            last = np.arange(len(item)) + items.needed[item] - 1
+            inside = last < len(item)
+            last = np.minimum(last, len(item) - 1)
+            enough = inside & (item[last] == item) & (start[last] - start <= items.edits[item])
+            middle = start[np.minimum(np.arange(len(item)) + items.needed[item] // 2, len(item) - 1)]
+            item, start = item[enough], middle[enough]
+            item, start = np.unique(np.stack([item, start]), axis=1)
+            text = np.searchsorted(begins, start, side="right")
+            again = (items.edits[item] == 0) & (np.diff(item, prepend=-1) == 0) & (np.diff(text, prepend=-1) == 0)
+            yield item[~again], start[~again]
 
 
 def cut_out(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -151,8 +189,6 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
 
 
 def _search(items: Items, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    bitmap = np.zeros(1 << BITMAP_BITS, dtype=bool)
-    bitmap[_slot(items.codes)] = True
     walks = [Embedding(int(items.size.max()), seed) for seed in range(WALKS)]
     known: dict[int, np.ndarray] = {}
 
@@ -169,26 +205,28 @@ def _search(items: Items, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
         target = np.stack([known[i] for i in item], axis=1)
         return (embedded(rows, items.size[item]) == target).any(axis=0)
 
-    for batch in batches:
-        ids = batch["doc_id"].to_numpy()
-        texts: dict[int, bytes] = {}
-        windows: list[tuple[np.ndarray, ...]] = []
+    def windows_of(batch: pd.DataFrame, texts: dict[int, bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Bytes, item, start and document of the batch's windows; ``texts`` takes the documents that have one."""
         for first, run in shingles.chunks(batch["text"]):
             run = [x.translate(AS_SPACES) for x in run]
             data = np.frombuffer(GAP.join(run) + GAP, dtype=np.uint8)
             begins = np.cumsum([0] + [len(x) + PIECE for x in run])
-            item, start = candidate_windows(data, begins, items, bitmap)
-            owner = np.clip(np.searchsorted(begins, start, side="right") - 1, 0, len(run) - 1)
-            texts |= {first + doc: run[doc] for doc in np.unique(owner)}
-            for low in range(0, len(item), WINDOWS_AT_ONCE):
-                part = slice(low, low + WINDOWS_AT_ONCE)
-                rows = np.zeros((len(item[part]), int(items.size.max()) + 1), dtype=np.uint8)
-                found = cut_out(data, start[part], items.size[item[part]])
-                rows[:, : found.shape[1]] = found
-                windows.append((rows, item[part], (start - begins[owner])[part], first + owner[part]))
+            for item, start in candidate_windows(data, begins, items):
+                owner = np.clip(np.searchsorted(begins, start, side="right") - 1, 0, len(run) - 1)
+                texts |= {first + doc: run[doc] for doc in np.unique(owner)}
+                for low in range(0, len(item), WINDOWS_AT_ONCE):
+                    part = slice(low, low + WINDOWS_AT_ONCE)
+                    rows = np.zeros((len(item[part]), int(items.size.max()) + 1), dtype=np.uint8)
+                    found = cut_out(data, start[part], items.size[item[part]])
+                    rows[:, : found.shape[1]] = found
+                    yield rows, item[part], (start - begins[owner])[part], first + owner[part]
+
+    for batch in batches:
+        ids = batch["doc_id"].to_numpy()
+        texts: dict[int, bytes] = {}
         best: dict[tuple[int, int], tuple[int, int]] = {}
         covered: dict[tuple[int, int], int] = {}
-        for rows, item, at, doc in _regrouped(windows):
+        for rows, item, at, doc in _regrouped(windows_of(batch, texts)):
             close = alike(rows, item)
             for i, place, d in zip(item[close], at[close], doc[close]):
                 slack = int(items.edits[i])
@@ -203,7 +241,7 @@ def _search(items: Items, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
         yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "start"])
 
 
-def _regrouped(windows: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+def _regrouped(windows: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
     """The windows of many runs in groups of about ``WINDOWS_AT_ONCE``, as a walk's cost is in its steps."""
     group: list[tuple[np.ndarray, ...]] = []
     for part in windows:
@@ -233,8 +271,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, edits: float = 0.1) -
 
     ``edits`` is the part of an item's bytes that may be inserted, deleted or changed.
     Case and the kind of white space do not count.  ``start`` is in code points, near
-    the place for edited items.  Null texts hold nothing, and items of fewer than eight
-    bytes are not searched.  All items are held against all documents, in blocks that
+    the place for edited items.  Null texts hold nothing, and null or empty items are
+    nowhere.  Items may be as short as one character, also inside a word.  All items are held against all documents, in blocks that
     fit a task.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
