@@ -41,12 +41,12 @@ def prefix_length(threshold: float, recall: float) -> int:
 
 
 def _signatures(size: int, length: int, batches):
-    """Digest of the words, number of shingles and key per band of every text with words."""
+    """128-bit digest of the words, number of shingles and key per band of every text with words."""
     powers = shingles.Powers()
     rng = np.random.default_rng(5)
     factors = rng.integers(0, 1 << 31, (TREES, length), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     for batch in batches:
-        ids, digests, counts, keys = [], [], [], []
+        ids, digests, others, counts, keys = [], [], [], [], []
         for first, run in shingles.chunks(batch["text"]):
             words, _, bounds = shingles.word_hashes(run, powers)
             found, ends = shingles.shingle_hashes(words, bounds, size)
@@ -60,12 +60,15 @@ def _signatures(size: int, length: int, batches):
                     key[t] = shingles.mix(key[t] ^ np.minimum.reduceat(values * factor, ends[filled]))
             place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
             ids.append(batch["doc_id"].to_numpy()[first + filled])
-            digests.append(np.add.reduceat(shingles.mix(words + place.astype(np.uint64)), bounds[filled]))
+            placed = shingles.mix(words + place.astype(np.uint64))
+            digests.append(np.add.reduceat(placed, bounds[filled]))
+            others.append(np.add.reduceat(shingles.mix(placed ^ shingles.BASE), bounds[filled]))
             counts.append(np.diff(ends)[filled])
             keys += list(key.T.astype(np.int64))
         if ids:
             yield pd.DataFrame({
-                "doc_id": np.concatenate(ids), "digest": np.concatenate(digests).astype(np.int64), "n": np.concatenate(counts), "keys": keys,
+                "doc_id": np.concatenate(ids), "digest": np.concatenate(digests).astype(np.int64),
+                "digest2": np.concatenate(others).astype(np.int64), "n": np.concatenate(counts), "keys": keys,
             })
 
 
@@ -146,12 +149,13 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, size: int = 5,
     length = prefix_length(threshold, recall)
     signed = staged(
         documents.mapInPandas(
-            lambda batches: _signatures(size, length, batches), "doc_id bigint, digest bigint, n bigint, keys array<bigint>"
+            lambda batches: _signatures(size, length, batches), "doc_id bigint, digest bigint, digest2 bigint, n bigint, keys array<bigint>"
         ),
         "signatures",
     )
-    classes = staged(signed.groupBy("digest").agg(F.min("doc_id").alias("class_id")), "text-classes")
-    heads = signed.join(classes, "digest").where(F.col("doc_id") == F.col("class_id")).dropDuplicates(["class_id"])
+    same = ["digest", "digest2"]
+    classes = staged(signed.groupBy(*same).agg(F.min("doc_id").alias("class_id")), "text-classes")
+    heads = signed.join(classes, same).where(F.col("doc_id") == F.col("class_id")).dropDuplicates(["class_id"])
     labels = staged(heads.select(F.col("class_id").alias("node"), "n", F.posexplode("keys").alias("tree", "key")), "trie-keys")
     met = labels.groupBy("tree", "key").agg(F.min("node").alias("head"), F.max("node").alias("tail")).where("head < tail")
     edges = labels.join(met, ["tree", "key"]).where("node > head").select(F.col("node").alias("src"), F.col("head").alias("dst")).distinct()
@@ -171,7 +175,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, size: int = 5,
     )
     connected = connected_components(links.select(F.col("node").alias("src"), F.col("other").alias("dst")))
     counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(connected, "node", "left")
-    known = signed.select("doc_id", "digest").join(classes, "digest").join(counted, F.col("class_id") == F.col("node"), "left")
+    known = signed.select("doc_id", *same).join(classes, same).join(counted, F.col("class_id") == F.col("node"), "left")
     found = known.select("doc_id", "class_id", F.coalesce("component", "class_id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     wordless = documents.select("doc_id").join(signed.select("doc_id"), "doc_id", "left_anti")
     return found.unionByName(wordless.select("doc_id", F.col("doc_id").alias("class_id"), F.col("doc_id").alias("group_id"), F.lit(0).cast("long").alias("n_links")))

@@ -8,10 +8,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from wagerlens.storage import output_root
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 32
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXTS_AT_ONCE = 1_000
 
@@ -51,12 +53,24 @@ def discard(table: DataFrame) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a staged table of narrow rows for broadcast if it has at most ``max_rows`` rows.
+def size_in_bytes(df: DataFrame) -> int:
+    """Bytes that the rows of a staged table take in memory, with lists and texts at their real length."""
 
-    A larger table is returned as it is and joins by shuffling.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    def width(field: StructField) -> Column:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, ArrayType):
+            return F.greatest(F.size(column), F.lit(0)) * 8
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            return F.octet_length(column)
+        return F.lit(8)
+
+    row = sum((F.coalesce(width(field), F.lit(0)) for field in df.schema), F.lit(ROW_BYTES).cast("long"))
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a staged table for broadcast if its rows take at most ``max_bytes``; a larger one joins by shuffling."""
+    return F.broadcast(df) if size_in_bytes(df) <= max_bytes else df
 
 
 def let(value: Column, body) -> Column:
