@@ -1,16 +1,15 @@
 """Keyed deduplication that survives hot keys.
 
-``first_row_per_key`` is an aggregate (``min_by`` over a struct), not a
-``row_number`` window: the aggregate is combined map-side, so a key holding a
-large share of the rows (re-delivered copies, a hot wallet) is reduced before
-the shuffle instead of landing whole in one task.
+Every task keeps only its own first row of a key before the shuffle (Spark puts the
+limit on ``row_number`` below the exchange), so a key holding a large share of the rows
+(re-delivered copies, a hot wallet) never lands whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,8 +26,7 @@ def first_row_per_key(
     key_names = [k if isinstance(k, str) else None for k in keys]
     if values is None:
         values = [c for c in df.columns if c not in key_names]
-    order_key = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    pick = F.max_by if descending else F.min_by
-    grouped = df.groupBy(*key_cols).agg(pick(F.struct(*values), order_key).alias("_row"))
-    out_keys = [c for c in grouped.columns if c != "_row"]
-    return grouped.select(*out_keys, "_row.*")
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    window = Window.partitionBy(*key_cols).orderBy(*[o.desc() if descending else o.asc() for o in order_cols])
+    first = df.select(*key_cols, F.struct(*values).alias("_row"), F.row_number().over(window).alias("_place")).where("_place = 1")
+    return first.select(*[c for c in first.columns if c not in ("_row", "_place")], "_row.*")
