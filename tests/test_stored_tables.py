@@ -55,3 +55,16 @@ def test_merge_leaves_untouched_buckets(spark, tmp_path):
     assert table["w3", "a"] == (2, 5.0, 1, 4) and table["w3", "b"] == (2, 1.0, 4, 4) and len(table) == 31
     bucket = {r[0]: r[1] for r in spark.createDataFrame([(w,) for w in names], "request_wallet string").select("request_wallet", history.wallet_bucket(64)).collect()}
     assert written(2) == {w for w in names if bucket[w] == bucket["w3"]} != set(names)
+
+
+def test_many_waiting_runs_take_few_merges(spark, tmp_path):
+    root, day = str(tmp_path / "raw"), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    runs = [(run, w, h) for run in range(1, 25) for w in ("v", "w") for h in ("a", f"h{run}")]
+    rows = [trade(i, w, h, run=run, size=float(run), fetched=day + dt.timedelta(hours=run)) for i, (run, w, h) in enumerate(runs)]
+    trades_df(spark, rows).coalesce(1).write.parquet(f"{root}/trades.parquet")
+    table = {(r.request_wallet, r.transaction_hash): (r.run_id, r.size, r.first_seen_at.hour, r.last_seen_at.day) for r in history.incremental_trade_merge(spark, root, buckets=4).collect()}
+    assert len(table) == 50 and table["v", "a"] == table["w", "a"] == (24, 24.0, 1, 2)
+    assert all(table[w, f"h{run}"][:2] == (run, run) for run in range(1, 25) for w in "vw")
+    log = spark.read.parquet(table_path(spark, root, "trade_history") + "/_commits").collect()
+    # Each merge makes the history several times larger, so 24 runs do not rewrite it 24 times.
+    assert sorted(r.run_id for r in log) == list(range(1, 25)) and len({r.version for r in log}) <= 4

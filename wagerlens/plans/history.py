@@ -5,8 +5,11 @@ transaction_hash).  Each collection run is merged in order of its earliest
 fetch: new keys are inserted and existing keys take the newer run's values.
 The table is cut into buckets of wallets.  A run covers few wallets, so its
 merge reads and writes only their buckets and leaves the others as they are.
-Every merge writes its buckets as a new version and then appends one row to a
-commit log that names them; a bucket's rows are those of its latest logged
+When many runs wait, a merge takes several of them, so many that the history
+grows by a factor each time: all merges together then write little more than
+the final table, however many runs there are.
+Every merge writes its buckets as a new version and then logs its runs with
+the buckets' names; a bucket's rows are those of its latest logged
 version.  Re-running the job skips runs already in the log, and a job stopped
 between the two writes redoes only the unlogged merge, so no key is ever
 duplicated.
@@ -30,37 +33,33 @@ MERGE_VALUES = [
 HISTORY_COLUMNS = [*MERGE_KEY, *MERGE_VALUES, "first_seen_at", "last_seen_at"]
 #: Parts of the history that are rewritten on their own; the number stays with the stored table.
 BUCKETS = 256
+#: Waiting runs are merged together until they hold this many times the rows merged before.
+GROWTH = 10
 PROFILE_FIELDS = ["user_name", "pseudonym", "bio", "profile_image"]
 
 
-def run_snapshot(trades: DataFrame, run_id: int) -> DataFrame:
-    """One row per key of a run: the first by (page_offset, page_pos), with the
-    key's first and last fetch time within the run."""
-    rows = trades.where(F.col("run_id") == F.lit(run_id))
-    firsts = first_row_per_key(rows, MERGE_KEY, ["page_offset", "page_pos"], values=MERGE_VALUES)
-    seen = rows.groupBy(*MERGE_KEY).agg(
-        F.min("fetched_at").alias("first_seen_at"), F.max("fetched_at").alias("last_seen_at")
+def runs_snapshot(trades: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows of the runs in ``places`` (``run_id``, ``_place`` in merge order), ready to be merged."""
+    rows = trades.join(F.broadcast(places), "run_id").dropna(subset=MERGE_KEY)
+    return rows.select(
+        *MERGE_KEY, F.struct(-F.col("_place"), "page_offset", F.col("page_pos").cast("long")).alias("_order"),
+        F.struct(*MERGE_VALUES).alias("_row"),
+        F.col("fetched_at").alias("first_seen_at"), F.col("fetched_at").alias("last_seen_at"),
     )
-    return firsts.join(seen, MERGE_KEY)
 
 
 def merge_into(state: DataFrame | None, snapshot: DataFrame) -> DataFrame:
-    """Upsert ``snapshot`` into ``state`` by key."""
-    if state is None:
-        return snapshot.select(*HISTORY_COLUMNS)
-    s = state.select(*MERGE_KEY, *[F.col(c).alias(f"s_{c}") for c in HISTORY_COLUMNS if c not in MERGE_KEY])
-    n = snapshot.select(
-        *MERGE_KEY, F.lit(True).alias("_new"),
-        *[F.col(c).alias(f"n_{c}") for c in HISTORY_COLUMNS if c not in MERGE_KEY],
-    )
-    j = s.join(n, MERGE_KEY, "full")
-    newer = F.col("_new").isNotNull()
-    return j.select(
-        *MERGE_KEY,
-        *[F.when(newer, F.col(f"n_{c}")).otherwise(F.col(f"s_{c}")).alias(c) for c in MERGE_VALUES],
-        F.least("s_first_seen_at", "n_first_seen_at").alias("first_seen_at"),
-        F.greatest("s_last_seen_at", "n_last_seen_at").alias("last_seen_at"),
-    )
+    """Upsert ``snapshot`` into ``state`` by key: a key takes the first row by (page_offset, page_pos)
+    of its latest run, and keeps its stored row when no run of the snapshot holds it."""
+    if state is not None:
+        oldest = F.struct(F.lit(0).cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long")).alias("_order")
+        snapshot = snapshot.union(
+            state.select(*MERGE_KEY, oldest, F.struct(*MERGE_VALUES).alias("_row"), "first_seen_at", "last_seen_at")
+        )
+    return snapshot.groupBy(*MERGE_KEY).agg(
+        F.min_by("_row", "_order").alias("_row"),
+        F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at"),
+    ).select(*MERGE_KEY, "_row.*", "first_seen_at", "last_seen_at")
 
 
 def wallet_bucket(buckets: int) -> Column:
@@ -80,14 +79,23 @@ def _read_buckets(spark: SparkSession, base: str, versions: dict[int, int], sche
     return spark.read.schema(schema).parquet(*paths) if paths else None
 
 
-def merge_run(spark: SparkSession, trades: DataFrame, run_id: int, base: str, versions: dict[int, int], version: int, buckets: int) -> list[int]:
-    """Merge one run into the stored history as ``version``; returns the buckets that it rewrote."""
+def next_runs(waiting: list, merged_rows: int) -> list:
+    """The first waiting runs, until they hold ``GROWTH`` times the rows merged before; one at least."""
+    rows = 0
+    for n, run in enumerate(waiting, 1):
+        rows += run["rows"]
+        if rows >= GROWTH * merged_rows:
+            return waiting[:n]
+    return waiting
+
+
+def merge_runs(spark: SparkSession, trades: DataFrame, run_ids: list[int], base: str, versions: dict[int, int], version: int, buckets: int) -> list[int]:
+    """Merge runs, given in merge order, into the stored history as ``version``; returns the buckets that it rewrote."""
     bucket = wallet_bucket(buckets).alias("bucket")
-    wallets = trades.where(F.col("run_id") == run_id).select("request_wallet").distinct()
-    touched = [row["bucket"] for row in wallets.select(bucket).distinct().collect()]
-    snapshot = run_snapshot(trades, run_id)
+    places = spark.createDataFrame([(run, n) for n, run in enumerate(run_ids, 1)], "run_id long, _place long").coalesce(1)
+    touched = [row["bucket"] for row in trades.join(F.broadcast(places), "run_id").select(bucket).distinct().collect()]
     state = _read_buckets(spark, base, {b: v for b, v in versions.items() if b in touched}, history_schema(trades))
-    merged = merge_into(state, snapshot).withColumn("bucket", bucket)
+    merged = merge_into(state, runs_snapshot(trades, places)).withColumn("bucket", bucket)
     merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/v{version:06d}")
     return touched
 
@@ -107,19 +115,26 @@ def incremental_trade_merge(spark: SparkSession, root: str, buckets: int = BUCKE
     merged = {row["run_id"] for row in log}
     version = log[-1]["version"] if log else 0
     versions = {bucket: row["version"] for row in log for bucket in row["buckets"]}
-    # Run ids and their first fetch: one row per collection run.
-    runs = trades.groupBy("run_id").agg(F.min("fetched_at").alias("start")).orderBy("start", "run_id").collect()
-    for run in runs:
-        if run["run_id"] in merged:
-            continue
+    # Run ids, their first fetch and size: one row per collection run.
+    runs = trades.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(
+        F.min("fetched_at").alias("start"), F.count(F.lit(1)).alias("rows")
+    ).orderBy("start", "run_id").collect()
+    waiting = [run for run in runs if run["run_id"] not in merged]
+    merged_rows = sum(run["rows"] for run in runs if run["run_id"] in merged)
+    while waiting:
+        batch = next_runs(waiting, merged_rows)
         version += 1
-        touched = merge_run(spark, trades, run["run_id"], base, versions, version, buckets)
+        ids = [run["run_id"] for run in batch]
+        touched = merge_runs(spark, trades, ids, base, versions, version, buckets)
+        # One file, so that either all runs of a merge are logged or none.
         spark.createDataFrame(
-            [(version, run["run_id"], touched)], "version long, run_id long, buckets array<int>"
-        ).write.mode("append").parquet(log_path)
+            [(version, run_id, touched) for run_id in ids], "version long, run_id long, buckets array<int>"
+        ).coalesce(1).write.mode("append").parquet(log_path)
         versions |= dict.fromkeys(touched, version)
+        merged_rows += sum(run["rows"] for run in batch)
+        waiting = waiting[len(batch):]
     state = _read_buckets(spark, base, versions, history_schema(trades))
-    return run_snapshot(trades, -1).select(*HISTORY_COLUMNS) if state is None else state
+    return spark.createDataFrame([], history_schema(trades)) if state is None else state
 
 
 def profile_versions(trades: DataFrame) -> DataFrame:
