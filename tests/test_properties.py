@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.builders import trade, trades_df
 from wagerlens.operators.ordered import previous_in_order, running_sum_in_order
 from wagerlens.plans import activity, approx, feeds, market_stats, models, tags
 from wagerlens.sources import read_table
@@ -151,3 +152,13 @@ def test_kmeans_laws(spark, sf001):
         d = ((centroids - row) ** 2).sum(axis=1) ** 0.5
         assert abs(d.min() - out.loc[wallet, "distance"]) < 1e-6
         assert d.loc[out.loc[wallet, "cluster"]] <= d.min() + 1e-9
+
+
+def test_page_break_shuffles_whole_rows_once(spark):
+    # Made-up pages [a, a, b], [c, b, d], [d, e, f]; the first row of each page was delivered twice.
+    pages = [["a", "a", "b"], ["c", "b", "d"], ["d", "e", "f"]]
+    rows = [trade(3 * p + i, "w", h, offset=500 * p, pos=i) for p, page in enumerate(pages) for i, h in enumerate(page)]
+    cleaned = feeds.clean_trades_page_break(trades_df(spark, rows + rows[::3]))
+    assert sorted((r.page_offset, r.transaction_hash) for r in cleaned.collect()) == [(0, "a"), (500, "b"), (500, "c"), (500, "d")]
+    plan = cleaned._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Join") == 1  # the ends of pages; neither copies nor stop pages need one of their own

@@ -64,22 +64,33 @@ def clean_feed(
     return before_stop(firsts, stops, request)
 
 
-def until_page_repeats(df: DataFrame, identity: str, row_id: str, request: Sequence[str] = REQUEST) -> DataFrame:
-    """Page-break rule: a row whose ``identity`` was already kept for its request discards itself and
-    the rest of its page; discarded identities are not remembered.
+def until_page_repeats(
+    df: DataFrame, identity: str, row_id: str, time_col: str, cutoff: int, request: Sequence[str] = REQUEST
+) -> DataFrame:
+    """Stop page, cutoff, then the page-break rule: a row whose ``identity`` was already kept for its request
+    discards itself and the rest of its page; discarded identities are not remembered.
 
     Pages are read in offset order and rows in position order (``row_id`` tells rows of one position
-    apart).  What a page keeps is therefore its beginning, so each request is folded page by page, and only
-    the place where each page ends is joined back.  The fold holds the identities of one request, which
-    the offset cap bounds."""
+    apart; rows equal in it are copies and count once).  What a page keeps is therefore its beginning, so each
+    request is folded page by page, and only the place where each page ends is joined back.  The fold holds the
+    identities of one request, which the offset cap bounds.  Whole rows are shuffled once, by page."""
     types = dict(df.dtypes)
     ends_type = f"array<struct<page_offset:{types['page_offset']},last:struct<page_pos:{types['page_pos']},{row_id}:{types[row_id]}>>>"
-    rows = F.sort_array(F.collect_list(F.struct(F.struct("page_pos", row_id).alias("place"), F.col(identity).alias("id"))))
-    pages = df.groupBy(*request, "page_offset").agg(rows.alias("_rows")).withColumn("_ids", F.col("_rows.id"))
+    recent = F.col(time_col) >= cutoff
+    row = F.struct(F.struct("page_pos", row_id).alias("place"), F.col(identity).alias("id"))
+    pages = df.groupBy(*request, "page_offset").agg(
+        F.sort_array(F.collect_list(F.when(recent, row))).alias("_landed"),
+        F.coalesce(F.bool_or(F.col(time_col) < cutoff), F.lit(False)).alias("_stops"),
+    )
+    first = F.filter("_landed", lambda x, i: (i == 0) | (x["place"] != F.get("_landed", i - 1)["place"]))  # of its copies
+    pages = pages.withColumn("_rows", first).withColumn("_ids", F.col("_rows.id"))
     repeats = F.transform("_ids", lambda x, i: F.array_position("_ids", x) <= i)  # of an earlier row of the page
     pages = pages.withColumn("_new", F.array_position(repeats, True).cast("int") - 1)
     fresh = F.when(F.col("_new") < 0, F.col("_ids")).otherwise(F.slice("_ids", F.lit(1), F.greatest("_new", F.lit(0))))
-    pages = pages.select(*request, F.struct("page_offset", fresh.alias("ids"), F.col("_rows.place").alias("places")).alias("_page"))
+    pages = pages.select(
+        *request, F.struct("page_offset", fresh.alias("ids"), F.col("_rows.place").alias("places")).alias("_page"),
+        F.when(F.col("_stops"), F.col("page_offset")).alias("_stop"),
+    )
 
     def read_page(done: Column, page: Column) -> Column:
         known = F.get(F.array_intersect(page["ids"], done["kept"]), F.lit(0))
@@ -90,11 +101,12 @@ def until_page_repeats(df: DataFrame, identity: str, row_id: str, request: Seque
         ))[0]
 
     start = F.struct(F.array().cast(f"array<{types[identity]}>").alias("kept"), F.array().cast(ends_type).alias("ends"))
-    ends = pages.groupBy(*request).agg(
-        F.aggregate(F.sort_array(F.collect_list("_page")), start, read_page, lambda done: done["ends"]).alias("_ends")
-    ).select(*request, F.explode("_ends").alias("_end")).select(*request, "_end.page_offset", "_end.last")
-    kept = df.join(ends, [*request, "page_offset"]).where(F.struct("page_pos", row_id) <= F.col("last"))
-    return kept.select(*df.columns)
+    feeds = pages.groupBy(*request).agg(F.sort_array(F.collect_list("_page")).alias("_pages"), F.min("_stop").alias("_stop"))
+    read = F.filter("_pages", lambda page: F.col("_stop").isNull() | (page["page_offset"] <= F.col("_stop")))
+    ends = feeds.select(*request, F.explode(F.aggregate(read, start, read_page, lambda done: done["ends"])).alias("_end"))
+    ends = ends.select(*request, "_end.page_offset", "_end.last").where(F.col("last").isNotNull())
+    kept = df.where(recent).join(ends, [*request, "page_offset"]).where(F.struct("page_pos", row_id) <= F.col("last"))
+    return kept.select(*df.columns).dropDuplicates([*request, "page_offset", row_id])
 
 
 def chronological(

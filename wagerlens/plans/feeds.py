@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.functions import epoch_to_ts, year_start_epoch
-from wagerlens.operators.feeds import REQUEST, before_stop, clean_feed, stop_pages, until_page_repeats
+from wagerlens.operators.feeds import REQUEST, clean_feed, until_page_repeats
 from wagerlens.sources import read_table
 
 CLEAN_COLUMNS = [
@@ -52,13 +52,8 @@ def clean_trades_page_break(
     page (the rule of pagers that stop reading a page at a repeat).  The rule is
     sequential within a request, so each request is folded in one group; the
     offset cap bounds a group to ``max_offset / 500 + 1`` pages."""
-    cutoff = year_start_epoch(cutoff_year)
-    capped = trades.where(F.col("page_offset") <= max_offset).dropDuplicates(["ingest_id"])
-    stops = stop_pages(capped, "trade_time", cutoff)
-    rows = before_stop(capped.where(F.col("trade_time") >= cutoff), stops).select(
-        "ingest_id", *REQUEST, "transaction_hash", *_CARRIED
-    )
-    return _finish(until_page_repeats(rows, "transaction_hash", "ingest_id"))
+    capped = trades.where(F.col("page_offset") <= max_offset).select("ingest_id", *REQUEST, "transaction_hash", *_CARRIED)
+    return _finish(until_page_repeats(capped, "transaction_hash", "ingest_id", "trade_time", year_start_epoch(cutoff_year)))
 
 
 def clean_user_trades(spark: SparkSession, root: str, cutoff_year: int = 2024) -> DataFrame:
