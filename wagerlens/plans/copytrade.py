@@ -2,7 +2,7 @@
 within a minute of each other, and the groups they form.
 
 Pairs of trades are found with a band join: trades are bucketed by minute and
-each trade meets the trades of its own and the neighbouring buckets of the
+each trade meets the trades of its own and the next bucket of the
 same (asset, side), so the join is an equi-join on (asset, side, minute) and
 never compares trades far apart in time.  Trades with the same (asset, side,
 wallet, second) are first collapsed into one row with a count, and pair
@@ -19,7 +19,7 @@ from wagerlens.functions import epoch_to_ts
 from wagerlens.operators.graph import connected_components
 from wagerlens.plans.activity import load_distinct_trades
 from wagerlens.plans.sqlparts import DISTINCT_TRADES_CTE
-from wagerlens.storage import cut_lineage
+from wagerlens.storage import cut_lineage, small_side
 
 WINDOW_S = 60
 MIN_CO_TRADES = 3
@@ -38,26 +38,34 @@ def _in_blocks(rows: DataFrame, busy: DataFrame, own: str, other: str) -> DataFr
     )
 
 
+def busy_cells(grouped: DataFrame, cell_rows: int) -> DataFrame:
+    """Cells near a busy minute, with the number of blocks that keeps each block near ``cell_rows`` rows."""
+    minutes = grouped.groupBy(*CELL).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > cell_rows / 3)
+    near = minutes.select("asset", "side", F.explode(F.array(F.col("_b") - 1, F.col("_b"))).alias("_b"), "_n")
+    return near.groupBy(*CELL).agg((F.ceil(F.sum("_n") / cell_rows) + 1).alias("_blocks"))
+
+
 def co_trade_pairs(
     trades: DataFrame, window_s: int = WINDOW_S, min_co_trades: int = MIN_CO_TRADES, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """Wallet pairs (wallet_a < wallet_b) with at least ``min_co_trades`` co-trades."""
-    grouped = trades.groupBy("asset", "side", "proxy_wallet", "trade_time").agg(
+    grouped = cut_lineage(trades.groupBy("asset", "side", "proxy_wallet", "trade_time").agg(
         F.count(F.lit(1)).alias("c")
-    ).where(F.col("asset").isNotNull() & F.col("side").isNotNull())
-    bucket = F.floor(F.col("trade_time") / F.lit(window_s))
-    a = grouped.select(
-        "asset", "side", bucket.alias("_b"),
-        F.col("proxy_wallet").alias("wallet_a"), F.col("trade_time").alias("ta"), F.col("c").alias("ca"),
-    )
-    b = grouped.select(
-        "asset", "side",
-        F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("_b"),
-        F.col("proxy_wallet").alias("wallet_b"), F.col("trade_time").alias("tb"), F.col("c").alias("cb"),
+    ).where(F.col("asset").isNotNull() & F.col("side").isNotNull()))
+    grouped = grouped.withColumn("_b", F.floor(F.col("trade_time") / F.lit(window_s)))
+    x = grouped.select(*CELL, F.col("proxy_wallet").alias("wx"), F.col("trade_time").alias("tx"), F.col("c").alias("cx"))
+    y = grouped.select(
+        "asset", "side", F.posexplode(F.array("_b", F.col("_b") - 1)).alias("_next", "_b"),
+        F.col("proxy_wallet").alias("wy"), F.col("trade_time").alias("ty"), F.col("c").alias("cy"),
     )
-    busy = b.groupBy(*CELL).agg(F.ceil(F.count(F.lit(1)) / cell_rows).alias("_blocks")).where(F.col("_blocks") > 1)
-    pairs = _in_blocks(a, busy, "_pa", "_pb").join(_in_blocks(b, busy, "_pb", "_pa"), [*CELL, "_pa", "_pb"]).where(
-        (F.col("wallet_a") < F.col("wallet_b")) & (F.abs(F.col("ta") - F.col("tb")) <= window_s)
+    busy = small_side(busy_cells(grouped, cell_rows))
+    # Two trades of one minute meet twice and count once; a trade of the next minute meets this one's once.
+    once = F.when(F.col("_next") == 0, F.col("wx") < F.col("wy")).otherwise(F.col("wx") != F.col("wy"))
+    pairs = _in_blocks(x, busy, "_pa", "_pb").join(_in_blocks(y, busy, "_pb", "_pa"), [*CELL, "_pa", "_pb"]).where(
+        once & (F.abs(F.col("tx") - F.col("ty")) <= window_s)
+    ).select(
+        "asset", F.least("wx", "wy").alias("wallet_a"), F.greatest("wx", "wy").alias("wallet_b"),
+        F.col("tx").alias("ta"), F.col("ty").alias("tb"), F.col("cx").alias("ca"), F.col("cy").alias("cb"),
     )
     agg = pairs.groupBy("wallet_a", "wallet_b").agg(
         F.sum(F.col("ca") * F.col("cb")).alias("co_trades"),
