@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tests.builders import trade, trades_df
 from wagerlens.plans import collect, copytrade, history
 from wagerlens.plans.collect import TRADES_DATA_SCHEMA, read_csv, write_csv
 from wagerlens.operators.graph import connected_components
@@ -70,3 +71,12 @@ def test_export_reads_back_collected_rows(spark, odd):
     collected = _rows(collect.cohort_trades(spark, odd))
     assert exported == collected
     assert copytrade.copytrade_pairs(spark, odd).count() >= 0
+
+
+def test_components_over_trades_of_neighbouring_minutes(spark, tmp_path):
+    # Made-up wallets: u and v trade 20 s apart across a full minute, v and w within one; x trades alone.
+    seconds = {"u": 50, "v": 70, "w": 100, "x": 1000}
+    rows = [trade(10 * i + n, w, f"{w}{i}", time=86400 * i + s) for i in range(3) for n, (w, s) in enumerate(seconds.items())]
+    trades_df(spark, rows).write.parquet(str(tmp_path / "trades.parquet"))
+    groups = copytrade.copytrade_components(spark, str(tmp_path))
+    assert _rows(groups) == [("u", "u", 3, 2), ("v", "u", 3, 2), ("w", "u", 3, 2)]
