@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import trade, trades_df
+from wagerlens.operators.dedup import without_copies
 from wagerlens.operators.kmeans import assign, kmeans
 from wagerlens.plans.collect import collect_cohort_pnl, collect_cohort_trades
 from wagerlens.plans.feeds import clean_user_trades_page_break
@@ -35,3 +37,11 @@ def test_kmeans_ends_at_a_fixed_point(spark):
     assert all(means[i] == pytest.approx(center) for i, center in enumerate(centers))
     again = assign(points, ["x", "y"], centers).select("id", "cluster")
     assert again.subtract(rows.select("id", "cluster")).count() == 0
+
+
+def test_only_copies_are_shuffled_whole(spark):
+    rows = [trade(i, "w", f"h{i}", bio="long text") for i in range(40)]
+    once = without_copies(trades_df(spark, rows + rows[5:8] + rows[5:6]), "ingest_id")
+    assert sorted(r.ingest_id for r in once.collect()) == list(range(40))
+    single = once._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in single and "Aggregate" not in single

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlens.storage import small_side
+
 
 def first_row_per_key(
     df: DataFrame,
@@ -30,3 +32,14 @@ def first_row_per_key(
     window = Window.partitionBy(*key_cols).orderBy(*[o.desc() if descending else o.asc() for o in order_cols])
     first = df.select(*key_cols, F.struct(*values).alias("_row"), F.row_number().over(window).alias("_place")).where("_place = 1")
     return first.select(*[c for c in first.columns if c not in ("_row", "_place")], "_row.*")
+
+
+def without_copies(df: DataFrame, row_id: str) -> DataFrame:
+    """Each row once, where rows with equal ``row_id`` are copies.
+
+    Only the ids are counted over all rows.  Rows whose id comes once pass as they are: whole rows
+    are sorted and shuffled only where there are copies, so wide rows never fill a task's memory."""
+    counts = df.groupBy(F.col(row_id).alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = small_side(counts.where(F.col("_n") > 1).select("_id"))
+    same = F.col(row_id).eqNullSafe(F.col("_id"))
+    return df.join(repeated, same, "left_anti").unionByName(df.join(repeated, same, "left_semi").dropDuplicates([row_id]))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagerlens.functions import body_shape, year_start_epoch
+from wagerlens.operators.dedup import without_copies
 from wagerlens.operators.feeds import REQUEST
 from wagerlens.sources import read_table
 from wagerlens.storage import table_path, write_table
@@ -35,9 +36,7 @@ def validate_trade_feed(spark: SparkSession, root: str) -> DataFrame:
     """Check each landed trade row (re-delivered copies once) against basic rules.
     Passing rows are written to the ``trades_clean`` table, failing rows with the
     first rule they break to ``trades_quarantine``; returns the quarantine."""
-    rows = read_table(spark, root, "trades").dropDuplicates(["ingest_id"]).withColumn(
-        "reason", trade_rule_violation()
-    )
+    rows = without_copies(read_table(spark, root, "trades"), "ingest_id").withColumn("reason", trade_rule_violation())
     write_table(rows.where(F.col("reason").isNull()).drop("reason"), table_path(spark, root, "trades_clean"))
     quarantine = rows.where(F.col("reason").isNotNull()).select(
         "ingest_id", "run_id", "request_wallet", "transaction_hash", "reason"
@@ -84,7 +83,7 @@ def late_trade_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows newer than a row already delivered on an earlier page of the same request.
     Page minima are computed per page first, so the ordered window runs over one
     row per page."""
-    rows = read_table(spark, root, "trades").where(F.col("trade_time").isNotNull()).dropDuplicates(["ingest_id"])
+    rows = without_copies(read_table(spark, root, "trades").where(F.col("trade_time").isNotNull()), "ingest_id")
     pages = rows.groupBy(*REQUEST, "page_offset").agg(F.min("trade_time").alias("_page_min"))
     earlier = Window.partitionBy(*REQUEST).orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
     bounds = pages.select(*REQUEST, "page_offset", F.min("_page_min").over(earlier).alias("earlier_min"))
