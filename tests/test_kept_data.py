@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import trade, trades_df
+from tests.builders import FETCHED, trade, trades_df
 from wagerlens.operators.dedup import without_copies
 from wagerlens.operators.kmeans import assign, kmeans
 from wagerlens.plans.collect import collect_cohort_pnl, collect_cohort_trades
 from wagerlens.plans.feeds import clean_user_trades_page_break
+from wagerlens.plans.pnl import pnl_series_gaps
 from wagerlens.sources.tables import read_table
 from wagerlens.storage import table_path
 
@@ -45,3 +48,18 @@ def test_only_copies_are_shuffled_whole(spark):
     assert sorted(r.ingest_id for r in once.collect()) == list(range(40))
     single = once._jdf.queryExecution().optimizedPlan().children().head().toString()
     assert "LeftAnti" in single and "Aggregate" not in single
+
+
+def test_series_gaps_are_found_within_a_body(spark, tmp_path):
+    # Made-up series: a repeated time, an earlier time after a later one, a null value, and an element without a time.
+    body = json.dumps([{"t": 86400, "p": 1}, {"t": "86400", "p": "2.5"}, {"p": 3}, {"t": 432000, "p": None}, {"t": 172800, "p": "x"}])
+    rows = [(1, "v", "all", "1d", FETCHED, body), (1, "w", "all", "1d", FETCHED, "[]"), (1, "v", "1m", "1h", FETCHED, body)]
+    schema = "run_id long, request_wallet string, interval string, fidelity string, fetched_at timestamp, body string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "pnl_responses.parquet"))
+    gaps = pnl_series_gaps(spark, str(tmp_path))
+    assert sorted(map(tuple, gaps.collect())) == [
+        (1, "v", 4, 3, 1, 2, 86400, 432000, 2, 1), (1, "w", 0, 0, 0, 0, None, None, 0, 0),
+    ]
+    # Points are never sorted or grouped across bodies.
+    plan = gaps._jdf.queryExecution().optimizedPlan().toString()
+    assert not [node for node in ("Window", "Aggregate", "Join", "Generate") if node in plan]

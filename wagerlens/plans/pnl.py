@@ -14,7 +14,7 @@ from wagerlens.functions import utc_date
 from wagerlens.operators.dedup import first_row_per_key
 from wagerlens.plans.sqlparts import sql_pnl_points
 from wagerlens.sources.tables import read_responses
-from wagerlens.sources.pnl import SERIES_KEY, daily_all_time
+from wagerlens.sources.pnl import SERIES_KEY, daily_all_time, with_points
 from wagerlens.sources.pnl import scan_pnl_series as parse_pnl_series
 
 AS_OF_DEFAULT = "2026-01-01 00:00:00"
@@ -85,34 +85,21 @@ def pnl_series_gaps(spark: SparkSession, root: str) -> DataFrame:
     responses = read_responses(spark, root, "pnl_responses").where(
         (F.col("interval") == "all") & (F.col("fidelity") == "1d")
     )
-    points = parse_pnl_series(responses)
-    in_array = Window.partitionBy(*SERIES_KEY).orderBy("pos")
-    flagged = points.withColumn("_back", (F.col("t") < F.lag("t").over(in_array)).cast("int"))
-    day = utc_date(F.col("t"))
-    agg = flagged.groupBy(*SERIES_KEY).agg(
-        F.count(F.lit(1)).alias("n_elements"),
-        F.count_distinct("t").alias("distinct_t"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
-        F.min("t").alias("first_t"),
-        F.max("t").alias("last_t"),
-        F.count_distinct(day).alias("_days"),
-        F.coalesce(F.sum("_back"), F.lit(0)).alias("out_of_order"),
+    series = with_points(responses).select(*SERIES, "points", F.transform("points", lambda p: p["t"]).alias("_t"))
+    earlier = F.transform("_t", lambda t, i: F.when(t < F.get("_t", i - 1), t))
+    series = series.select(
+        *SERIES, F.size("_t").alias("n_elements"), F.size(F.array_distinct("_t")).alias("distinct_t"),
+        F.size(F.filter("points", lambda p: p["value"].isNull())).alias("null_values"),
+        F.array_min("_t").alias("first_t"), F.array_max("_t").alias("last_t"),
+        F.size(F.array_distinct(F.transform("_t", utc_date))).alias("_days"),
+        F.size(F.array_compact(earlier)).alias("out_of_order"),
     )
-    out = responses.select(*SERIES_KEY).join(agg, list(SERIES_KEY), "left")
     span = F.datediff(utc_date(F.col("last_t")), utc_date(F.col("first_t"))) + 1
-
-    def zero(c):
-        return F.coalesce(F.col(c), F.lit(0)).cast("long")
-
-    return out.select(
-        "run_id", "request_wallet",
-        zero("n_elements").alias("n_elements"),
-        zero("distinct_t").alias("distinct_t"),
-        (zero("n_elements") - zero("distinct_t")).alias("repeated"),
-        zero("null_values").alias("null_values"),
-        "first_t", "last_t",
-        F.coalesce(span - F.col("_days"), F.lit(0)).cast("long").alias("missing_days"),
-        zero("out_of_order").alias("out_of_order"),
+    return series.select(
+        *SERIES, F.col("n_elements").cast("long"), F.col("distinct_t").cast("long"),
+        (F.col("n_elements") - F.col("distinct_t")).cast("long").alias("repeated"), F.col("null_values").cast("long"),
+        "first_t", "last_t", F.coalesce(span - F.col("_days"), F.lit(0)).cast("long").alias("missing_days"),
+        F.col("out_of_order").cast("long"),
     )
 
 
