@@ -65,9 +65,9 @@ def clean_feed(
 
 
 def until_page_repeats(
-    df: DataFrame, identity: str, row_id: str, time_col: str, cutoff: int, request: Sequence[str] = REQUEST
+    df: DataFrame, identity: str, row_id: str, request: Sequence[str] = REQUEST, time: Column | None = None, cutoff: int = 0
 ) -> DataFrame:
-    """Stop page, cutoff, then the page-break rule: a row whose ``identity`` was already kept for its request
+    """Stop page and cutoff if a ``time`` is given, then the page-break rule: a row whose ``identity`` was already kept for its request
     discards itself and the rest of its page; discarded identities are not remembered.
 
     Pages are read in offset order and rows in position order (``row_id`` tells rows of one position
@@ -76,11 +76,12 @@ def until_page_repeats(
     identities of one request, which the offset cap bounds.  Whole rows are shuffled once, by page."""
     types = dict(df.dtypes)
     ends_type = f"array<struct<page_offset:{types['page_offset']},last:struct<page_pos:{types['page_pos']},{row_id}:{types[row_id]}>>>"
-    recent = F.col(time_col) >= cutoff
+    time = F.lit(cutoff) if time is None else time
+    recent = time >= cutoff
     row = F.struct(F.struct("page_pos", row_id).alias("place"), F.col(identity).alias("id"))
     pages = df.groupBy(*request, "page_offset").agg(
         F.sort_array(F.collect_list(F.when(recent, row))).alias("_landed"),
-        F.coalesce(F.bool_or(F.col(time_col) < cutoff), F.lit(False)).alias("_stops"),
+        F.coalesce(F.bool_or(time < cutoff), F.lit(False)).alias("_stops"),
     )
     first = F.filter("_landed", lambda x, i: (i == 0) | (x["place"] != F.get("_landed", i - 1)["place"]))  # of its copies
     pages = pages.withColumn("_rows", first).withColumn("_ids", F.col("_rows.id"))

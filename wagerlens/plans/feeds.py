@@ -53,7 +53,9 @@ def clean_trades_page_break(
     sequential within a request, so each request is folded in one group; the
     offset cap bounds a group to ``max_offset / 500 + 1`` pages."""
     capped = trades.where(F.col("page_offset") <= max_offset).select("ingest_id", *REQUEST, "transaction_hash", *_CARRIED)
-    return _finish(until_page_repeats(capped, "transaction_hash", "ingest_id", "trade_time", year_start_epoch(cutoff_year)))
+    return _finish(until_page_repeats(
+        capped, "transaction_hash", "ingest_id", time=F.col("trade_time"), cutoff=year_start_epoch(cutoff_year)
+    ))
 
 
 def clean_user_trades(spark: SparkSession, root: str, cutoff_year: int = 2024) -> DataFrame:
