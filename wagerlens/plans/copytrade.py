@@ -6,19 +6,22 @@ each trade meets the trades of its own and the next bucket of the
 same (asset, side), so the join is an equi-join on (asset, side, minute) and
 never compares trades far apart in time.  Trades with the same (asset, side,
 wallet, second) are first collapsed into one row with a count, and pair
-counts are products of those counts.  A very busy minute of a token is cut into
+counts are products of those counts.  Most trades have no other wallet's trade
+near them; they are dropped where they were collapsed, so only the others are
+stored and shuffled for the join.  A very busy minute of a token is cut into
 blocks, and each pair of blocks meets in a task of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagerlens.functions import epoch_to_ts
 from wagerlens.operators.graph import connected_components
-from wagerlens.plans.activity import load_distinct_trades
 from wagerlens.plans.sqlparts import DISTINCT_TRADES_CTE
+from wagerlens.sources import read_table
+from wagerlens.sources.trades import distinct_trades
 from wagerlens.storage import cut_lineage, small_side
 
 WINDOW_S = 60
@@ -26,6 +29,33 @@ MIN_CO_TRADES = 3
 #: Rows of one (asset, side, minute) that may meet in one task.
 CELL_ROWS = 5_000
 CELL = ["asset", "side", "_b"]
+#: Minutes of one (asset, side) that are searched for neighbours together.
+SPAN_MINUTES = 60
+
+
+def load_token_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trades with what co-trading needs: ``asset, side, proxy_wallet, trade_time``.
+
+    Of the market only whether it is known counts, so its long id is not shuffled."""
+    trades = read_table(spark, root, "trades").withColumn("condition_id", F.when(F.col("condition_id").isNotNull(), F.lit("")))
+    return distinct_trades(trades, ["asset", "side", "proxy_wallet", "trade_time"]).drop("condition_id")
+
+
+def trades_near_others(trades: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
+    """Trades per (asset, side, wallet, second) with their number ``c`` and minute ``_b``, without those
+    that have no other wallet's trade in their own minute or the ones beside it.
+
+    Trades are shuffled once, by token and span of minutes.  The first and last minute of a span
+    stay whole, as their neighbours lie in another span."""
+    span = ["asset", "side", "_span"]
+    minutes = trades.where(F.col("asset").isNotNull() & F.col("side").isNotNull()).select(
+        "asset", "side", "proxy_wallet", "trade_time", F.floor(F.col("trade_time") / F.lit(window_s)).alias("_b")
+    ).withColumn("_span", F.floor(F.col("_b") / SPAN_MINUTES))
+    grouped = minutes.repartition(*span).groupBy(*span, "_b", "proxy_wallet", "trade_time").agg(F.count(F.lit(1)).alias("c"))
+    around = Window.partitionBy(*span).orderBy("_b").rangeBetween(-1, 1)
+    company = F.min("proxy_wallet").over(around) != F.max("proxy_wallet").over(around)
+    at_edge = F.pmod("_b", F.lit(SPAN_MINUTES)).isin(0, SPAN_MINUTES - 1)
+    return grouped.withColumn("_near", company | at_edge).where("_near").select(*CELL, "proxy_wallet", "trade_time", "c")
 
 
 def _in_blocks(rows: DataFrame, busy: DataFrame, own: str, other: str) -> DataFrame:
@@ -49,10 +79,7 @@ def co_trade_pairs(
     trades: DataFrame, window_s: int = WINDOW_S, min_co_trades: int = MIN_CO_TRADES, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """Wallet pairs (wallet_a < wallet_b) with at least ``min_co_trades`` co-trades."""
-    grouped = cut_lineage(trades.groupBy("asset", "side", "proxy_wallet", "trade_time").agg(
-        F.count(F.lit(1)).alias("c")
-    ).where(F.col("asset").isNotNull() & F.col("side").isNotNull()))
-    grouped = grouped.withColumn("_b", F.floor(F.col("trade_time") / F.lit(window_s)))
+    grouped = cut_lineage(trades_near_others(trades, window_s))
     x = grouped.select(*CELL, F.col("proxy_wallet").alias("wx"), F.col("trade_time").alias("tx"), F.col("c").alias("cx"))
     y = grouped.select(
         "asset", "side", F.posexplode(F.array("_b", F.col("_b") - 1)).alias("_next", "_b"),
@@ -82,12 +109,12 @@ def co_trade_pairs(
 
 def copytrade_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Wallet pairs trading the same token on the same side within a minute, at least three times."""
-    return co_trade_pairs(load_distinct_trades(spark, root))
+    return co_trade_pairs(load_token_trades(spark, root))
 
 
 def copytrade_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of wallets linked directly or through others by co-trading."""
-    pairs = cut_lineage(co_trade_pairs(load_distinct_trades(spark, root)).select("wallet_a", "wallet_b"))
+    pairs = cut_lineage(co_trade_pairs(load_token_trades(spark, root)).select("wallet_a", "wallet_b"))
     comps = connected_components(pairs, "wallet_a", "wallet_b")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
     ends = pairs.select(F.col("wallet_a").alias("node")).unionAll(pairs.select(F.col("wallet_b").alias("node")))
