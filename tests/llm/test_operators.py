@@ -270,6 +270,28 @@ def test_line_removal_of_odd_rows(spark):
     assert texts == sorted([(0, line), (1, None), (2, ""), (3, line), (4, ""), (4, ""), (5, long_line), (6, "")], key=str)
 
 
+def test_lines_are_counted_after_removal(spark):
+    texts = ["one two three\n\n \t\nfour", "one two three\nfive six\n\t", "a b", None, ""]
+    counts = {
+        least: [tuple(r)[1:] for r in line_dedup.drop_repeated_lines(documents(spark, texts), min_words=least).orderBy("doc_id").collect()]
+        for least in (1, 2, 3)
+    }
+    for least, left in {1: 1, 2: 1, 3: 0}.items():
+        assert counts[least] == [(texts[0], 4, 0, None), ("five six\n\t", 3, 1, left), ("a b", 1, 0, None), (None, 0, 0, None), ("", 1, 0, None)]
+
+
+def test_every_word_is_counted_once_for_each_time_it_comes():
+    import numpy as np
+    import pyarrow as pa
+
+    from wagerlens.llm import line_sets
+
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(["the cat\tThe\n\nthe", None, "", " \n", "dog"])})
+    (chunks,) = line_sets.count_words([batch])
+    totals = np.concatenate([np.frombuffer(c, np.int64) for c in chunks.column("counts").to_pylist()])
+    assert sorted(totals[totals > 0]) == [1, 1, 3]
+
+
 def test_short_lines_outlive_a_shared_footer(spark):
     footer = "all of this text may be copied and changed by anyone"
     texts = [footer, f"roses are red\nviolets are blue\n{footer}", f"第一行没有空格\n第二行也没有\n{footer}", f"{footer}\nx", None]
