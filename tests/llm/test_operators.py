@@ -18,6 +18,7 @@ from wagerlens.llm import (
     near_duplicates,
     quality_rules,
     secret_scan,
+    staging,
     toxicity,
 )
 
@@ -280,16 +281,26 @@ def test_lines_are_counted_after_removal(spark):
         assert counts[least] == [(texts[0], 4, 0, None), ("five six\n\t", 3, 1, left), ("a b", 1, 0, None), (None, 0, 0, None), ("", 1, 0, None)]
 
 
-def test_every_word_is_counted_once_for_each_time_it_comes():
-    import numpy as np
-    import pyarrow as pa
-
+def test_every_word_is_counted_once_for_each_time_it_comes(spark):
     from wagerlens.llm import line_sets
 
-    batch = pa.RecordBatch.from_pydict({"text": pa.array(["the cat\tThe\n\nthe", None, "", " \n", "dog"])})
-    (chunks,) = line_sets.count_words([batch])
-    totals = np.concatenate([np.frombuffer(c, np.int64) for c in chunks.column("counts").to_pylist()])
-    assert sorted(totals[totals > 0]) == [1, 1, 3]
+    totals = line_sets.count_words(documents(spark, ["the cat\tThe\n\nthe", None, "", " \n", "dog"]))
+    assert sorted(n for n in totals if n > 0) == [1, 1, 3]
+
+
+def test_lines_are_matched_without_python_workers(spark, monkeypatch):
+    plans = []
+
+    def staged(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staging.staged(df, name)
+
+    monkeypatch.setattr(line_dedup, "staged", staged)
+    line = "one two three four five six seven eight nine"
+    cleaned = line_dedup.drop_repeated_lines(documents(spark, [line, f"{line} ten", "eleven"]))
+    plans.append(cleaned._jdf.queryExecution().executedPlan().toString())
+    assert [r["text"] for r in cleaned.orderBy("doc_id").collect()] == [line, "", "eleven"]
+    assert len(plans) > 5 and not any(word in plan for plan in plans for word in ("Python", "InArrow", "InPandas"))
 
 
 def test_short_lines_outlive_a_shared_footer(spark):
@@ -299,20 +310,15 @@ def test_short_lines_outlive_a_shared_footer(spark):
     assert {r["doc_id"]: r["text"] for r in left} == {0: footer, 1: "roses are red\nviolets are blue", 2: "第一行没有空格\n第二行也没有", 4: None}
 
 
-def test_different_one_word_lines_all_stay():
-    import numpy as np
-    import pyarrow as pa
-
+def test_different_one_word_lines_all_stay(spark):
     from wagerlens.llm import line_sets
 
-    words = np.char.mod("w%d", np.arange(4_000_000))
-    texts = pa.array(["\n".join(part) for part in np.split(words, 4_000)] + ["w7 w8\nw8  w7\tw8\nw7"])
-    levels = np.zeros(1 << line_sets.COUNTER_BITS, dtype=np.uint8)
-    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(len(texts))), "text": texts})
-    keys = [np.stack([b.column("set_key").to_numpy(), b.column("set_key2").to_numpy()], axis=1) for b in line_sets.prefixes([batch], 0.8, 1, levels)]
-    keys = np.concatenate(keys)
-    assert len(np.unique(keys, axis=0)) == len(words) + 1
-    assert (keys[-3] == keys[-2]).all() and (keys[-1] == keys[7]).all()
+    texts = spark.range(4_000).selectExpr("id AS doc_id", "array_join(transform(sequence(1000 * id, 1000 * id + 999), i -> 'w' || i), '\n') AS text")
+    last = spark.createDataFrame([(4_000, "w7 w8\nw8  w7\tw8\nw7")], "doc_id long, text string")
+    sets = line_sets.line_sets(line_sets.text_lines(texts.union(last)), 0.8, [0] * line_sets.COUNTERS).select("doc_id", "pos", "set_key", "set_key2")
+    assert sets.select("set_key", "set_key2").distinct().count() == 4_000_000 + 1
+    some = {(r["doc_id"], r["pos"]): r[2:] for r in sets.where("doc_id = 4000 OR (doc_id = 0 AND pos = 7)").collect()}
+    assert some[4_000, 0] == some[4_000, 1] and some[4_000, 2] == some[0, 7]
 
 
 def test_windows_keep_their_budget(spark):
